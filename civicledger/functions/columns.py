@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civicledger import config
 
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def col(c: str | Column) -> Column:
