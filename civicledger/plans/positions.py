@@ -82,8 +82,7 @@ def position_turnover(roster: DataFrame, cal: FiscalCalendar = FiscalCalendar())
 
 def job_history(roster: DataFrame) -> DataFrame:
     """Per job number: first and last year, years present, programs held, whether it moved."""
-    triples = distinct_rows(roster, "roster_positions", ["job_number", "fy", "program_id"],
-                            F.col("job_number").isNotNull()) \
+    triples = roster.filter(F.col("job_number").isNotNull()) \
         .select("job_number", "fy", "program_id").distinct()
     out = triples.groupBy("job_number").agg(
         F.min("fy").alias("first_fy"), F.max("fy").alias("last_fy"),
@@ -124,15 +123,13 @@ def position_cost_vs_budget(roster: DataFrame, spend: DataFrame) -> DataFrame:
 def roster_validation(roster: DataFrame) -> DataFrame:
     """One row per (roster row, broken rule).
 
-    Copies are exact, so one grouped pass on the row key gives the copy count
-    and the row's values. Jobs repeated within a year are found by counting rows
-    per (job, year) and joining those keys back: an equi-join, no row lists.
+    Copies are exact, so grouping by the row key and the checked columns is a
+    hash aggregation that gives the copy count and the row's values at once.
+    Jobs repeated within a year are found by counting rows per (job, year) and
+    joining those keys back: an equi-join, no row lists.
     """
-    rows = roster.groupBy("roster_row_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("job_number").alias("job_number"), F.first("fy").alias("fy"),
-        F.first("funding").alias("funding"), F.first("si_name").alias("si_name"),
-        F.first("fund_id").alias("fund_id"))
+    rows = roster.groupBy("roster_row_id", "job_number", "fy", "funding", "si_name", "fund_id") \
+        .agg(F.count(F.lit(1)).alias("copies"))
     flags = {
         "repeated_row": F.col("copies") > 1,
         "no_job_number": F.col("job_number").isNull(),

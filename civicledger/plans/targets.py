@@ -175,16 +175,18 @@ TARGET_RULES = ("repeated_row", "unknown_type", "no_service_id", "bad_target")
 
 
 def target_validation(targets: DataFrame) -> DataFrame:
-    """One row per (target row, broken rule); copies are exact, so one pass on the row key."""
+    """One row per (target row, broken rule); copies are exact, so one hash aggregation
+    on the row key and the checked columns counts copies and keeps the values."""
     def bad(c: str) -> Column:
-        v = strip_commas(F.first(c))
+        v = strip_commas(F.col(c))
         return v.isNotNull() & (v != "") & ~v.rlike(DECIMAL_NUMBER)
 
-    g = targets.groupBy("target_row_id").agg(
-        (F.count(F.lit(1)) > 1).alias("repeated_row"),
-        (~F.coalesce(F.first("type").isin(*config.KNOWN_TYPES), F.lit(False))).alias("unknown_type"),
-        extract_service_digits(F.first("service_name")).isNull().alias("no_service_id"),
-        (bad("target_cy") | bad("target_fy")).alias("bad_target"))
+    g = targets.groupBy("target_row_id", "type", "service_name", "target_cy", "target_fy") \
+        .agg(F.count(F.lit(1)).alias("copies")).select(
+            "target_row_id", (F.col("copies") > 1).alias("repeated_row"),
+            (~F.coalesce(F.col("type").isin(*config.KNOWN_TYPES), F.lit(False))).alias("unknown_type"),
+            extract_service_digits("service_name").isNull().alias("no_service_id"),
+            (bad("target_cy") | bad("target_fy")).alias("bad_target"))
     reasons = F.array(*[F.when(F.col(r), F.lit(r)) for r in TARGET_RULES])
     out = g.select("target_row_id", F.explode(reasons).alias("reason")).filter(F.col("reason").isNotNull())
     return conform(out, "target_row_id bigint, reason string")

@@ -68,8 +68,10 @@ def distinct_rows(df: DataFrame, table: str, columns: list[str] | None = None,
     """Each row key once, after filtering and pruning to the needed columns.
 
     Rows that share a key are exact copies, so the filter and projection may run
-    before the de-duplication: only the surviving columns of the surviving rows
-    are shuffled on the key, and the partial aggregate drops local copies first.
+    before the de-duplication, and a plain ``distinct`` over the pruned columns
+    (key included) removes exactly the copies. That keeps the de-duplication a
+    hash aggregation with a map-side partial step, instead of the sort-based
+    ``first()`` aggregation that ``dropDuplicates(key)`` plans for text columns.
     """
     key = ROW_KEYS[table]
     if where is not None:
@@ -77,7 +79,7 @@ def distinct_rows(df: DataFrame, table: str, columns: list[str] | None = None,
     if columns is not None:
         keep = [key] + [c for c in columns if c != key]
         df = df.select(*keep)
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
