@@ -76,7 +76,7 @@ def normalize_headers(df: DataFrame, aliases: dict[str, str] | None = None,
     names = []
     for i, c in enumerate(df.columns):
         f = fold_header(c)
-        if not f or re.fullmatch(r"_*\d*", f) and c.strip().startswith("..."):
+        if not f or re.fullmatch(r"\.\.\.\d+", c.strip()):
             f = f"{blank_prefix}{i + 1}"
         names.append(folded_aliases.get(f, f))
     dupes = {n for n in names if names.count(n) > 1}
