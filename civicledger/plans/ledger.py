@@ -25,15 +25,16 @@ def ledger_merge(spark: SparkSession, spend: DataFrame, table_path: str, buckets
 
 
 def ledger_publish_partitioned(spark: SparkSession, spend: DataFrame, table_path: str,
-                               files_per_partition: int = 8) -> DataFrame:
+                               num_partitions: int | None = None) -> DataFrame:
     """Publish each distinct line once, partitioned by fiscal year and ledger.
 
     Partitions present in the input replace the same partitions of the table;
     all others stay. Returns the lines now stored in each written partition.
+    Exported copies are exact, so a hash ``distinct`` removes them.
     """
-    lines = spend.dropDuplicates(["line_id"])
+    lines = spend.distinct()
     publish_partitions(lines, table_path, ["fy", "ledger"], spread_by="line_id",
-                       files_per_partition=files_per_partition)
+                       num_partitions=num_partitions)
     written = lines.select("fy", "ledger").distinct()
     stored = spark.read.schema(schema_of("spend_lines")).parquet(table_path)
     out = stored.join(written, ["fy", "ledger"], "left_semi").groupBy("fy", "ledger") \

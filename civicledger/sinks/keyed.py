@@ -4,7 +4,8 @@ Every key lives in exactly one bucket (``pmod(xxhash64(keys), buckets)``), so
 an upsert only reads and rewrites the buckets its incoming rows touch; dynamic
 partition overwrite leaves every other bucket as it was. The merged buckets are
 checkpointed to the shared checkpoint folder before they overwrite the table,
-so the write never reads the files it is replacing. Re-applying the same input
+so the write never reads the files it is replacing (a new table needs no
+checkpoint). Re-applying the same input
 gives the same table, which makes the upsert safe to retry after a failure.
 """
 
@@ -46,7 +47,8 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[s
     inc = incoming.withColumn(BUCKET, _bucket(keys, buckets))
     if order_by is None:
         inc = inc.dropDuplicates(keys)
-    if files.exists(spark, path):
+    exists = files.exists(spark, path)
+    if exists:
         touched = inc.select(BUCKET).distinct()
         current = spark.read.parquet(path).join(touched, BUCKET, "left_semi").select(*inc.columns)
         if order_by is None:
@@ -60,8 +62,14 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[s
     if order_by is not None:
         w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_by])
         merged = merged.withColumn("__rank", F.row_number().over(w)).filter("__rank = 1").drop("__rank")
-    merged = cut_lineage(merged.repartition(F.col(BUCKET)))
-    (merged.write.mode("overwrite")
+    if exists:
+        # The merge reads buckets it is about to replace: materialize it first.
+        merged = cut_lineage(merged)
+    # Range partitioning on (bucket, key) splits a large bucket over several
+    # writer tasks, and each task writes few buckets, so files stay few.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (merged.repartitionByRange(parts, F.col(BUCKET), *[F.col(k) for k in keys])
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 

@@ -65,15 +65,19 @@ def written_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def write_per_group(df: DataFrame, path: str, key: str, order: Sequence[str] = (),
-                    fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+                    fmt: str = "parquet", options: dict[str, str] | None = None,
+                    num_partitions: int | None = None) -> None:
     """One extract per key value, under ``key=<value>`` folders.
 
-    Rows are hash-partitioned by the key first, so each group is written by a
-    single task into a single file; rows inside it are sorted.
+    Rows are range-partitioned on (key, order) before the write. Spark samples
+    the key distribution, so a group holding a large share of the rows is split
+    over several tasks (several files, each a sorted run of that group) while
+    small groups share a task and get one file each. Hash-partitioning on the
+    key alone would send a hot group to a single task.
     """
-    out = df.repartition(F.col(key))
-    if order:
-        out = out.sortWithinPartitions(*order)
+    cols = [F.col(c) for c in (key, *order)]
+    parts = num_partitions or _default_partitions(df)
+    out = df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols)
     w = out.write.mode("overwrite").format(fmt).partitionBy(key)
     for k, v in (options or {}).items():
         w = w.option(k, v)
@@ -81,17 +85,25 @@ def write_per_group(df: DataFrame, path: str, key: str, order: Sequence[str] = (
 
 
 def publish_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                       spread_by: str, files_per_partition: int = 8) -> None:
+                       spread_by: str, num_partitions: int | None = None) -> None:
     """Write a table partitioned by columns, replacing only the partitions present in ``df``.
 
-    Dynamic partition overwrite leaves every other partition of the table untouched.
-    Rows are shuffled on the partition columns plus a hash of ``spread_by`` taken
-    modulo ``files_per_partition``, so a large partition is written by several
-    tasks in parallel instead of one, and a small one still gets few files.
+    Dynamic partition overwrite leaves every other partition of the table
+    untouched. Rows are range-partitioned on the partition columns plus
+    ``spread_by`` (a high-cardinality column such as the row key), so each task
+    writes a contiguous slice of one or a few table partitions: a large
+    partition is written by as many tasks as its share of the rows calls for,
+    and the file count follows the number of tasks, not tasks times partitions.
     """
-    spread = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(files_per_partition))
-    (df.repartition(*[F.col(c) for c in partition_by], spread)
+    cols = [F.col(c) for c in (*partition_by, spread_by)]
+    parts = num_partitions or _default_partitions(df)
+    (df.repartitionByRange(parts, *cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
+
+
+def _default_partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count, sized for the cluster and the data."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

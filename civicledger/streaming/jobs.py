@@ -56,7 +56,13 @@ def _run(spark: SparkSession, stream: DataFrame, mode: str, checkpoint: str,
 def _upsert_batches(spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 8,
                     order_by: Sequence[str] | None = None):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, batch, path, keys, buckets=buckets, order_by=order_by)
+        # The upsert reads the batch more than once (key sampling, merge, write);
+        # keeping it cached runs the stateful part of the plan once per batch.
+        batch = batch.persist()
+        try:
+            upsert(spark, batch, path, keys, buckets=buckets, order_by=order_by)
+        finally:
+            batch.unpersist()
     return on_batch
 
 

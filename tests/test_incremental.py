@@ -39,7 +39,7 @@ def test_publish_partitioned(spark, request, which, scratch):
     data_dir = request.getfixturevalue(which)
     spend = ledger.read_table(spark, data_dir, "spend_lines")
     table = f"{scratch}/by_year"
-    out = ledger.ledger_publish_partitioned(spark, spend, table, files_per_partition=2)
+    out = ledger.ledger_publish_partitioned(spark, spend, table, num_partitions=2)
     assert_same(out, data_dir, ledger.LEDGER_PUBLISH_PARTITIONED_SQL)
     # A second publish of one partition leaves the others untouched.
     ledger.ledger_publish_partitioned(spark, spend.filter("fy = 2024 AND ledger = 'CLS'").limit(3), table)
