@@ -33,8 +33,7 @@ def ledger_publish_partitioned(spark: SparkSession, spend: DataFrame, table_path
     Exported copies are exact, so a hash ``distinct`` removes them.
     """
     lines = spend.distinct()
-    publish_partitions(lines, table_path, ["fy", "ledger"], spread_by="line_id",
-                       num_partitions=num_partitions)
+    publish_partitions(lines, table_path, ["fy", "ledger"], num_partitions=num_partitions)
     written = lines.select("fy", "ledger").distinct()
     stored = spark.read.schema(schema_of("spend_lines")).parquet(table_path)
     out = stored.join(written, ["fy", "ledger"], "left_semi").groupBy("fy", "ledger") \

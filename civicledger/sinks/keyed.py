@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from civicledger.session import cut_lineage
 from civicledger.sinks import files
+from civicledger.sinks.publish import rebalanced
 
 BUCKET = "key_bucket"
 
@@ -62,14 +63,13 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[s
     if order_by is not None:
         w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_by])
         merged = merged.withColumn("__rank", F.row_number().over(w)).filter("__rank = 1").drop("__rank")
+    # Rebalancing on the bucket splits a large bucket over several writer tasks
+    # and merges small ones, so each bucket gets files of about the advisory size.
+    merged = rebalanced(merged, [BUCKET])
     if exists:
         # The merge reads buckets it is about to replace: materialize it first.
         merged = cut_lineage(merged)
-    # Range partitioning on (bucket, key) splits a large bucket over several
-    # writer tasks, and each task writes few buckets, so files stay few.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (merged.repartitionByRange(parts, F.col(BUCKET), *[F.col(k) for k in keys])
-     .write.mode("overwrite")
+    (merged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 

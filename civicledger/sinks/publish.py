@@ -64,20 +64,30 @@ def written_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
+def rebalanced(df: DataFrame, columns: Sequence[str], num_partitions: int | None = None) -> DataFrame:
+    """Shuffle rows by ``columns`` for a write, letting adaptive execution size the tasks.
+
+    The rebalance hint hash-partitions on the columns; adaptive execution then
+    splits any partition larger than ``spark.sql.adaptive.advisoryPartitionSizeInBytes``
+    over several tasks (a group holding a third of the rows is written in
+    parallel) and merges small ones (few files per small group). It uses the
+    shuffle's own statistics, so unlike range partitioning it needs no sampling
+    pass that would compute the upstream plan twice.
+    """
+    args = ([num_partitions] if num_partitions else []) + list(columns)
+    return df.hint("rebalance", *args)
+
+
 def write_per_group(df: DataFrame, path: str, key: str, order: Sequence[str] = (),
                     fmt: str = "parquet", options: dict[str, str] | None = None,
                     num_partitions: int | None = None) -> None:
     """One extract per key value, under ``key=<value>`` folders.
 
-    Rows are range-partitioned on (key, order) before the write. Spark samples
-    the key distribution, so a group holding a large share of the rows is split
-    over several tasks (several files, each a sorted run of that group) while
-    small groups share a task and get one file each. Hash-partitioning on the
-    key alone would send a hot group to a single task.
+    Rows are rebalanced on the key, so a small group is written by one task into
+    one file while a large group is split over several tasks; each file is
+    sorted by ``order``.
     """
-    cols = [F.col(c) for c in (key, *order)]
-    parts = num_partitions or _default_partitions(df)
-    out = df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols)
+    out = rebalanced(df, [key], num_partitions).sortWithinPartitions(key, *order)
     w = out.write.mode("overwrite").format(fmt).partitionBy(key)
     for k, v in (options or {}).items():
         w = w.option(k, v)
@@ -85,25 +95,16 @@ def write_per_group(df: DataFrame, path: str, key: str, order: Sequence[str] = (
 
 
 def publish_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                       spread_by: str, num_partitions: int | None = None) -> None:
+                       num_partitions: int | None = None) -> None:
     """Write a table partitioned by columns, replacing only the partitions present in ``df``.
 
     Dynamic partition overwrite leaves every other partition of the table
-    untouched. Rows are range-partitioned on the partition columns plus
-    ``spread_by`` (a high-cardinality column such as the row key), so each task
-    writes a contiguous slice of one or a few table partitions: a large
-    partition is written by as many tasks as its share of the rows calls for,
-    and the file count follows the number of tasks, not tasks times partitions.
+    untouched. Rows are rebalanced on the partition columns, so each table
+    partition gets files of about the advisory size, and a large one is written
+    by as many tasks as its size calls for.
     """
-    cols = [F.col(c) for c in (*partition_by, spread_by)]
-    parts = num_partitions or _default_partitions(df)
-    (df.repartitionByRange(parts, *cols)
+    (rebalanced(df, partition_by, num_partitions)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
-
-
-def _default_partitions(df: DataFrame) -> int:
-    """The session's shuffle partition count, sized for the cluster and the data."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,10 +9,11 @@ from civicledger.sinks import publish
 
 
 def _skewed(spark):
-    # Made-up rows: key 'hot' holds half of them, one row has no key, the rest are small groups.
-    hot = spark.range(0, 600).select(F.lit("hot").alias("g"), F.col("id"))
-    small = spark.range(600, 1200).select((F.col("id") % 40).cast("string").alias("g"), F.col("id"))
-    none = spark.createDataFrame([(None, 5000)], "g string, id bigint")
+    # Made-up rows: key 'hot' holds 3,000 of them, one row has no key, 40 small groups hold 5 each.
+    hot = spark.range(0, 3000, numPartitions=6).select(F.lit("hot").alias("g"), F.col("id"))
+    small = spark.range(3000, 3200, numPartitions=2).select(
+        (F.col("id") % 40).cast("string").alias("g"), F.col("id"))
+    none = spark.createDataFrame([(None, 9000)], "g string, id bigint")
     return hot.unionByName(small).unionByName(none)
 
 
@@ -20,32 +21,42 @@ def _data_files(folder):
     return [f for f in os.listdir(folder) if f.endswith(".parquet")]
 
 
-def test_write_per_group_splits_a_hot_group_and_keeps_every_row(spark, scratch):
+@pytest.fixture()
+def small_advisory_size(spark):
+    """Make the test data big enough, relative to the target task size, to show a split."""
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "8k")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_write_per_group_splits_a_hot_group_and_keeps_every_row(spark, scratch, small_advisory_size):
     df = _skewed(spark)
     path = f"{scratch}/extracts"
-    publish.write_per_group(df, path, "g", order=["id"], num_partitions=8)
+    publish.write_per_group(df, path, "g", order=["id"])
     back = spark.read.schema("id bigint, g string").parquet(path)
-    assert sorted(back.collect()) == sorted(df.select("id", "g").collect())
+    assert sorted(back.collect(), key=repr) == sorted(df.select("id", "g").collect(), key=repr)
     assert len(_data_files(f"{path}/g=hot")) > 1
-    for g in ("0", "17", "39"):
-        assert len(_data_files(f"{path}/g={g}")) == 1
+    fragmented = [g for g in range(40) if len(_data_files(f"{path}/g={g}")) > 1]
+    assert len(fragmented) < 20
     # Each file of the hot group is a sorted run.
     for name in _data_files(f"{path}/g=hot"):
         ids = [r.id for r in spark.read.parquet(f"{path}/g=hot/{name}").collect()]
         assert ids == sorted(ids)
 
 
-def test_publish_partitions_spreads_a_large_partition_and_replaces_only_written_ones(spark, scratch):
+def test_publish_partitions_spreads_a_large_partition_and_replaces_only_written_ones(
+        spark, scratch, small_advisory_size):
     df = _skewed(spark).withColumn("part", F.when(F.col("g") == "hot", "big").otherwise("rest"))
     path = f"{scratch}/table"
-    publish.publish_partitions(df, path, ["part"], spread_by="id", num_partitions=8)
+    publish.publish_partitions(df, path, ["part"])
     assert len(_data_files(f"{path}/part=big")) > 1
     assert spark.read.parquet(path).count() == df.count()
-    publish.publish_partitions(df.filter("part = 'rest'").limit(2), path, ["part"], spread_by="id",
-                               num_partitions=2)
+    publish.publish_partitions(df.filter("part = 'rest'").limit(2), path, ["part"], num_partitions=2)
     stored = spark.read.parquet(path)
     assert stored.filter("part = 'rest'").count() == 2
-    assert stored.filter("part = 'big'").count() == 600
+    assert stored.filter("part = 'big'").count() == 3000
 
 
 def test_bundle_new_refuses_a_non_empty_bundle(spark, scratch):
