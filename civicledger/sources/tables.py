@@ -63,6 +63,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
 
 
+def read_versions(spark: SparkSession, versions: dict[str, str], name: str,
+                  label: str = "snapshot") -> DataFrame:
+    """Several labelled versions of one table (e.g. two exports kept in separate
+    folders) as one DataFrame, with the version's label in column ``label``.
+
+    Each version is scanned with the declared schema; a label column already in
+    the schema is overwritten. One plan covers all versions, so a job over them
+    groups or joins by the label instead of looping over tables.
+    """
+    frames = [read_table(spark, d, name).withColumn(label, F.lit(v)) for v, d in versions.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def distinct_rows(df: DataFrame, table: str, columns: list[str] | None = None,
                   where: Column | None = None) -> DataFrame:
     """Each row key once, after filtering and pruning to the needed columns.

@@ -1,3 +1,4 @@
+import re
 from decimal import Decimal
 
 import pytest
@@ -74,9 +75,20 @@ def test_service_html_has_all_cells(spark, sf_small):
     rows = services.service_html_job(spark, sf_small).collect()
     budget = services.service_budget_job(spark, sf_small).collect()
     assert len(rows) == len({(r.id, r.title, r.service_id) for r in budget}) > 0
+    cells = {}
+    for b in budget:
+        cells.setdefault((b.id, b.title, b.service_id), {})[b.fund] = b
+    funds = ("General Fund", "Other Funds", "Total")
     for r in rows:
         assert r.html.count("<td style='text-align:right'>") == 18
         assert "Fiscal 2022 Actual" in r.html and "Fiscal 2024 Current Level of Service Budget" in r.html
+        # Per stage: expenditures by General Fund, Other Funds, Total, then positions likewise.
+        by_fund = cells[(r.id, r.title, r.service_id)]
+        expected = [by_fund[f][c] for amount, count in (("actual", "actual_positions"),
+                                                         ("budget", "budget_positions"),
+                                                         ("cls", "cls_positions"))
+                    for c in (amount, count) for f in funds]
+        assert re.findall(r"<td style='text-align:right'>([^<]*)</td>", r.html) == expected
 
 
 def test_report_writes_html_csv(spark, sf_small, scratch):

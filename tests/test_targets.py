@@ -65,3 +65,12 @@ def test_csv_roundtrip_keeps_null_empty_and_spaces(spark, scratch):
     df = spark.createDataFrame(rows, schema_of("target_snapshots"))
     write_csv_table(df, f"{scratch}/csv")
     assert read_csv_table(spark, f"{scratch}/csv", schema_of("target_snapshots")).collect() == df.collect()
+
+
+def test_read_versions_labels_each_export(spark, sf_small, odd_dir):
+    from civicledger.sources.tables import read_table, read_versions
+    both = read_versions(spark, {"2024-01": sf_small, "2024-07": odd_dir}, "target_snapshots")
+    counts = {r.snapshot: r["count"] for r in both.groupBy("snapshot").count().collect()}
+    assert counts == {"2024-01": read_table(spark, sf_small, "target_snapshots").count(),
+                      "2024-07": read_table(spark, odd_dir, "target_snapshots").count()}
+    assert both.columns == read_table(spark, sf_small, "target_snapshots").columns
