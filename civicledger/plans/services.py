@@ -53,6 +53,28 @@ def service_dollars(spend: DataFrame, cal: FiscalCalendar = FiscalCalendar()) ->
     return conform(out, SERVICE_DOLLARS_COLUMNS)
 
 
+DOLLARS_BY_ACTIVITY_COLUMNS = (
+    "agency_id bigint, agency_name string, program_id bigint, program_name string, "
+    "activity_name string, service_id string, fund_class string, actual decimal(28,2), "
+    "budget decimal(28,2), cls decimal(28,2)")
+
+
+def dollars_by_activity(spend: DataFrame, cal: FiscalCalendar = FiscalCalendar()) -> DataFrame:
+    """Actual, adopted and CLS dollars per program activity and fund class, with the
+    service ID the activity is reported under.
+
+    This is the activity-level table the service report starts from: summing it
+    per (agency, service, program name, fund class) gives ``service_dollars``.
+    A NULL activity name is a group of its own and keeps the plain program ID.
+    """
+    keys = ["agency_id", "agency_name", "program_id", "program_name", "activity_name"]
+    lines = stage_lines(spend, cal, keys + ["fund_id"])
+    out = lines.withColumn("fund_class", fund_class()) \
+        .groupBy(*keys, "fund_class").agg(*[stage_amount(s).alias(s) for s, _, _ in STAGES]) \
+        .withColumn("service_id", service_id())
+    return conform(out, DOLLARS_BY_ACTIVITY_COLUMNS)
+
+
 def active_service_funds(spend: DataFrame, cal: FiscalCalendar = FiscalCalendar()) -> DataFrame:
     """Service dollar rows with any non-zero amount."""
     return filter_any_nonzero(service_dollars(spend, cal), AMOUNTS)
@@ -186,6 +208,10 @@ def service_dollars_job(spark: SparkSession, data_dir: str, planning_year: int =
     return spark.read.parquet(path)
 
 
+def dollars_by_activity_job(spark: SparkSession, data_dir: str, planning_year: int = 2024) -> DataFrame:
+    return dollars_by_activity(read_table(spark, data_dir, "spend_lines"), FiscalCalendar(planning_year))
+
+
 def active_service_funds_job(spark: SparkSession, data_dir: str, planning_year: int = 2024) -> DataFrame:
     return active_service_funds(read_table(spark, data_dir, "spend_lines"), FiscalCalendar(planning_year))
 
@@ -266,6 +292,17 @@ WHERE (ledger = 'Actual' AND fy = 2022) OR (ledger = 'Adopted' AND fy = 2023) OR
 GROUP BY 1, 2, 3, 4, 5
 """
 
+DOLLARS_BY_ACTIVITY_SQL = f"""
+SELECT agency_id, agency_name, program_id, program_name, activity_name, {_RECODE} AS service_id,
+       CASE WHEN fund_id = 1001 THEN 'General Fund' ELSE 'Other Funds' END AS fund_class,
+       COALESCE(SUM(CASE WHEN ledger = 'Actual' THEN amount END), 0) AS actual,
+       COALESCE(SUM(CASE WHEN ledger = 'Adopted' THEN amount END), 0) AS budget,
+       COALESCE(SUM(CASE WHEN ledger = 'CLS' THEN amount END), 0) AS cls
+FROM (SELECT DISTINCT * FROM spend_lines)
+WHERE (ledger = 'Actual' AND fy = 2022) OR (ledger = 'Adopted' AND fy = 2023) OR (ledger = 'CLS' AND fy = 2024)
+GROUP BY 1, 2, 3, 4, 5, 6, 7
+"""
+
 ACTIVE_SERVICE_FUNDS_SQL = f"""
 SELECT * FROM ({SERVICE_DOLLARS_SQL}) WHERE actual <> 0 OR budget <> 0 OR cls <> 0
 """

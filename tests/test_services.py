@@ -10,6 +10,7 @@ from tests.compare import assert_same
 CASES = [
     (services.subservice_recode_job, services.SUBSERVICE_RECODE_SQL),
     (services.service_dollars_job, services.SERVICE_DOLLARS_SQL),
+    (services.dollars_by_activity_job, services.DOLLARS_BY_ACTIVITY_SQL),
     (services.active_service_funds_job, services.ACTIVE_SERVICE_FUNDS_SQL),
     (services.fully_funded_services_job, services.FULLY_FUNDED_SERVICES_SQL),
     (services.service_positions_job, services.SERVICE_POSITIONS_SQL),
@@ -99,3 +100,15 @@ def test_report_writes_html_csv(spark, sf_small, scratch):
     back = read_csv_table(spark, f"{scratch}/service_html_csv", schema).collect()
     direct = services.service_html_job(spark, sf_small).collect()
     assert sorted(back) == sorted(direct)
+
+
+def test_activity_dollars_sum_to_service_dollars(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from civicledger.sources.tables import read_table
+    spend = read_table(spark, odd_dir, "spend_lines")
+    keys = ["agency_id", "agency_name", "service_id", "program_name", "fund_class"]
+    rolled = services.dollars_by_activity(spend).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("actual", "budget", "cls")])
+    direct = services.service_dollars(spend)
+    assert rolled.exceptAll(direct.select(*rolled.columns)).count() == 0
+    assert direct.select(*rolled.columns).exceptAll(rolled).count() == 0
