@@ -11,6 +11,7 @@ gives the same table, which makes the upsert safe to retry after a failure.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +22,10 @@ from civicledger.sinks import files
 from civicledger.sinks.publish import rebalanced
 
 BUCKET = "key_bucket"
+# Bucket count of a new table when the caller gives none.
+DEFAULT_BUCKETS = 16
+# Hidden file in the table folder recording its keys, partition columns and bucket count.
+LAYOUT_FILE = "_keyed_layout.json"
 
 
 def _bucket(keys: Sequence[str], buckets: int):
@@ -35,23 +40,87 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return cond
 
 
+# Most distinct partition-column values of one upsert that are used to prune the
+# stored table's scan; more than this and the scan relies on the semi-join alone.
+PRUNE_VALUES_LIMIT = 4096
+
+
+def _partition_filter(inc: DataFrame, partition_by: Sequence[str]):
+    """A predicate on the stored table's partition columns selecting the values the
+    incoming rows carry, so the scan reads only those folders.
+
+    The distinct values are bounded by the table's partition count (fiscal years
+    times ledgers for the ledger), so they are brought to the driver to build the
+    predicate. Beyond ``PRUNE_VALUES_LIMIT`` no predicate is built and the exact
+    semi-join on the touched partitions does all the selecting.
+    """
+    if not partition_by:
+        return None
+    values = inc.select(*partition_by).distinct().limit(PRUNE_VALUES_LIMIT + 1).collect()
+    if len(values) > PRUNE_VALUES_LIMIT:
+        return None
+    cond = F.lit(False)
+    for row in values:
+        match = F.lit(True)
+        for c in partition_by:
+            v = row[c]
+            match = match & (F.col(c).isNull() if v is None else F.col(c) == F.lit(v))
+        cond = cond | match
+    return cond
+
+
+def _layout(spark: SparkSession, path: str, exists: bool, keys: list[str],
+            partition_by: list[str], buckets: int | None) -> dict:
+    """The table's layout: recorded at creation and reused by every later upsert, so a
+    key always hashes to the same bucket. A different explicit request is an error."""
+    wanted = {"keys": keys, "partition_by": partition_by, "buckets": buckets or DEFAULT_BUCKETS}
+    if not exists:
+        return wanted
+    text = files.read_text(spark, f"{path}/{LAYOUT_FILE}")
+    if text is None:
+        raise ValueError(f"{path} holds data but no {LAYOUT_FILE}; it was not written by upsert")
+    stored = json.loads(text)
+    for field, value in (("keys", keys), ("partition_by", partition_by), ("buckets", buckets)):
+        if value is not None and stored[field] != value:
+            raise ValueError(f"{path} was created with {field}={stored[field]!r}, not {value!r}")
+    return stored
+
+
 def upsert(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[str],
-           buckets: int = 16, order_by: Sequence[str] | None = None) -> None:
+           buckets: int | None = None, order_by: Sequence[str] | None = None,
+           partition_by: Sequence[str] = ()) -> None:
     """Merge ``incoming`` into the table at ``path`` by ``keys`` (NULL matches NULL).
 
     Without ``order_by`` an incoming row replaces the stored row with its key
     (rows sharing a key within ``incoming`` must be copies). With ``order_by``
     the row with the greatest ordering wins, whether stored or incoming.
-    The table is created when absent.
+    The table is created when absent, with ``buckets`` hash buckets of the key
+    (``DEFAULT_BUCKETS`` when not given); its layout is recorded beside the data
+    and later upserts reuse it. Size buckets so that one bucket of one partition
+    is around a gigabyte. ``incoming`` is read more than once, so it must be
+    deterministic (a table scan, or a cached micro-batch).
+
+    ``partition_by`` names columns whose value never changes for a key (a ledger
+    line's fiscal year and ledger). The table is then partitioned by them ahead
+    of the key bucket, and an upsert reads and rewrites only the partitions the
+    incoming rows fall in: loading this year's lines leaves earlier years' files
+    untouched, however many lines arrive.
     """
-    keys = list(keys)
-    inc = incoming.withColumn(BUCKET, _bucket(keys, buckets))
+    keys, partition_by = list(keys), list(partition_by)
+    exists = files.exists(spark, path)
+    table = _layout(spark, path, exists, keys, partition_by, buckets)
+    layout = [*partition_by, BUCKET]
+    inc = incoming.withColumn(BUCKET, _bucket(keys, table["buckets"]))
     if order_by is None:
         inc = inc.dropDuplicates(keys)
-    exists = files.exists(spark, path)
     if exists:
-        touched = inc.select(BUCKET).distinct()
-        current = spark.read.parquet(path).join(touched, BUCKET, "left_semi").select(*inc.columns)
+        stored = spark.read.parquet(path)
+        prune = _partition_filter(inc, partition_by)
+        if prune is not None:
+            stored = stored.filter(prune)
+        touched = inc.select(*layout).distinct()
+        current = stored.join(touched, _key_match(stored, touched, layout), "left_semi") \
+            .select(*inc.columns)
         if order_by is None:
             incoming_keys = inc.select(*keys)
             kept = current.join(incoming_keys, _key_match(current, incoming_keys, keys), "left_anti")
@@ -63,14 +132,16 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[s
     if order_by is not None:
         w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_by])
         merged = merged.withColumn("__rank", F.row_number().over(w)).filter("__rank = 1").drop("__rank")
-    # Rebalancing on the bucket splits a large bucket over several writer tasks
-    # and merges small ones, so each bucket gets files of about the advisory size.
-    merged = rebalanced(merged, [BUCKET])
+    # Rebalancing on the partition folders splits a large one over several writer
+    # tasks and merges small ones, so each gets files of about the advisory size.
+    merged = rebalanced(merged, layout)
     if exists:
-        # The merge reads buckets it is about to replace: materialize it first.
+        # The merge reads partitions it is about to replace: materialize it first.
         merged = cut_lineage(merged)
     (merged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*layout).parquet(path))
+    if not exists:
+        files.write_text(spark, f"{path}/{LAYOUT_FILE}", json.dumps(table))
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:

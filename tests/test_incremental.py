@@ -74,3 +74,42 @@ def test_stream_matches_batch_and_survives_restart(spark, odd_dir, scratch, fn,
     fn(spark, src, state_dir=state).collect()
     shutil.copy(f"{scratch}/b/{part_b}", f"{src}/{table}_2.parquet")
     assert_same(fn(spark, src, state_dir=state), odd_dir, sql)
+
+
+def test_ledger_merge_rewrites_only_touched_years(spark, sf_small, scratch):
+    from pyspark.sql import functions as F
+    spend = ledger.read_table(spark, sf_small, "spend_lines")
+    table = f"{scratch}/ledger"
+    ledger.ledger_merge(spark, spend, table, buckets=4)
+
+    def files_under(prefix):
+        out = set()
+        for root, _, names in os.walk(table):
+            rel = os.path.relpath(root, table)
+            if rel.startswith(prefix):
+                out |= {f"{rel}/{n}" for n in names if n.endswith(".parquet")}
+        return out
+
+    untouched = files_under("fy=2022")
+    assert untouched
+    # A corrected re-export of a few fiscal 2024 CLS lines.
+    cls_2024 = spend.filter("fy = 2024 AND ledger = 'CLS'")
+    fixed_ids = [r.line_id for r in cls_2024.select("line_id").distinct().orderBy("line_id").limit(5).collect()]
+    fix = cls_2024.filter(F.col("line_id").isin(fixed_ids)).withColumn("amount", F.lit(1).cast("decimal(18,2)"))
+    out = ledger.ledger_merge(spark, fix, table, buckets=4)
+    assert files_under("fy=2022") == untouched
+    assert out.count() == spend.dropDuplicates(["line_id"]).count()
+    got = {r.line_id: r.amount for r in out.filter(F.col("line_id").isin(fixed_ids)).collect()}
+    assert got == {i: __import__("decimal").Decimal("1.00") for i in fixed_ids}
+
+
+def test_upsert_keeps_the_recorded_layout(spark, scratch):
+    from civicledger.sinks.keyed import read_keyed, upsert
+    # Made-up keyed rows.
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    table = f"{scratch}/keyed"
+    upsert(spark, first, table, ["k"], buckets=3)
+    with pytest.raises(ValueError):
+        upsert(spark, first, table, ["k"], buckets=5)
+    upsert(spark, spark.createDataFrame([(2, "c"), (3, "d")], "k bigint, v string"), table, ["k"])
+    assert sorted(read_keyed(spark, table).collect()) == [(1, "a"), (2, "c"), (3, "d")]
