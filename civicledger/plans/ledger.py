@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicledger.session import work_dir
 from civicledger.sinks import files
-from civicledger.sinks.keyed import read_keyed, upsert
+from civicledger.sinks.keyed import LAYOUT_FILE, read_keyed, upsert
 from civicledger.sinks.publish import publish_partitions
 from civicledger.sources.tables import SCHEMAS, conform, read_table, schema_of
 
@@ -30,7 +30,7 @@ def ledger_merge(spark: SparkSession, spend: DataFrame, table_path: str,
     one bucket of the largest (year, ledger) is around a gigabyte. Later merges
     reuse the table's recorded layout.
     """
-    if buckets is None and not files.exists(spark, table_path):
+    if buckets is None and not files.exists(spark, f"{table_path}/{LAYOUT_FILE}"):
         buckets = LEDGER_BUCKETS
     upsert(spark, spend, table_path, ["line_id"], buckets=buckets, partition_by=["fy", "ledger"])
     return conform(read_keyed(spark, table_path), SCHEMAS["spend_lines"])

@@ -69,16 +69,18 @@ def _partition_filter(inc: DataFrame, partition_by: Sequence[str]):
     return cond
 
 
-def _layout(spark: SparkSession, path: str, exists: bool, keys: list[str],
-            partition_by: list[str], buckets: int | None) -> dict:
-    """The table's layout: recorded at creation and reused by every later upsert, so a
-    key always hashes to the same bucket. A different explicit request is an error."""
-    wanted = {"keys": keys, "partition_by": partition_by, "buckets": buckets or DEFAULT_BUCKETS}
-    if not exists:
-        return wanted
+def _layout(spark: SparkSession, path: str, keys: list[str], partition_by: list[str],
+            buckets: int | None) -> dict:
+    """The table's layout, recorded before its first data is written and reused by
+    every later upsert, so a key always hashes to the same bucket. A different
+    explicit request is an error."""
     text = files.read_text(spark, f"{path}/{LAYOUT_FILE}")
     if text is None:
-        raise ValueError(f"{path} holds data but no {LAYOUT_FILE}; it was not written by upsert")
+        if files.child_dirs(spark, path):
+            raise ValueError(f"{path} holds data but no {LAYOUT_FILE}; it was not written by upsert")
+        layout = {"keys": keys, "partition_by": partition_by, "buckets": buckets or DEFAULT_BUCKETS}
+        files.write_text(spark, f"{path}/{LAYOUT_FILE}", json.dumps(layout))
+        return layout
     stored = json.loads(text)
     for field, value in (("keys", keys), ("partition_by", partition_by), ("buckets", buckets)):
         if value is not None and stored[field] != value:
@@ -107,8 +109,9 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[s
     untouched, however many lines arrive.
     """
     keys, partition_by = list(keys), list(partition_by)
-    exists = files.exists(spark, path)
-    table = _layout(spark, path, exists, keys, partition_by, buckets)
+    table = _layout(spark, path, keys, partition_by, buckets)
+    # Data folders, not the path, tell whether there is a table to merge into.
+    exists = bool(files.child_dirs(spark, path))
     layout = [*partition_by, BUCKET]
     inc = incoming.withColumn(BUCKET, _bucket(keys, table["buckets"]))
     if order_by is None:
@@ -140,8 +143,6 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[s
         merged = cut_lineage(merged)
     (merged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*layout).parquet(path))
-    if not exists:
-        files.write_text(spark, f"{path}/{LAYOUT_FILE}", json.dumps(table))
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:

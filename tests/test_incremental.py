@@ -113,3 +113,16 @@ def test_upsert_keeps_the_recorded_layout(spark, scratch):
         upsert(spark, first, table, ["k"], buckets=5)
     upsert(spark, spark.createDataFrame([(2, "c"), (3, "d")], "k bigint, v string"), table, ["k"])
     assert sorted(read_keyed(spark, table).collect()) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_upsert_resumes_after_a_creation_that_stopped_before_its_data(spark, scratch):
+    from civicledger.sinks import files
+    from civicledger.sinks.keyed import LAYOUT_FILE, read_keyed, upsert
+    table = f"{scratch}/keyed"
+    # The layout is recorded, then the job stops before writing any data.
+    files.write_text(spark, f"{table}/{LAYOUT_FILE}",
+                     '{"keys": ["k"], "partition_by": [], "buckets": 2}')
+    upsert(spark, spark.createDataFrame([(1, "a")], "k bigint, v string"), table, ["k"])
+    upsert(spark, spark.createDataFrame([(1, "b"), (2, "c")], "k bigint, v string"), table, ["k"])
+    assert sorted(read_keyed(spark, table).collect()) == [(1, "b"), (2, "c")]
+    assert {d for d in files.child_dirs(spark, table)} <= {"key_bucket=0", "key_bucket=1"}
