@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civicledger import config
 from civicledger.config import FiscalCalendar
-from civicledger.functions.columns import count_when, format_amount, fund_class, sum_when
+from civicledger.functions.columns import format_amount, fund_class, sum_when
 from civicledger.session import work_dir
 from civicledger.sinks.publish import write_bundle
 from civicledger.sources.tables import conform, distinct_rows, read_table
@@ -95,16 +95,24 @@ EXPENDITURE_MATRIX_COLUMNS = (
 def expenditure_matrix(spend: DataFrame, cal: FiscalCalendar = FiscalCalendar()) -> DataFrame:
     """One row per program: the three amounts spread by fund class, zero-filled, sorted.
 
-    Lines without an agency ID are dropped before aggregation (never shown as
-    agency 0). The spread is a single conditional aggregation, so there is one
-    shuffle of partial sums.
+    Lines without an agency ID are dropped (never shown as agency 0).
     """
-    lines = stage_lines(spend, cal, PROGRAM_KEYS + ["fund_id"], F.col("agency_id").isNotNull())
-    fc = fund_class()
-    aggs = [stage_amount(s, fc == cls).alias(f"{s}_{suffix}")
+    return expenditure_matrix_from_summary(expenditure_summary(spend, cal))
+
+
+def _spread_dollars(summary: DataFrame) -> DataFrame:
+    """The summary's classes spread onto one row per program with an agency ID."""
+    aggs = [sum_when(F.col("fund_class") == cls, s).alias(f"{s}_{suffix}")
             for s, _, _ in STAGES for cls, suffix in CLASS_SUFFIX.items()]
-    out = lines.groupBy(*PROGRAM_KEYS).agg(*aggs)
-    return conform(out, EXPENDITURE_MATRIX_COLUMNS).orderBy(*[F.asc_nulls_last(k) for k in PROGRAM_KEYS])
+    out = summary.filter(F.col("agency_id").isNotNull()).groupBy(*PROGRAM_KEYS).agg(*aggs)
+    return conform(out, EXPENDITURE_MATRIX_COLUMNS)
+
+
+def expenditure_matrix_from_summary(summary: DataFrame) -> DataFrame:
+    """The expenditure matrix from ``expenditure_summary`` rows: a conditional
+    aggregation over at most two rows per program, so any number of outputs can
+    share one pass over the ledger lines."""
+    return _spread_dollars(summary).orderBy(*[F.asc_nulls_last(k) for k in PROGRAM_KEYS])
 
 
 DOLLARS_FROM_WIDE_COLUMNS = (
@@ -145,11 +153,14 @@ def position_matrix_columns(cal: FiscalCalendar) -> str:
 
 def position_matrix(roster: DataFrame, cal: FiscalCalendar = FiscalCalendar()) -> DataFrame:
     """One row per program with a count per year and fund class, zero-filled."""
-    rows = counted_positions(roster, cal, PROGRAM_KEYS + ["fund_id"])
-    fc = fund_class()
-    aggs = [count_when((F.col("fy") == y) & (fc == cls)).alias(f"{suffix}_{y}")
+    return position_matrix_from_counts(position_counts(roster, cal), cal)
+
+
+def position_matrix_from_counts(counts: DataFrame, cal: FiscalCalendar = FiscalCalendar()) -> DataFrame:
+    """The position matrix from ``position_counts`` rows (NULL agency kept as a key)."""
+    aggs = [sum_when((F.col("fy") == y) & (F.col("fund_class") == cls), "positions").alias(f"{suffix}_{y}")
             for y in cal.years for cls, suffix in CLASS_SUFFIX.items()]
-    return conform(rows.groupBy(*PROGRAM_KEYS).agg(*aggs), position_matrix_columns(cal))
+    return conform(counts.groupBy(*PROGRAM_KEYS).agg(*aggs), position_matrix_columns(cal))
 
 
 # ---------------------------------------------------------------- ledger and checks
@@ -167,48 +178,68 @@ def budget_ledger(roster: DataFrame, spend: DataFrame,
     give three rows per program (Y-2 actual, Y-1 adopted, Y CLS), zero where a
     stage has no lines. Amounts are rounded half to even after summing.
     """
-    gf = fund_class() == config.GENERAL_FUND
-    pos = counted_positions(roster, cal, PROGRAM_KEYS + ["fund_id"]) \
-        .filter(F.col("agency_id").isNotNull()) \
-        .groupBy(*PROGRAM_KEYS, "fy") \
-        .agg(count_when(gf).alias("gf"), count_when(~gf).alias("of")) \
+    return budget_ledger_from(position_counts(roster, cal), expenditure_summary(spend, cal), cal)
+
+
+def budget_ledger_from(counts: DataFrame, summary: DataFrame,
+                       cal: FiscalCalendar = FiscalCalendar()) -> DataFrame:
+    """The budget ledger from ``position_counts`` and ``expenditure_summary`` rows."""
+    gf = F.col("fund_class") == config.GENERAL_FUND
+    pos = counts.filter(F.col("agency_id").isNotNull()).groupBy(*PROGRAM_KEYS, "fy") \
+        .agg(sum_when(gf, "positions").alias("gf"), sum_when(~gf, "positions").alias("of")) \
         .select(F.lit("Positions").alias("type"), *PROGRAM_KEYS, "fy",
                 F.format_number(F.col("gf"), 0).alias("general_fund"),
                 F.format_number(F.col("of"), 0).alias("other_funds"))
-    lines = stage_lines(spend, cal, PROGRAM_KEYS + ["fund_id"], F.col("agency_id").isNotNull())
-    sums = lines.groupBy(*PROGRAM_KEYS).agg(
-        *[stage_amount(s, gf).alias(f"{s}_gf") for s, _, _ in STAGES],
-        *[stage_amount(s, ~gf).alias(f"{s}_of") for s, _, _ in STAGES])
     per_year = F.array(*[
         F.struct(F.lit(cal.planning_year - back).alias("fy"),
-                 format_amount(F.col(f"{s}_gf")).alias("general_fund"),
-                 format_amount(F.col(f"{s}_of")).alias("other_funds"))
+                 format_amount(F.col(f"{s}_general_fund")).alias("general_fund"),
+                 format_amount(F.col(f"{s}_other_funds")).alias("other_funds"))
         for s, _, back in STAGES])
-    dollars = sums.select(F.lit("Dollars").alias("type"), *PROGRAM_KEYS, F.inline(per_year))
+    dollars = _spread_dollars(summary).select(F.lit("Dollars").alias("type"), *PROGRAM_KEYS,
+                                              F.inline(per_year))
     return conform(pos.unionByName(dollars), BUDGET_LEDGER_COLUMNS)
 
 
 def control_totals(roster: DataFrame, spend: DataFrame,
                    cal: FiscalCalendar = FiscalCalendar()) -> DataFrame:
     """Five checks a reviewer compares with the inputs (rows without an agency included)."""
+    return control_totals_from(position_counts(roster, cal), expenditure_summary(spend, cal), cal)
+
+
+def control_totals_from(counts: DataFrame, summary: DataFrame,
+                        cal: FiscalCalendar = FiscalCalendar()) -> DataFrame:
+    """The five control totals from ``position_counts`` and ``expenditure_summary`` rows."""
     y, y1, y2 = cal.planning_year, cal.projection_year, cal.prior_year
-    gf = F.col("fund_id") == config.GENERAL_FUND_ID
-    pos = counted_positions(roster, cal, ["fund_id"], years=(y2, y1)).agg(
-        count_when(gf & (F.col("fy") == y2)).cast("decimal(28,2)").alias(f"general_fund_positions_{y2}"),
-        count_when(gf & (F.col("fy") == y1)).cast("decimal(28,2)").alias(f"general_fund_positions_{y1}"),
-        count_when(F.col("fy") == y1).cast("decimal(28,2)").alias(f"all_positions_{y1}"))
-    money_where = gf & (((F.col("ledger") == config.LEDGER_ADOPTED) & (F.col("fy") == y1))
-                        | ((F.col("ledger") == config.LEDGER_CLS) & (F.col("fy") == y)))
-    money = distinct_rows(spend, "spend_lines", ["ledger", "fy", "amount"], money_where).agg(
-        sum_when(F.col("ledger") == config.LEDGER_ADOPTED, "amount").cast("decimal(28,2)")
-        .alias(f"general_fund_budget_{y1}"),
-        sum_when(F.col("ledger") == config.LEDGER_CLS, "amount").cast("decimal(28,2)")
-        .alias(f"general_fund_cls_{y}"))
+    gf = F.col("fund_class") == config.GENERAL_FUND
+    pos = counts.agg(
+        sum_when(gf & (F.col("fy") == y2), "positions").cast("decimal(28,2)")
+        .alias(f"general_fund_positions_{y2}"),
+        sum_when(gf & (F.col("fy") == y1), "positions").cast("decimal(28,2)")
+        .alias(f"general_fund_positions_{y1}"),
+        sum_when(F.col("fy") == y1, "positions").cast("decimal(28,2)").alias(f"all_positions_{y1}"))
+    money = summary.agg(
+        sum_when(gf, "budget").cast("decimal(28,2)").alias(f"general_fund_budget_{y1}"),
+        sum_when(gf, "cls").cast("decimal(28,2)").alias(f"general_fund_cls_{y}"))
     rows = [pos.unpivot([], pos.columns, "check", "value"),
             money.unpivot([], money.columns, "check", "value")]
     return conform(rows[0].unionByName(rows[1]), "check string, value decimal(28,2)")
 
 
+def stage_cycle_aggregates(spark: SparkSession, roster: DataFrame, spend: DataFrame,
+                           cal: FiscalCalendar, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``position_counts`` and ``expenditure_summary`` once and read them back.
+
+    Every output of the budget summary derives from these two small tables, so
+    the roster and the ledger are each scanned, de-duplicated and aggregated
+    once however many tables are published, and the outputs' plans start from
+    files in the shared folder rather than from the raw inputs' lineage.
+    """
+    position_counts(roster, cal).write.mode("overwrite").parquet(f"{folder}/position_counts")
+    expenditure_summary(spend, cal).write.mode("overwrite").parquet(f"{folder}/expenditure_summary")
+    return (spark.read.parquet(f"{folder}/position_counts"),
+            spark.read.parquet(f"{folder}/expenditure_summary"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def expenditure_summary_job(spark: SparkSession, data_dir: str, planning_year: int = 2024) -> DataFrame:
@@ -261,10 +292,11 @@ def budget_bundle_publish_job(spark: SparkSession, data_dir: str, planning_year:
     roster = read_table(spark, data_dir, "roster_positions")
     spend = read_table(spark, data_dir, "spend_lines")
     bundle_dir = bundle_dir or work_dir(spark, "budget_bundle")
+    counts, summary = stage_cycle_aggregates(spark, roster, spend, cal, work_dir(spark, "budget_stage"))
     return write_bundle(spark, {
-        "position_matrix": position_matrix(roster, cal),
-        "expenditure_matrix": expenditure_matrix(spend, cal),
-        "budget_ledger": budget_ledger(roster, spend, cal),
+        "position_matrix": position_matrix_from_counts(counts, cal),
+        "expenditure_matrix": expenditure_matrix_from_summary(summary),
+        "budget_ledger": budget_ledger_from(counts, summary, cal),
     }, bundle_dir, mode=mode, replace=replace)
 
 
@@ -272,19 +304,20 @@ def budget_position_summary_job(spark: SparkSession, data_dir: str, planning_yea
                                 bundle_dir: str | None = None) -> DataFrame:
     """The whole budget summary job.
 
-    Reads roster and ledger with declared schemas, publishes the position
-    matrix, expenditure matrix, budget ledger and the five control totals into
-    one bundle, and returns the published budget ledger.
+    Reads roster and ledger with declared schemas, aggregates each once, then
+    publishes the position matrix, expenditure matrix, budget ledger and the
+    five control totals into one bundle, and returns the published budget ledger.
     """
     cal = FiscalCalendar(planning_year)
     roster = read_table(spark, data_dir, "roster_positions")
     spend = read_table(spark, data_dir, "spend_lines")
     bundle_dir = bundle_dir or work_dir(spark, "budget_position_summary")
+    counts, summary = stage_cycle_aggregates(spark, roster, spend, cal, work_dir(spark, "budget_stage"))
     write_bundle(spark, {
-        "position_matrix": position_matrix(roster, cal),
-        "expenditure_matrix": expenditure_matrix(spend, cal),
-        "budget_ledger": budget_ledger(roster, spend, cal),
-        "control_totals": control_totals(roster, spend, cal),
+        "position_matrix": position_matrix_from_counts(counts, cal),
+        "expenditure_matrix": expenditure_matrix_from_summary(summary),
+        "budget_ledger": budget_ledger_from(counts, summary, cal),
+        "control_totals": control_totals_from(counts, summary, cal),
     }, bundle_dir, mode="new")
     return spark.read.parquet(f"{bundle_dir}/budget_ledger")
 

@@ -115,7 +115,15 @@ def _class_value(cls: str, c: str) -> Column:
 
 def service_budget(spend: DataFrame, roster: DataFrame, responses: DataFrame,
                    cal: FiscalCalendar = FiscalCalendar()) -> DataFrame:
-    """Three rows per catalog service with dollars: General Fund, Other Funds and Total.
+    """Three rows per catalog service with dollars: General Fund, Other Funds and Total."""
+    return service_budget_from(service_dollars(spend, cal), service_positions(roster, cal),
+                               service_catalog(responses))
+
+
+def service_budget_from(service_dollar_rows: DataFrame, service_position_rows: DataFrame,
+                        catalog: DataFrame) -> DataFrame:
+    """The service budget from ``service_dollars``, ``service_positions`` and
+    ``service_catalog`` rows.
 
     Dollars are summed per (service, class) and positions attached to the
     classes that have dollars; one conditional aggregation spreads both classes
@@ -123,9 +131,9 @@ def service_budget(spend: DataFrame, roster: DataFrame, responses: DataFrame,
     entries, and a generator emits the three output rows. Amounts are rounded
     half to even only after the total is summed.
     """
-    dollars = service_dollars(spend, cal).groupBy("service_id", "fund_class").agg(
+    dollars = service_dollar_rows.groupBy("service_id", "fund_class").agg(
         *[F.sum(a).alias(a) for a in AMOUNTS], F.min("agency_name").alias("agency_name"))
-    positions = service_positions(roster, cal).select(
+    positions = service_position_rows.select(
         "service_id", "fund_class", *[src for _, src in COUNTS])
     classes = dollars.join(positions, ["service_id", "fund_class"], "left")
     cols = list(AMOUNTS) + [src for _, src in COUNTS] + ["agency_name"]
@@ -133,7 +141,7 @@ def service_budget(spend: DataFrame, roster: DataFrame, responses: DataFrame,
     wide = classes.groupBy("service_id").agg(
         *[_class_value(cls, c).alias(f"{c}_{s}") for cls, s in suffix.items() for c in cols],
         *[F.max(F.col("fund_class") == cls).alias(f"has_{s}") for cls, s in suffix.items()])
-    entries = service_catalog(responses).join(wide, "service_id")
+    entries = catalog.join(wide, "service_id")
 
     def amount(c: str, s: str) -> Column:
         return F.coalesce(F.col(f"{c}_{s}"), F.lit(0))
@@ -247,8 +255,9 @@ def service_budget_report_job(spark: SparkSession, data_dir: str, planning_year:
     Writes the service dollars table, the staged position counts (numbers
     check), the service budget table, the HTML fragments as CSV with
     multi-line cells, and the quarantined API fetches; returns the service
-    budget table as written. The budget table is written first and the HTML is
-    rendered from the written copy, so the joins run once.
+    budget table as written. Each table is built from the written copies of
+    the ones before it, so the ledger and the roster are each aggregated once
+    and the joins run once.
     """
     cal = FiscalCalendar(planning_year)
     out_dir = out_dir or work_dir(spark, "service_report")
@@ -256,7 +265,10 @@ def service_budget_report_job(spark: SparkSession, data_dir: str, planning_year:
     service_dollars(spend, cal).write.mode("overwrite").parquet(f"{out_dir}/service_dollars")
     service_positions(roster, cal).write.mode("overwrite").parquet(f"{out_dir}/numbers_check")
     api_quarantine(responses).write.mode("overwrite").parquet(f"{out_dir}/api_quarantine")
-    service_budget(spend, roster, responses, cal).write.mode("overwrite").parquet(f"{out_dir}/service_budget")
+    service_budget_from(spark.read.parquet(f"{out_dir}/service_dollars"),
+                        spark.read.parquet(f"{out_dir}/numbers_check"),
+                        service_catalog(responses)) \
+        .write.mode("overwrite").parquet(f"{out_dir}/service_budget")
     budget = spark.read.parquet(f"{out_dir}/service_budget")
     write_csv_table(service_html(budget, cal), f"{out_dir}/service_html_csv")
     return budget
