@@ -16,7 +16,7 @@ from civicledger.functions.columns import count_when, period_year, strip_through
 from civicledger.session import work_dir
 from civicledger.sinks.publish import write_per_group
 from civicledger.sources import api
-from civicledger.sources.tables import conform, read_table
+from civicledger.sources.tables import conform, read_table, schema_of
 
 MEASURE_KEYS = ["service_id", "service_name", "type", "measure"]
 
@@ -213,12 +213,27 @@ def measure_results_extract_job(spark: SparkSession, data_dir: str, base_year: i
     out_dir = out_dir or work_dir(spark, "measure_results")
     responses = _responses(spark, data_dir)
     api_quarantine(responses).write.mode("overwrite").parquet(f"{out_dir}/api_quarantine")
-    extract = results_extract(responses, base_year)
+    extract = results_extract(stage_latest_responses(spark, responses, work_dir(spark, "api_latest")),
+                              base_year)
     write_per_group(extract, f"{out_dir}/extracts", "service_id", order=["type", "measure"])
     back = spark.read.schema(_extract_read_schema(base_year)).parquet(f"{out_dir}/extracts")
     return conform(back, results_columns(base_year))
 
 
+def stage_latest_responses(spark: SparkSession, responses: DataFrame, folder: str) -> DataFrame:
+    """Write the latest usable fetch of every request once, partitioned by endpoint,
+    and read it back with the raw table's columns.
+
+    The services, measures and values levels each read only their endpoint's
+    folder of this table instead of scanning every stored response (bodies
+    included) again; picking the latest fetch of a request that has one fetch
+    gives the same fetch, so every job gives the same result on it.
+    """
+    api.latest_usable(responses).drop("records").write.mode("overwrite") \
+        .partitionBy("endpoint").parquet(folder)
+    return spark.read.schema(schema_of("api_responses")).parquet(folder)
+
+
 def _extract_read_schema(base_year: int):
     from pyspark.sql import types as T
     # The partition folder holds the service ID; read it as text so '007' stays '007'.
