@@ -88,7 +88,9 @@ def write_per_group(df: DataFrame, path: str, key: str, order: Sequence[str] = (
     sorted by ``order``.
     """
     out = rebalanced(df, [key], num_partitions).sortWithinPartitions(key, *order)
-    w = out.write.mode("overwrite").format(fmt).partitionBy(key)
+    # The folder holds exactly this run's groups: a group gone from the data loses its extract.
+    w = out.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .format(fmt).partitionBy(key)
     for k, v in (options or {}).items():
         w = w.option(k, v)
     w.save(path)

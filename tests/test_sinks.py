@@ -69,3 +69,11 @@ def test_bundle_new_refuses_a_non_empty_bundle(spark, scratch):
     publish.write_bundle(spark, {"b": spark.range(5)}, bundle, mode="existing")
     assert spark.read.parquet(f"{bundle}/a").count() == 3
     assert spark.read.parquet(f"{bundle}/b").count() == 5
+
+
+def test_write_per_group_replaces_the_whole_extract_set(spark, scratch):
+    path = f"{scratch}/extracts"
+    # Made-up groups: the second run no longer has group 'b'.
+    publish.write_per_group(spark.createDataFrame([("a", 1), ("b", 2)], "g string, v bigint"), path, "g")
+    publish.write_per_group(spark.createDataFrame([("a", 3)], "g string, v bigint"), path, "g")
+    assert sorted(spark.read.parquet(path).collect()) == [(3, "a")]
