@@ -248,7 +248,9 @@ def expenditure_summary_job(spark: SparkSession, data_dir: str, planning_year: i
 
 def dollars_from_wide_job(spark: SparkSession, data_dir: str, planning_year: int = 2024) -> DataFrame:
     cal = FiscalCalendar(planning_year)
-    return dollars_from_wide(expenditure_matrix(read_table(spark, data_dir, "spend_lines"), cal))
+    # The matrix's sort order does not survive the row generation, so it is not asked for.
+    summary = expenditure_summary(read_table(spark, data_dir, "spend_lines"), cal)
+    return dollars_from_wide(_spread_dollars(summary))
 
 
 def position_counts_job(spark: SparkSession, data_dir: str, planning_year: int = 2024) -> DataFrame:
