@@ -73,3 +73,23 @@ def test_expenditure_matrix_is_sorted(spark, sf_small):
     rows = budget.expenditure_matrix_job(spark, sf_small).collect()
     keys = [(r.agency_id, r.agency_name, r.program_id, r.program_name) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_position_counts_worked_example(spark):
+    from civicledger.sources.tables import schema_of
+    # Made-up roster rows in one program and fund, repeated for each cycle year:
+    # funded full time, unfunded full time, funded permanent part-time,
+    # funded without a job number, funded without a status.
+    kinds = [("00000001", "Funded", "Full Time"), ("00000002", "Unfunded", "Full Time"),
+             ("00000003", "Funded", "PPT (Perm PT)"), (None, "Funded", "Full Time"),
+             ("00000005", "Funded", None)]
+    rows, i = [], 0
+    for fy in (2022, 2023, 2024):
+        for job, funding, status in kinds:
+            i += 1
+            rows.append((i, fy, job, funding, status, "Clerk", 1001, "General", 1, "Health", 101,
+                         "Clinics", None, Decimal("1.00"), None))
+    out = budget.position_counts(spark.createDataFrame(rows, schema_of("roster_positions")),
+                                 FiscalCalendar(2024)).collect()
+    assert {r.fy: r.positions for r in out} == {2022: 1, 2023: 1, 2024: 2}
+    assert {r.fund_class for r in out} == {"General Fund"}
