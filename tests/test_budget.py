@@ -1,6 +1,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicledger.config import FiscalCalendar
 from civicledger.plans import budget
@@ -93,3 +94,16 @@ def test_position_counts_worked_example(spark):
                                  FiscalCalendar(2024)).collect()
     assert {r.fy: r.positions for r in out} == {2022: 1, 2023: 1, 2024: 2}
     assert {r.fund_class for r in out} == {"General Fund"}
+
+
+def test_matrix_years_follow_the_planning_year(spark, sf_small):
+    from civicledger.sources.tables import read_table
+    roster = read_table(spark, sf_small, "roster_positions")
+    matrix = budget.position_matrix(roster, FiscalCalendar(2023))
+    assert matrix.columns[4:] == ["general_fund_2021", "other_funds_2021", "general_fund_2022",
+                                  "other_funds_2022", "general_fund_2023", "other_funds_2023"]
+    counts = {r.fy: r.n for r in budget.position_counts(roster, FiscalCalendar(2023))
+              .groupBy("fy").agg(F.sum("positions").alias("n")).collect()}
+    for y in (2021, 2022, 2023):
+        spread = matrix.agg(F.sum(F.col(f"general_fund_{y}") + F.col(f"other_funds_{y}"))).first()[0]
+        assert spread == counts.get(y, 0)

@@ -112,3 +112,24 @@ def test_activity_dollars_sum_to_service_dollars(spark, odd_dir):
     direct = services.service_dollars(spend)
     assert rolled.exceptAll(direct.select(*rolled.columns)).count() == 0
     assert direct.select(*rolled.columns).exceptAll(rolled).count() == 0
+
+
+def test_service_budget_keeps_only_matched_entries(spark):
+    import datetime as dt
+    # Made-up ledger lines for services 200 and 400, and a catalog listing 200 and 300.
+    lines = [(1, 2022, "Actual", 2, "Parks", 200, "Parks", "Admin", 1001, Decimal("10")),
+             (2, 2022, "Actual", 4, "Roads", 400, "Roads", "Admin", 1001, Decimal("99"))]
+    body = ('[{"id": "2", "title": "Service 200: Parks"},'
+            ' {"id": "3", "title": "Service 300: Libraries"}]')
+    resp = [(1, "catalog", None, 1, dt.datetime(2024, 1, 1), 200, body)]
+    roster = spark.createDataFrame([], ROSTER)
+    out = services.service_budget(spark.createDataFrame(lines, SPEND), roster,
+                                  spark.createDataFrame(resp, RESP), FiscalCalendar(2024)).collect()
+    assert {(r.service_id, r.fund) for r in out} == {
+        ("200", "General Fund"), ("200", "Other Funds"), ("200", "Total")}
+
+
+def test_report_years_follow_the_planning_year(spark, sf_small):
+    html = services.service_html_job(spark, sf_small, planning_year=2025).collect()
+    assert html and all("Fiscal 2023 Actual" in r.html and "Fiscal 2024 Adopted Budget" in r.html
+                        and "Fiscal 2025 Current Level of Service Budget" in r.html for r in html)
