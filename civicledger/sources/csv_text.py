@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicledger.operators.columns import normalize_headers
+
 NULL_MARK = "\\N"
 
 CSV_OPTIONS = {
@@ -51,3 +53,43 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
     return df.select(*[_unescape(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType)
                        else F.col(f.name) for f in schema.fields])
+
+
+# Options for CSV exports made by other tools: a header row, quotes doubled
+# inside quoted cells, cells that span lines, spaces kept as typed.
+EXPORT_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "encoding": "UTF-8",
+}
+
+
+def read_export_csv(spark: SparkSession, path: str, schema: T.StructType,
+                    aliases: dict[str, str] | None = None,
+                    fixed: dict[str, str] | None = None) -> DataFrame:
+    """Read CSV exports (one header row per file) into a declared schema.
+
+    Every field is read as text, so there is no inference pass and values such
+    as '007' or '1,200' arrive as typed. Headers are folded (case, spacing,
+    punctuation) and mapped through ``aliases`` to the schema's names; a
+    schema column missing from the files is NULL, and text that does not parse
+    as its column's type is NULL. ``fixed`` sets columns to one value for the
+    whole read, such as the snapshot label of an export. Exports whose headers
+    differ should be read one folder at a time and stacked by name.
+    """
+    raw = normalize_headers(spark.read.options(**EXPORT_OPTIONS).csv(path), aliases)
+    out = []
+    for f in schema.fields:
+        if fixed and f.name in fixed:
+            c = F.lit(fixed[f.name])
+        elif f.name in raw.columns:
+            c = F.col(f.name)
+        else:
+            c = F.lit(None)
+        out.append((c if isinstance(f.dataType, T.StringType) else c.try_cast(f.dataType))
+                   .cast(f.dataType).alias(f.name))
+    return raw.select(*out)
