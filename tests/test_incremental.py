@@ -126,3 +126,28 @@ def test_upsert_resumes_after_a_creation_that_stopped_before_its_data(spark, scr
     upsert(spark, spark.createDataFrame([(1, "b"), (2, "c")], "k bigint, v string"), table, ["k"])
     assert sorted(read_keyed(spark, table).collect()) == [(1, "b"), (2, "c")]
     assert {d for d in files.child_dirs(spark, table)} <= {"key_bucket=0", "key_bucket=1"}
+
+
+def test_response_stream_keeps_the_latest_usable_fetch_across_batches(spark, scratch):
+    import datetime as dt
+    from civicledger.sources.tables import schema_of
+    src = f"{scratch}/incoming"
+    os.makedirs(src)
+    t0, t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
+    # Made-up fetches of one request: the newest usable one arrives first; an older
+    # usable one and a newer failed one arrive in the next batch.
+    first = [(2, "values", "m1", 1, t1, 200, '[{"timePeriod": "2021"}, {"timePeriod": "2022"}]')]
+    second = [(1, "values", "m1", 1, t0, 200, "[]"),
+              (3, "values", "m1", 1, t2, 503, "<html>busy</html>"),
+              (4, "values", "m1", 1, t2, 200, '[{"timePeriod": "20')]
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schema_of("api_responses")).coalesce(1) \
+            .write.parquet(f"{scratch}/part{i}")
+    state = f"{scratch}/state"
+    for i in (0, 1):
+        part = [f for f in os.listdir(f"{scratch}/part{i}") if f.endswith(".parquet")][0]
+        shutil.copy(f"{scratch}/part{i}/{part}", f"{src}/api_responses_{i}.parquet")
+        out = jobs.response_stream_ingest(spark, src, state_dir=state).collect()
+        assert [(r.response_id, r.records) for r in out] == [(2, 2)]
+    quarantined = spark.read.parquet(f"{state}/result_quarantine").collect()
+    assert sorted((r.response_id, r.reason) for r in quarantined) == [(3, "status"), (4, "malformed")]
