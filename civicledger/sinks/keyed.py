@@ -1,11 +1,12 @@
-"""Keyed upserts into a Parquet table, partitioned by a hash bucket of the key.
-
-Every key lives in exactly one bucket (``pmod(xxhash64(keys), buckets)``), so
-an upsert only reads and rewrites the buckets its incoming rows touch; dynamic
-partition overwrite leaves every other bucket as it was. The merged buckets are
-checkpointed to the shared checkpoint folder before they overwrite the table,
-so the write never reads the files it is replacing (a new table needs no
-checkpoint). Re-applying the same input
+"""Keyed upserts into a Parquet table laid out by partition columns and a key bucket.
+
+Every key lives in exactly one folder: its partition columns' values (fixed per
+key, such as a ledger line's fiscal year and ledger) and a hash bucket of the
+key (``pmod(xxhash64(keys), buckets)``). An upsert only reads and rewrites the
+folders its incoming rows touch; dynamic partition overwrite leaves every other
+folder as it was. The merged folders are checkpointed to the shared checkpoint
+folder before they overwrite the table, so the write never reads the files it
+is replacing (a new table needs no checkpoint). Re-applying the same input
 gives the same table, which makes the upsert safe to retry after a failure.
 """
 
@@ -56,9 +57,10 @@ def _partition_filter(inc: DataFrame, partition_by: Sequence[str]):
     """
     if not partition_by:
         return None
-    values = inc.select(*partition_by).distinct().limit(PRUNE_VALUES_LIMIT + 1).collect()
-    if len(values) > PRUNE_VALUES_LIMIT:
+    distinct = inc.select(*partition_by).distinct()
+    if distinct.count() > PRUNE_VALUES_LIMIT:
         return None
+    values = distinct.collect()
     cond = F.lit(False)
     for row in values:
         match = F.lit(True)
