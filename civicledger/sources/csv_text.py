@@ -56,9 +56,12 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 # Options for CSV exports made by other tools: a header row, quotes doubled
-# inside quoted cells, cells that span lines, spaces kept as typed.
+# inside quoted cells, cells that span lines, spaces kept as typed. An unquoted
+# empty field is NULL and a quoted one ("") an empty string; the NUL character
+# stands for NULL only so that "" is not read as NULL too.
 EXPORT_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
@@ -74,7 +77,8 @@ def read_export_csv(spark: SparkSession, path: str, schema: T.StructType,
     """Read CSV exports (one header row per file) into a declared schema.
 
     Every field is read as text, so there is no inference pass and values such
-    as '007' or '1,200' arrive as typed. Headers are folded (case, spacing,
+    as '007' or '1,200' arrive as typed; an unquoted empty field is NULL and a
+    quoted empty field an empty string. Headers are folded (case, spacing,
     punctuation) and mapped through ``aliases`` to the schema's names; a
     schema column missing from the files is NULL, and text that does not parse
     as its column's type is NULL. ``fixed`` sets columns to one value for the

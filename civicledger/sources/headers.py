@@ -1,19 +1,23 @@
-"""Standard names for the drifting headers of yearly roster exports.
+"""Standard names for the drifting headers of exported files.
 
 Roster exports spell headers differently from year to year ('Job  Number' with
-two spaces, 'JOB NUMBER'; 'SI ID Name', 'SI ID NAME', 'SI NAME'). Headers are
-folded (case, spacing, punctuation) and then looked up here.
+two spaces, 'JOB NUMBER'; 'SI ID Name', 'SI ID NAME', 'SI NAME'). The
+performance site's target export names the measure column 'Priority Measure'
+and the two target columns after the year ('2024' for the calendar year,
+'FY 2024' for the fiscal year). Headers are folded (case, spacing,
+punctuation) and then looked up here.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicledger.operators.columns import normalize_headers
 from civicledger.operators.rows import union_many
+from civicledger.sources.csv_text import read_export_csv
 from civicledger.sources.tables import SCHEMAS, conform, schema_of
 
 # Folded raw header -> standard column name, where folding alone does not give the name.
@@ -44,3 +48,24 @@ def normalize_yearly(frames: Mapping[int, DataFrame], table: str = "roster_posit
         if field.name not in stacked.columns:
             stacked = stacked.withColumn(field.name, F.lit(None).cast(field.dataType))
     return conform(stacked, SCHEMAS[table])
+
+
+# Folded target-export header -> standard column name. The legacy 'Service ID'
+# column holds the site's service code, not the three-digit service ID.
+TARGET_EXPORT_ALIASES = {
+    "row_id": "target_row_id",
+    "service_id": "service_code",
+    "priority_measure": "measure",
+}
+
+
+def read_target_export(spark: SparkSession, path: str, snapshot: str, year: int) -> DataFrame:
+    """One target export (CSV files with the site's headers) as target snapshot rows.
+
+    The export's '<year>' and 'FY <year>' columns become the calendar- and
+    fiscal-year targets, kept as text as typed; ``snapshot`` labels every row.
+    Exports of several dates are stacked with ``union_many``.
+    """
+    aliases = {**TARGET_EXPORT_ALIASES, str(year): "target_cy", f"fy {year}": "target_fy"}
+    return read_export_csv(spark, path, schema_of("target_snapshots"), aliases,
+                           fixed={"snapshot": snapshot})

@@ -82,10 +82,11 @@ def test_read_export_csv_maps_drifting_headers_and_keeps_text(spark, scratch):
     from civicledger.sources.csv_text import read_export_csv
     from civicledger.sources.tables import schema_of
     # Made-up export with upper-case headers, a quoted multi-line cell, thousands
-    # separators, an unparseable ID and no service_code column.
+    # separators, an unparseable ID, no service_code column, and an unquoted (NULL)
+    # and a quoted ("") empty field.
     text = ('TARGET ROW ID,Exported At,Service Name,Type,PMID,Measure,Priority,Target CY,Target FY\n'
             '1,2024-07-01 10:00:00,"Service 101: Parks, Rec",Outcome,007,"Visits,\nall",Yes,"1,200",95%\n'
-            'x2,2024-07-01 10:00:00,Service 102: Roads,Output,8, padded ,No,,\n')
+            'x2,2024-07-01 10:00:00,Service 102: Roads,Output,8, padded ,No,,""\n')
     os.makedirs(f"{scratch}/export")
     with open(f"{scratch}/export/targets.csv", "w", encoding="utf-8") as fh:
         fh.write(text)
@@ -96,7 +97,7 @@ def test_read_export_csv_maps_drifting_headers_and_keeps_text(spark, scratch):
     assert [r.target_row_id for r in rows] == [1, None]
     assert rows[0].pmid == "007" and rows[0].measure == "Visits,\nall" and rows[0].target_cy == "1,200"
     assert rows[0].service_name == "Service 101: Parks, Rec" and rows[0].service_code is None
-    assert rows[1].measure == " padded " and rows[1].target_cy is None
+    assert rows[1].measure == " padded " and rows[1].target_cy is None and rows[1].target_fy == ""
     assert {r.snapshot for r in rows} == {"2024-07"}
     cleaned = {r.pmid: r.target_cy for r in targets.clean_targets(df, "2024-07").collect()}
     assert cleaned == {"007": 1200.0, "8": None}
