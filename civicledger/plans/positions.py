@@ -81,14 +81,21 @@ def position_turnover(roster: DataFrame, cal: FiscalCalendar = FiscalCalendar())
 
 
 def job_history(roster: DataFrame) -> DataFrame:
-    """Per job number: first and last year, years present, programs held, whether it moved."""
-    triples = roster.filter(F.col("job_number").isNotNull()) \
-        .select("job_number", "fy", "program_id").distinct()
-    out = triples.groupBy("job_number").agg(
+    """Per job number: first and last year, years present, programs held, whether it moved.
+
+    Two hash-aggregated paths joined on the job number: one row per (job,
+    year) with its smallest program, then per job the years and the program of
+    the last year (``max_by`` ordered by the integer year); and the distinct
+    (job, program) pairs counted per job. No row-level sort is needed.
+    """
+    rows = roster.filter(F.col("job_number").isNotNull())
+    per_year = rows.groupBy("job_number", "fy").agg(F.min("program_id").alias("min_program"))
+    years = per_year.groupBy("job_number").agg(
         F.min("fy").alias("first_fy"), F.max("fy").alias("last_fy"),
-        F.countDistinct("fy").alias("years"), F.countDistinct("program_id").alias("programs"),
-        F.min_by("program_id", F.struct((-F.col("fy")).alias("f"), F.col("program_id"))).alias("last_program_id")) \
-        .withColumn("moved", F.col("programs") > 1)
+        F.count(F.lit(1)).alias("years"), F.max_by("min_program", "fy").alias("last_program_id"))
+    programs = rows.select("job_number", "program_id").distinct() \
+        .groupBy("job_number").agg(F.count("program_id").alias("programs"))
+    out = years.join(programs, "job_number").withColumn("moved", F.col("programs") > 1)
     return conform(out, "job_number string, first_fy int, last_fy int, years bigint, programs bigint, "
                         "last_program_id bigint, moved boolean")
 

@@ -96,7 +96,7 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[s
     """Merge ``incoming`` into the table at ``path`` by ``keys`` (NULL matches NULL).
 
     Without ``order_by`` an incoming row replaces the stored row with its key
-    (rows sharing a key within ``incoming`` must be copies). With ``order_by``
+    (rows sharing a key within ``incoming`` must be exact copies). With ``order_by``
     the row with the greatest ordering wins, whether stored or incoming.
     The table is created when absent, with ``buckets`` hash buckets of the key
     (``DEFAULT_BUCKETS`` when not given); its layout is recorded beside the data
@@ -117,7 +117,9 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[s
     layout = [*partition_by, BUCKET]
     inc = incoming.withColumn(BUCKET, _bucket(keys, table["buckets"]))
     if order_by is None:
-        inc = inc.dropDuplicates(keys)
+        # Rows sharing a key are exact copies, so a hash distinct removes them; a
+        # pick of one row per key (dropDuplicates) would sort the whole input.
+        inc = inc.distinct()
     if exists:
         stored = spark.read.parquet(path)
         prune = _partition_filter(inc, partition_by)
