@@ -139,21 +139,36 @@ def consecutive_target_changes(targets: DataFrame) -> DataFrame:
                         "target_cy_new double, target_fy_new double, diff boolean, diff_fy boolean")
 
 
+def snapshot_ranks(targets: DataFrame) -> DataFrame:
+    """(snapshot, rank): the distinct labels numbered in sort (time) order.
+
+    The window runs over the distinct labels only (a handful of export dates).
+    """
+    return targets.select("snapshot").distinct() \
+        .withColumn("rank", F.dense_rank().over(Window.orderBy("snapshot")))
+
+
 def target_history(targets: DataFrame) -> DataFrame:
     """Per measure key over all cleaned snapshots: presence, first and last snapshot,
     whether the calendar-year target ever changed, and its latest value.
 
-    First one row per (key, snapshot), then one per key: both aggregations are
-    partial-aggregated and need no join.
+    First one row per (key, snapshot), then one per key. Snapshots are handled
+    by their integer rank in time order, so both aggregations are hash
+    aggregations with map-side partial steps; the labels are joined back at the
+    end from the small rank table.
     """
-    clean = clean_targets(targets, None).withColumn("cy", F.coalesce(F.col("target_cy"), F.lit(0.0)))
-    per_snap = clean.groupBy(*DIFF_KEYS, "snapshot").agg(
-        F.min("cy").alias("lo"), F.max("cy").alias("hi"))
-    out = per_snap.groupBy(*DIFF_KEYS).agg(
+    ranks = snapshot_ranks(targets)
+    clean = clean_targets(targets, None).join(ranks, "snapshot") \
+        .withColumn("cy", F.coalesce(F.col("target_cy"), F.lit(0.0)))
+    per_snap = clean.groupBy(*DIFF_KEYS, "rank").agg(F.min("cy").alias("lo"), F.max("cy").alias("hi"))
+    per_key = per_snap.groupBy(*DIFF_KEYS).agg(
         F.count(F.lit(1)).alias("snapshots_present"),
-        F.min("snapshot").alias("first_snapshot"), F.max("snapshot").alias("last_snapshot"),
+        F.min("rank").alias("first_rank"), F.max("rank").alias("last_rank"),
         (F.min("lo") != F.max("hi")).alias("ever_changed"),
-        F.max_by("hi", "snapshot").alias("latest_target_cy"))
+        F.max_by("hi", "rank").alias("latest_target_cy"))
+    first = ranks.select(F.col("rank").alias("first_rank"), F.col("snapshot").alias("first_snapshot"))
+    last = ranks.select(F.col("rank").alias("last_rank"), F.col("snapshot").alias("last_snapshot"))
+    out = per_key.join(first, "first_rank").join(last, "last_rank")
     return conform(out, "service_id string, type string, pmid string, snapshots_present bigint, "
                         "first_snapshot string, last_snapshot string, ever_changed boolean, "
                         "latest_target_cy double")
