@@ -2,7 +2,8 @@
 
 Each job's plan must stay on the JVM (no Python UDF or pandas evaluation) and contain
 no cartesian product or nested-loop join, whose cost grows with the product of the
-inputs. Publishing jobs are checked on the plan that reads back what they wrote; their
+inputs. Aggregations over row-level data must be hash-based: a sort aggregate sorts
+its whole input. Publishing jobs are checked on the plan that reads back what they wrote; their
 writing plans are built from the same functions, which are checked directly here too.
 """
 
@@ -32,6 +33,20 @@ def test_plan_stays_on_the_jvm_without_cartesian_steps(spark, sf_small, module,
     assert not found, f"{module}.{name}: {found}\n{plan}"
 
 
+# Jobs whose sort-based aggregation runs only over already-aggregated rows (text
+# minimums over a few thousand service rows, or per-spelling counts).
+SORT_AGGREGATE_ON_SMALL_ROWS = {"services.service_budget_job", "services.service_html_job",
+                                "spending.agency_name_canonical_job"}
+
+
+@pytest.mark.parametrize("module,name,job", JOBS, ids=[f"{m}.{n}" for m, n, _ in JOBS])
+def test_row_level_aggregation_is_hash_based(spark, sf_small, module, name, job):
+    if f"{module}.{name}" in SORT_AGGREGATE_ON_SMALL_ROWS:
+        pytest.skip("sort aggregation over aggregated rows only")
+    plan = plan_text(job(spark, sf_small))
+    assert "SortAggregate" not in plan, f"{module}.{name}\n{plan}"
+
+
 def test_every_plan_module_has_jobs():
     assert {m for m, _, _ in JOBS} == {m.__name__.rsplit(".", 1)[-1] for m in MODULES}
     assert len(JOBS) > 50
