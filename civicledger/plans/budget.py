@@ -303,12 +303,14 @@ def budget_bundle_publish_job(spark: SparkSession, data_dir: str, planning_year:
 
 
 def budget_position_summary_job(spark: SparkSession, data_dir: str, planning_year: int = 2024,
-                                bundle_dir: str | None = None) -> DataFrame:
+                                bundle_dir: str | None = None, replace: bool = False) -> DataFrame:
     """The whole budget summary job.
 
     Reads roster and ledger with declared schemas, aggregates each once, then
     publishes the position matrix, expenditure matrix, budget ledger and the
     five control totals into one bundle, and returns the published budget ledger.
+    A bundle that already holds tables is refused unless ``replace`` is set
+    (e.g. to rerun after a stop that left some tables written).
     """
     cal = FiscalCalendar(planning_year)
     roster = read_table(spark, data_dir, "roster_positions")
@@ -320,7 +322,7 @@ def budget_position_summary_job(spark: SparkSession, data_dir: str, planning_yea
         "expenditure_matrix": expenditure_matrix_from_summary(summary),
         "budget_ledger": budget_ledger_from(counts, summary, cal),
         "control_totals": control_totals_from(counts, summary, cal),
-    }, bundle_dir, mode="new")
+    }, bundle_dir, mode="new", replace=replace)
     return spark.read.parquet(f"{bundle_dir}/budget_ledger")
 
 

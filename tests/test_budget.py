@@ -107,3 +107,16 @@ def test_matrix_years_follow_the_planning_year(spark, sf_small):
     for y in (2021, 2022, 2023):
         spread = matrix.agg(F.sum(F.col(f"general_fund_{y}") + F.col(f"other_funds_{y}"))).first()[0]
         assert spread == counts.get(y, 0)
+
+
+def test_summary_job_reruns_into_a_partly_written_bundle_only_when_asked(spark, sf_small, scratch):
+    from civicledger.sinks.publish import BundleNotEmptyError, write_bundle
+    bundle = f"{scratch}/bundle"
+    # A stopped earlier run left one table behind.
+    write_bundle(spark, {"position_matrix": spark.range(1)}, bundle)
+    with pytest.raises(BundleNotEmptyError):
+        budget.budget_position_summary_job(spark, sf_small, bundle_dir=bundle)
+    out = budget.budget_position_summary_job(spark, sf_small, bundle_dir=bundle, replace=True)
+    assert out.count() > 0
+    assert spark.read.parquet(f"{bundle}/position_matrix").columns[0] == "agency_id"
+    assert spark.read.parquet(f"{bundle}/control_totals").count() == 5
