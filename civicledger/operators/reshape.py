@@ -1,4 +1,4 @@
-"""Pivots, unpivots, grids and group splits.
+"""Pivots, unpivots and grids.
 
 Pivot values are always passed in, never discovered from the data: discovery
 costs an extra job over the whole input and makes the output schema depend on
@@ -70,14 +70,3 @@ def complete_grid(df: DataFrame, keys: Sequence[str], col: str, values: Sequence
             v = F.coalesce(v, F.lit(fill[c]))
         out.append(v.alias(c))
     return joined.select(*out)
-
-
-def split_groups(df: DataFrame, key: str, order: Sequence[str], name: str = "rows") -> DataFrame:
-    """One row per group holding its rows as a sorted array of structs.
-
-    Only for groups known to be small; large groups are written per key with
-    ``sinks.write_per_group`` instead.
-    """
-    rest = [c for c in df.columns if c != key]
-    ordered = [c for c in order if c in rest] + [c for c in rest if c not in order]
-    return df.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*ordered))).alias(name))

@@ -76,12 +76,6 @@ def test_unpivot_prefix_keeps_nulls(spark):
     assert {(r.year, r.value) for r in out} == {("fy_2022", 1), ("fy_2023", None)}
 
 
-def test_split_groups_sorts_rows(spark):
-    df = spark.createDataFrame([("s", 2, "b"), ("s", 1, "a")], "svc string, n int, t string")
-    (r,) = reshape.split_groups(df, "svc", ["n"]).collect()
-    assert [x.n for x in r.rows] == [1, 2]
-
-
 def test_column_selection_helpers(spark):
     df = spark.createDataFrame([(1, 2, 3, 4)], "`Agency ID` int, `SI.NAME` int, sc_x int, Total_Pos int")
     assert columns.select_range(df, "SI.NAME", "sc_x").columns == ["SI.NAME", "sc_x"]
