@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicledger import config
 from civicledger.functions.columns import count_when, period_year, strip_through_last_colon
@@ -234,8 +235,7 @@ def stage_latest_responses(spark: SparkSession, responses: DataFrame, folder: st
     return spark.read.schema(schema_of("api_responses")).parquet(folder)
 
 
-def _extract_read_schema(base_year: int):
-    from pyspark.sql import types as T
+def _extract_read_schema(base_year: int) -> T.StructType:
     # The partition folder holds the service ID; read it as text so '007' stays '007'.
     return T._parse_datatype_string(results_columns(base_year))
 

@@ -17,7 +17,8 @@ from civicledger.functions.columns import (DECIMAL_NUMBER, contains_text, extrac
                                            to_number)
 from civicledger.operators.joins import merged_join
 from civicledger.session import work_dir
-from civicledger.sources.tables import conform, distinct_rows, read_table
+from civicledger.sources.csv_text import read_csv_table, write_csv_table
+from civicledger.sources.tables import conform, distinct_rows, read_table, schema_of
 
 TEXT_COLUMNS = ("snapshot", "service_name", "type", "pmid", "measure", "priority", "target_cy",
                 "target_fy")
@@ -266,8 +267,6 @@ def target_validation_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def target_csv_roundtrip_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every target snapshot row as CSV with a header and read it back."""
-    from civicledger.sources.csv_text import read_csv_table, write_csv_table
-    from civicledger.sources.tables import schema_of
     path = f"{out_dir or work_dir(spark, 'target_csv')}/target_snapshots_csv"
     write_csv_table(_targets(spark, data_dir), path)
     return read_csv_table(spark, path, schema_of("target_snapshots"))
