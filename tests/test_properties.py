@@ -179,3 +179,34 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _recode(program, activity):
+    """The sub-service rules written out by hand: first match wins, case-sensitive."""
+    if activity is not None:
+        for rule_program, fragment, new_id in (
+                (385, "Pre and Postnatal", "385a"), (385, "Legal Aid", "385b"),
+                (493, "Baltimore Museum", "493a"), (493, "Walters Art", "493b"),
+                (493, "Baltimore Symphony", "493c"), (493, "Maryland Zoo", "493d"),
+                (590, "Baltimore Public Markets", "590a"), (590, "Lexington Market", "590b"),
+                (590, "Baltimore Heritage Area", "590c")):
+            if program == rule_program and fragment in activity:
+                return new_id
+    return str(program)
+
+
+activity_pair = st.tuples(
+    st.sampled_from([385, 493, 590, 625]),
+    st.one_of(st.none(), st.sampled_from(
+        ["Legal Aid", "legal aid", "Pre and Postnatal Legal Aid", "Maryland Zoo Walters Art",
+         "Walters Art", "Lexington Market", "Baltimore Heritage Area tours", "Admin"])))
+
+
+@given(pairs=st.lists(activity_pair, min_size=1, max_size=30))
+@SETTINGS
+def test_subservice_recode_matches_the_rules(spark, pairs):
+    rows = [(i, 2022, "Actual", 1, "A", program, "P", i, activity, 1001, None, "o", "s", None, None, None)
+            for i, (program, activity) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, schema_of("spend_lines"))
+    got = {(r.program_id, r.activity_name): r.service_id for r in services.subservice_recode(df).collect()}
+    assert got == {(p, a): _recode(p, a) for p, a in pairs}
