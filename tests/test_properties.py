@@ -1,4 +1,5 @@
-"""Properties of the budget and target jobs, on generated inputs checked by brute force.
+"""Properties of the budget, target, recode and API jobs, on generated inputs checked by
+brute force.
 
 The generated ledgers, rosters and snapshots are made up for the tests. They include
 the odd rows the real tables have: NULL keys and amounts, exported copies, negative
@@ -210,3 +211,34 @@ def test_subservice_recode_matches_the_rules(spark, pairs):
     df = spark.createDataFrame(rows, schema_of("spend_lines"))
     got = {(r.program_id, r.activity_name): r.service_id for r in services.subservice_recode(df).collect()}
     assert got == {(p, a): _recode(p, a) for p, a in pairs}
+
+
+# Made-up fetches of a few requests: equal fetch times, failed statuses, missing and
+# truncated bodies, and a NULL parent ID.
+fetch = st.tuples(
+    st.sampled_from(["values", "measures"]), st.sampled_from(["m1", "m2", None]), st.integers(1, 2),
+    st.integers(0, 3), st.sampled_from([200, 200, 503, 429]),
+    st.sampled_from(['[{"a": 1}, {"a": 2}]', "[]", '[{"a": 1}', None, "<html>busy</html>"]))
+
+
+@given(fetches=st.lists(fetch, min_size=1, max_size=25))
+@SETTINGS
+def test_latest_usable_fetch_matches_brute_force(spark, fetches):
+    import datetime as dt
+    from civicledger.plans import measures
+    base = dt.datetime(2024, 1, 1)
+    rows = [(i, endpoint, parent, page, base + dt.timedelta(days=day), status, body)
+            for i, (endpoint, parent, page, day, status, body) in enumerate(fetches)]
+    records = {'[{"a": 1}, {"a": 2}]': 2, "[]": 0}
+    best = {}
+    for rid, endpoint, parent, page, at, status, body in rows:
+        if status != 200 or body not in records:
+            continue
+        key = (endpoint, parent, page)
+        if key not in best or (at, rid) > (best[key][1], best[key][0]):
+            best[key] = (rid, at, records[body])
+    want = {k: (v[0], v[2]) for k, v in best.items()}
+    df = spark.createDataFrame(rows, schema_of("api_responses"))
+    got = {(r.endpoint, r.parent_id, r.page): (r.response_id, r.records)
+           for r in measures.api_latest_responses(df).collect()}
+    assert got == want
