@@ -242,3 +242,44 @@ def test_latest_usable_fetch_matches_brute_force(spark, fetches):
     got = {(r.endpoint, r.parent_id, r.page): (r.response_id, r.records)
            for r in measures.api_latest_responses(df).collect()}
     assert got == want
+
+
+value_record = st.tuples(
+    st.sampled_from(["FY 2021", "2021", "FY 2022", "2022", "Q3", None]),
+    st.one_of(st.none(), st.just("absent"), st.integers(0, 100)),
+    st.one_of(st.none(), st.just("absent"), st.integers(0, 100)))
+
+
+@given(values=st.lists(value_record, min_size=1, max_size=10))
+@SETTINGS
+def test_measure_matrix_strict_means_match_brute_force(spark, values):
+    import datetime as dt
+    import json
+    from civicledger.plans import measures
+
+    def record(period, actual, target):
+        r = {} if period is None else {"timePeriod": period}
+        for name, v in (("actualValue", actual), ("targetValue", target)):
+            if v != "absent":
+                r[name] = v
+        return r
+
+    at = dt.datetime(2024, 1, 1)
+    # Made-up responses: one service, one reportable measure, its generated value records.
+    rows = [(1, "services", None, 1, at, 200, '[{"id": "s1", "serviceId": "101", "name": "Parks"}]'),
+            (2, "measures", "s1", 1, at, 200,
+             '[{"id": "m1", "serviceId": "s1", "type": "Output", "name": "Visits"}]'),
+            (3, "values", "m1", 1, at, 200, json.dumps([record(*v) for v in values]))]
+    (r,) = measures.measure_matrix(spark.createDataFrame(rows, schema_of("api_responses"))).collect()
+
+    def strict_mean(year, field):
+        picked = [v for p, *vals in values if p in (f"FY {year}", str(year))
+                  for v in [vals[0] if field == "actual" else vals[1]]]
+        if not picked or any(v is None or v == "absent" for v in picked):
+            return None
+        return sum(picked) / len(picked)
+
+    for year in (2021, 2022, 2023):
+        for field in ("actual", "target"):
+            want, got = strict_mean(year, field), r[f"{field}_{year}"]
+            assert (got is None and want is None) or abs(got - want) < 1e-9, (year, field, got, want)
