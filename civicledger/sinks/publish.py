@@ -72,7 +72,9 @@ def rebalanced(df: DataFrame, columns: Sequence[str], num_partitions: int | None
     over several tasks (a group holding a third of the rows is written in
     parallel) and merges small ones (few files per small group). It uses the
     shuffle's own statistics, so unlike range partitioning it needs no sampling
-    pass that would compute the upstream plan twice.
+    pass that would compute the upstream plan twice. The splitting needs
+    adaptive execution (``build_session`` turns it on); without it the hint is
+    a plain hash repartition.
     """
     args = ([num_partitions] if num_partitions else []) + list(columns)
     return df.hint("rebalance", *args)
