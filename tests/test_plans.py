@@ -58,3 +58,17 @@ def test_the_check_sees_cartesian_steps_and_python(spark):
     assert any(op in plan_text(a.crossJoin(b)) for op in FORBIDDEN)
     plus_one = F.udf(lambda x: x + 1, "long")
     assert any(op in plan_text(a.select(plus_one("id"))) for op in FORBIDDEN)
+
+
+def test_ledger_scan_gets_the_filters_and_only_the_needed_columns(spark, sf_small):
+    from civicledger.plans import budget
+    from civicledger.sources.tables import read_table
+    df = budget.expenditure_matrix(read_table(spark, sf_small, "spend_lines"))
+    # The formatted explanation lists each scan's pushed filters and read schema in full.
+    text = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    pushed = next(line for line in text.splitlines() if line.startswith("PushedFilters:"))
+    read_schema = next(line for line in text.splitlines() if line.startswith("ReadSchema:"))
+    assert "EqualTo(ledger,Actual)" in pushed and "EqualTo(fy,2022)" in pushed
+    assert "IsNotNull(agency_id)" in pushed
+    for unused in ("memo", "posted_at", "object_name", "activity_name"):
+        assert unused not in read_schema, unused
