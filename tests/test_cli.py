@@ -29,3 +29,13 @@ def test_job_writes_its_outputs(spark, sf_small, scratch, job, capsys):
 def test_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         main(["no-such-job", "--data", "x", "--out", "y"])
+
+
+def test_budget_summary_rerun_needs_replace(spark, sf_small, scratch):
+    from civicledger.sinks.publish import BundleNotEmptyError
+    out = f"{scratch}/bundle"
+    assert main(["budget-summary", "--data", sf_small, "--out", out]) == 0
+    with pytest.raises(BundleNotEmptyError):
+        main(["budget-summary", "--data", sf_small, "--out", out])
+    assert main(["budget-summary", "--data", sf_small, "--out", out, "--replace"]) == 0
+    assert spark.read.parquet(f"{out}/control_totals").count() == 5
