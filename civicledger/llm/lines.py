@@ -22,9 +22,12 @@ from civicledger.session import cut_lineage
 from civicledger.sources.tables import table_path
 
 SIMILARITY = 0.8
-#: Bytes in a shingle; bands of a signature and minima in a band: of pairs at the
-#: similarity, 98.5% agree in a band. Shingles of a line that a signature sees.
-SHINGLE, BANDS, MINIMA, SEEN = 8, 8, 4, 64
+#: Bytes in a shingle; bands of a signature and minima in a band: 97% of the pairs just
+#: at the similarity agree in a band, 99.9% of those at 0.9. Shingles that a signature
+#: sees of a long line, at least, and bits that are kept of a minimum.
+SHINGLE, BANDS, MINIMA, SEEN, KEPT_BITS = 8, 7, 4, 32, 24
+#: Bytes of marks that are sent to every task; more are joined by shuffling.
+MARK_BYTES = 32 << 20
 
 
 def grams(line: Column) -> Column:
@@ -48,53 +51,63 @@ def signature_bands(lines: DataFrame) -> DataFrame:
     halvings = lambda count: F.greatest(F.lit(0), F.floor(F.log2(count / SEEN))).cast("int")
     mask = lambda count: F.pow(F.lit(2.0), halvings(count)).cast("long") - 1
     shingles = (lines.filter(places >= 1)
-                .select("key", "line", mask(places).alias("few"), mask(places / SIMILARITY).alias("fewer"),
-                        F.explode(F.sequence(F.lit(1), places)).alias("at"))
+                .select("key", "line", places.alias("places"), mask(places).alias("few"),
+                        mask(places / SIMILARITY).alias("fewer"))
+                .select("key", "line", "few", "fewer", F.explode(F.sequence(F.lit(1), "places")).alias("at"))
                 .select("key", "few", "fewer", F.xxhash64(F.substring("line", F.col("at"), F.lit(SHINGLE))).alias("gram"))
                 .filter(F.col("gram").bitwiseAND(F.col("few")) == 0)
-                .select("key", "gram", F.explode(F.when(
+                .select("key", F.shiftrightunsigned("gram", 64 - KEPT_BITS).alias("top"), F.explode(F.when(
                     (F.col("fewer") != F.col("few")) & (F.col("gram").bitwiseAND(F.col("fewer")) == 0),
                     F.array("few", "fewer")).otherwise(F.array("few"))).alias("share")))
     draws = random.Random(0)
-    minima = [F.min(F.col("gram").bitwiseXOR(F.lit(draws.getrandbits(63)))).alias(f"m{i}")
+    minima = [F.min(F.col("top").bitwiseXOR(F.lit(draws.getrandbits(KEPT_BITS)))).alias(f"m{i}")
               for i in range(BANDS * MINIMA)]
     bands = [F.xxhash64(F.lit(b), "share", *[f"m{b * MINIMA + i}" for i in range(MINIMA)]) for b in range(BANDS)]
     return (shingles.groupBy("key", "share").agg(*minima)
             .select("key", F.explode(F.array(*bands)).alias("band")))
 
 
-def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of line keys whose lines are similar enough."""
-    sides = [texts.select(F.col("key").alias(c), F.col("line").alias(f"{c}_line")) for c in "ab"]
-    shared = F.size(F.array_intersect("a_grams", "b_grams"))
+def similarities(pairs: DataFrame, texts: DataFrame, least: float = 0.0) -> DataFrame:
+    """``pairs`` of line keys (``a``, ``b``) with ``alike``, the similarity of their
+    lines, but for pairs whose sets differ too much in size to reach ``least``."""
+    sides = [texts.select(F.col("key").alias(c), F.col("line").alias(f"{c}_line"), F.col("count").alias(f"{c}_count"))
+             for c in "ab"]
+    shared = F.size(F.array_intersect(grams(F.col("a_line")), grams(F.col("b_line"))))
     return (pairs.join(sides[0], "a").join(sides[1], "b")
-            .withColumns({"a_grams": grams(F.col("a_line")), "b_grams": grams(F.col("b_line"))})
-            .filter(shared >= SIMILARITY * (F.size("a_grams") + F.size("b_grams") - shared))
-            .select("a", "b"))
+            .filter(F.least("a_count", "b_count") >= least * F.greatest("a_count", "b_count"))
+            .withColumn("shared", shared)
+            .select(*pairs.columns, (F.col("shared") / (F.col("a_count") + F.col("b_count") - F.col("shared"))).alias("alike")))
 
 
 def line_groups(lines: DataFrame) -> DataFrame:
     """``key`` and ``group`` of lines that are similar to another line.
 
-    Each band's lines are first compared with one of them. What does not end up
-    in that line's group is then compared with all of the band that is in another
-    group, so groups are the same as if all pairs of a band had been compared.
+    Each band's lines are first compared with one of them, the hub. Then pairs in
+    different groups are compared, unless their similarities to the hub rule out
+    that they are alike: Jaccard distances obey the triangle inequality. So groups
+    are the same as if all pairs of a band had been compared.
     """
     bands = signature_bands(lines)
     shared = bands.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last")).filter("hub <> last")
     members = cut_lineage(bands.join(shared.select("band", "hub"), "band").distinct())
     wanted = sent_if_small(members.select("key").distinct())
-    texts = cut_lineage(lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"]))
+    texts = cut_lineage(lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"])
+                        .withColumn("count", F.size(grams(F.col("line")))))
     tried = members.filter("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
-    links = cut_lineage(alike(tried, texts))
+    tried = cut_lineage(similarities(tried, texts))
+    links = tried.filter(F.col("alike") >= SIMILARITY).select("a", "b")
     groups = connected_components(links).withColumnRenamed("node", "key")
-    placed = (members.join(groups, "key", "left").withColumn("group", F.coalesce("component", "key")).drop("component"))
-    placed = cut_lineage(placed.join(
-        placed.filter("key = hub").select("band", F.col("group").alias("main")), "band"))
-    rest = placed.filter("group <> main").select("band", F.col("key").alias("a"), F.col("group").alias("own"))
-    more = (rest.join(placed, "band").filter("own <> group AND key <> hub")
-            .select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")).distinct())
-    return connected_components(links.union(alike(more, texts))).toDF("key", "group")
+    placed = cut_lineage(
+        members.join(groups, "key", "left").withColumn("group", F.coalesce("component", "key"))
+        .join(tried.toDF("hub", "key", "alike"), ["hub", "key"], "left")
+        .select("band", "key", "group", F.when(F.col("key") == F.col("hub"), 1.0)
+                .otherwise(F.col("alike")).alias("alike")))
+    sides = placed.select("band", F.col("key").alias("a"), F.col("group").alias("own"), F.col("alike").alias("hub_alike"))
+    more = (sides.join(placed, "band")
+            .filter((F.col("own") < F.col("group")) & (F.abs(F.col("hub_alike") - F.col("alike")) <= 1 - SIMILARITY))
+            .select("a", F.col("key").alias("b")).distinct())
+    found = similarities(more, texts, SIMILARITY).filter(F.col("alike") >= SIMILARITY).select("a", "b")
+    return connected_components(links.union(found)).toDF("key", "group")
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -115,14 +128,15 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
         "doc_id", "place", F.coalesce("group", "key").alias("group"))
     first = (placed.groupBy("group").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
              .filter("n > 1").select("group", "first"))
-    repeats = cut_lineage(
-        placed.join(first, "group").filter(F.struct("doc_id", "place") != F.col("first"))
-        .groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("gone")))
+    repeats = (placed.join(first, "group").filter(F.struct("doc_id", "place") != F.col("first"))
+               .groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("gone")))
     # One character for each line up to the last that goes: 1 if it goes.
     marks = F.array_join(F.transform("gone", lambda place, i: F.concat(
         F.repeat(F.lit("0"), place - F.when(i > 0, F.element_at("gone", i)).otherwise(-1) - 1), F.lit("1"))), "")
-    marked = sent_if_small(repeats.select("doc_id", F.encode(marks, "UTF-8").alias("_marks"),
-                                          F.size("gone").alias("_gone")), 20_000)
+    marked = cut_lineage(repeats.select("doc_id", F.encode(marks, "UTF-8").alias("_marks"),
+                                        F.size("gone").alias("_gone")))
+    if (marked.agg(F.sum(F.length("_marks") + 32)).first()[0] or 0) <= MARK_BYTES:
+        marked = F.broadcast(marked)
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i:
                                  F.substring("_marks", i + 1, F.lit(1)) != F.lit(b"1")), "\n")
     columns = [c for c in documents.columns if c != "dropped"]
