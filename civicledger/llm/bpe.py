@@ -25,7 +25,7 @@ from civicledger.sources.tables import table_path
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Pre-tokens that a task remembers, and rows that it returns at a time.
-REMEMBERED, ROWS = 1 << 19, 256
+REMEMBERED, ROWS = 300_000, 256
 PRIME = (1 << 31) - 1
 
 
