@@ -129,9 +129,15 @@ class Memory(dict):
         return found
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, keep: list[str]) -> DataFrame:
+def decoded(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that token IDs stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def encode(documents: DataFrame, vocabulary: Vocabulary, keep: list[str], back: str | None = None) -> DataFrame:
     """The columns ``keep`` and ``token_ids``, the IDs of the whole ``text`` as
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers. ``back`` may name one more column, for
+    the bytes decoded from the IDs in the same task.
 
     A null or empty text has no IDs. There are no special tokens: their names in a
     text are ordinary text. A column named ``token_ids`` is replaced.
@@ -144,11 +150,12 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, keep: list[str]) -> Dat
         for batch in batches:
             for i in range(0, len(batch), ROWS):
                 rows = batch.iloc[i:i + ROWS]
-                yield rows[keep].assign(token_ids=[
-                    b"".join(map(memory.__getitem__, split.findall(text or ""))) for text in rows["_text"]])
+                ids = [b"".join(map(memory.__getitem__, split.findall(text or ""))) for text in rows["_text"]]
+                out = rows[keep].assign(token_ids=ids)
+                yield out if back is None else out.assign(**{back: [decoded(i, shared.value.tokens) for i in ids]})
 
     rows = documents.select(*keep, F.col("text").alias("_text"))
-    schema = documents.select(*keep, F.lit(b"").alias("token_ids")).schema
+    schema = documents.select(*keep, *[F.lit(b"").alias(c) for c in ("token_ids", back) if c]).schema
     return rows.mapInPandas(run, schema)
 
 
@@ -157,8 +164,7 @@ def decode(vocabulary: Vocabulary, spark: SparkSession):
     shared = spark.sparkContext.broadcast(vocabulary.tokens)
 
     def run(ids: pd.Series) -> pd.Series:
-        token = shared.value.__getitem__
-        return pd.Series([None if i is None else b"".join(map(token, np.frombuffer(i, "<u4").tolist())) for i in ids])
+        return pd.Series([None if i is None else decoded(i, shared.value) for i in ids])
 
     return F.pandas_udf(run, "binary")
 
@@ -169,11 +175,11 @@ def encoded_documents(documents: DataFrame, ranks_path: str | None = None) -> Da
     ``ranks_path`` defaults to the ranks file in the folder ``TOKENIZER_DIR``.
     """
     vocabulary = Vocabulary.load(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    encoded = encode(documents, vocabulary, ["doc_id"])
+    encoded = encode(documents, vocabulary, ["doc_id"], "back")
     return encoded.select(
         "doc_id", F.expr("cast(octet_length(token_ids) / 4 AS bigint)").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode(vocabulary, documents.sparkSession)("token_ids"), 256).alias("decoded_sha256"), "token_ids")
+        F.sha2("back", 256).alias("decoded_sha256"), "token_ids")
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
