@@ -76,15 +76,3 @@ class FiscalCalendar:
     @property
     def years(self) -> tuple[int, int, int]:
         return (self.prior_year, self.projection_year, self.planning_year)
-
-    def stage_of(self, year: int) -> str | None:
-        return {self.prior_year: "prior", self.projection_year: "projection",
-                self.planning_year: "planning"}.get(year)
-
-    def headings(self) -> dict[str, str]:
-        """Display headings of the three stages."""
-        return {
-            "prior": f"Fiscal {self.prior_year} Actual",
-            "projection": f"Fiscal {self.projection_year} Adopted Budget",
-            "planning": f"Fiscal {self.planning_year} Current Level of Service Budget",
-        }

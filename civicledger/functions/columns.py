@@ -89,7 +89,7 @@ def strip_through_last_colon(c: str | Column) -> Column:
 def period_year(c: str | Column) -> Column:
     """'FY 2021' and '2021' both give 2021; anything else is NULL."""
     bare = F.regexp_replace(col(c), r"^FY ", "")
-    return F.when(bare.rlike(r"^[0-9]+$"), bare.cast("int"))
+    return F.when(bare.rlike(r"^[0-9]+$"), bare.try_cast("int"))
 
 
 def format_amount(c: str | Column) -> Column:

@@ -6,34 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicledger.session import work_dir
-from civicledger.sinks import files
-from civicledger.sinks.keyed import LAYOUT_FILE, read_keyed, upsert
+from civicledger.sinks.keyed import read_keyed, upsert
 from civicledger.sinks.publish import publish_partitions
 from civicledger.sources.tables import SCHEMAS, conform, read_table, schema_of
 
 
-# Key buckets per (fiscal year, ledger) partition of a new ledger table.
-LEDGER_BUCKETS = 8
-
-
 def ledger_merge(spark: SparkSession, spend: DataFrame, table_path: str,
                  buckets: int | None = None) -> DataFrame:
     """Upsert ledger lines into a ledger table keyed by ``line_id``.
 
-    A new line is inserted and a known one replaced by the incoming row; the
-    table is created when absent. Exported copies share a line ID, so the
-    result holds each line once, and running the merge again with the same
-    input leaves the table identical. The table is partitioned by fiscal year
-    and ledger (fixed for a line) and then by a hash bucket of the line ID, so
-    an export rewrites only the (year, ledger, bucket) folders it touches.
-    ``buckets`` applies when the table is created (default 8); pick it so that
-    one bucket of the largest (year, ledger) is around a gigabyte. Later merges
-    reuse the table's recorded layout.
+    A new line is inserted and a known one replaced by the incoming row, also if it
+    has moved to another year or ledger; the table is created when absent. Exported
+    copies share a line ID, so the result holds each line once, and running the merge
+    again with the same input leaves the table identical. ``buckets`` may set the
+    number of key buckets when the table is created.
     """
-    if buckets is None and not files.exists(spark, f"{table_path}/{LAYOUT_FILE}"):
-        buckets = LEDGER_BUCKETS
-    upsert(spark, spend, table_path, ["line_id"], buckets=buckets, partition_by=["fy", "ledger"])
-    return conform(read_keyed(spark, table_path), SCHEMAS["spend_lines"])
+    upsert(spark, spend, table_path, ["line_id"], buckets=buckets)
+    return read_keyed(spark, table_path, SCHEMAS["spend_lines"])
 
 
 def ledger_publish_partitioned(spark: SparkSession, spend: DataFrame, table_path: str,
@@ -48,8 +37,8 @@ def ledger_publish_partitioned(spark: SparkSession, spend: DataFrame, table_path
     publish_partitions(lines, table_path, ["fy", "ledger"], num_partitions=num_partitions)
     written = lines.select("fy", "ledger").distinct()
     stored = spark.read.schema(schema_of("spend_lines")).parquet(table_path)
-    out = stored.join(written, ["fy", "ledger"], "left_semi").groupBy("fy", "ledger") \
-        .agg(F.count(F.lit(1)).alias("rows"))
+    out = stored.groupBy("fy", "ledger").agg(F.count(F.lit(1)).alias("rows")) \
+        .join(written, ["fy", "ledger"], "left_semi")
     return conform(out, "fy int, ledger string, rows bigint")
 
 

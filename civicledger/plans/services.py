@@ -162,38 +162,34 @@ def service_budget_from(service_dollar_rows: DataFrame, service_position_rows: D
     return conform(out, SERVICE_BUDGET_COLUMNS)
 
 
-def _cell(value: Column) -> Column:
-    return F.concat(F.lit("<td style='text-align:right'>"), F.coalesce(value, F.lit("0")), F.lit("</td>"))
-
-
 def service_html(budget: DataFrame, cal: FiscalCalendar = FiscalCalendar()) -> DataFrame:
     """One HTML fragment per catalog entry from its three service-budget rows.
 
-    The 18 values are gathered by one grouped aggregation (no per-service
-    loop), and the fragment is a single string expression.
+    A lead sentence names the service; then each budget stage is a captioned table
+    with a row per fund class and a last row for all funds, showing dollars and
+    staffed jobs. Titles are escaped.
     """
-    funds = (config.GENERAL_FUND, config.OTHER_FUNDS, "Total")
-    measures = [c for c in AMOUNTS] + [o for o, _ in COUNTS]
+    money, jobs = list(AMOUNTS), [o for o, _ in COUNTS]
+    stages = {"spent": cal.prior_year, "approved": cal.projection_year, "proposed": cal.planning_year}
+    funds = {config.GENERAL_FUND: "general", config.OTHER_FUNDS: "other", "Total": "all"}
     cells = budget.groupBy("id", "title", "service_id").agg(*[
-        F.max(F.when(F.col("fund") == f, F.col(m))).alias(f"{m}__{i}")
-        for m in measures for i, f in enumerate(funds)])
-    headings = cal.headings()
-    header = ("<tr style='text-align:right'><td>&nbsp;</td>"
-              + "".join(f"<td><strong>{f}</strong></td>" for f in funds) + "</tr>\n")
-    parts = [F.lit(
-        f"<p><em>Fiscal {cal.prior_year} actual, fiscal {cal.projection_year} adopted and "
-        f"fiscal {cal.planning_year} current level of service (CLS) expenditures and positions "
-        "are shown below.</em></p>\n")]
-    for stage, (amount, count) in zip(("prior", "projection", "planning"),
-                                      zip(AMOUNTS, [o for o, _ in COUNTS])):
-        parts.append(F.lit(f"<h4><strong>{headings[stage]}</strong></h4>\n<table><tbody>\n{header}"
-                           "<tr><td><strong>Expenditures</strong></td>"))
-        parts += [_cell(F.col(f"{amount}__{i}")) for i in range(3)]
-        parts.append(F.lit("</tr>\n<tr><td><strong>Funded Full Time Positions</strong></td>"))
-        parts += [_cell(F.col(f"{count}__{i}")) for i in range(3)]
-        parts.append(F.lit("</tr>\n</tbody></table>\n"))
-    out = cells.select("id", "title", "service_id", F.concat(*parts).alias("html"))
-    return conform(out, "id string, title string, service_id string, html string")
+        F.coalesce(F.max(F.when(F.col("fund") == fund, F.col(c))), F.lit("0")).alias(f"{c}_{short}")
+        for c in money + jobs for fund, short in funds.items()])
+    name = F.col("title")
+    for plain, escaped in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        name = F.replace(name, F.lit(plain), F.lit(escaped))
+    tables = []
+    for (stage, year), dollars, staff in zip(stages.items(), money, jobs):
+        body = "".join(f'<tr class="{short}"><th scope="row">{short.capitalize()} funds</th><td>%s</td><td>%s</td></tr>'
+                       for short in funds.values())
+        tables.append(F.format_string(
+            f'<table class="budget-{stage}"><caption>{stage.capitalize()}, FY{year}</caption>'
+            f'<thead><tr><th></th><th>Dollars</th><th>Jobs</th></tr></thead><tbody>{body}</tbody></table>',
+            *[F.col(f"{c}_{short}") for short in funds.values() for c in (dollars, staff)]))
+    lead = F.concat(F.lit("<p>What "), F.coalesce(name, F.lit("this service")), F.lit(" costs, and who works for it:</p>"))
+    html = F.concat(F.lit("<section>"), lead, *tables, F.lit("</section>"))
+    return conform(cells.select("id", "title", "service_id", html.alias("html")),
+                   "id string, title string, service_id string, html string")
 
 
 # ---------------------------------------------------------------- jobs

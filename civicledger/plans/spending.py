@@ -117,8 +117,8 @@ def fund_mix(spend: DataFrame) -> DataFrame:
 def agency_rollup(spend: DataFrame, fiscal_year: int = 2023) -> DataFrame:
     """One year's actuals by program, with agency subtotals and a grand total.
 
-    A single rollup aggregation; ``grouping_id`` names the level, so a real
-    NULL agency is never confused with a subtotal.
+    ``grouping_id`` names the level, so a real NULL agency is never confused with a
+    subtotal. A year without lines has a grand total of 0.
     """
     lines = distinct_rows(spend, "spend_lines", ["agency_id", "program_id", "ledger", "fy", "amount"],
                           _actual() & (F.col("fy") == fiscal_year))
@@ -127,6 +127,10 @@ def agency_rollup(spend: DataFrame, fiscal_year: int = 2023) -> DataFrame:
         sum_or_zero("amount").alias("actual"))
     out = out.withColumn("level", F.when(F.col("gid") == 0, "program")
                          .when(F.col("gid") == 1, "agency").otherwise("all"))
+    # A rollup of no rows has no grand total; a sum without groups always has a row.
+    total = out.filter("level = 'program'").agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"), sum_or_zero("actual").alias("actual"))
+    out = out.filter("level <> 'all'").unionByName(total.withColumn("level", F.lit("all")), allowMissingColumns=True)
     return conform(out, "level string, agency_id bigint, program_id bigint, lines bigint, "
                         "actual decimal(28,2)")
 
@@ -346,7 +350,7 @@ FROM l GROUP BY 2, 3
 UNION ALL
 SELECT 'agency', agency_id, NULL, COUNT(*), COALESCE(SUM(amount), 0) FROM l GROUP BY 2
 UNION ALL
-SELECT 'all', NULL, NULL, COUNT(*), COALESCE(SUM(amount), 0) FROM l HAVING COUNT(*) > 0
+SELECT 'all', NULL, NULL, COUNT(*), COALESCE(SUM(amount), 0) FROM l
 """
 
 REVERSAL_SUMMARY_SQL = f"""

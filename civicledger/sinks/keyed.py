@@ -1,13 +1,12 @@
-"""Keyed upserts into a Parquet table laid out by partition columns and a key bucket.
-
-Every key lives in exactly one folder: its partition columns' values (fixed per
-key, such as a ledger line's fiscal year and ledger) and a hash bucket of the
-key (``pmod(xxhash64(keys), buckets)``). An upsert only reads and rewrites the
-folders its incoming rows touch; dynamic partition overwrite leaves every other
-folder as it was. The merged folders are checkpointed to the shared checkpoint
-folder before they overwrite the table, so the write never reads the files it
-is replacing (a new table needs no checkpoint). Re-applying the same input
-gives the same table, which makes the upsert safe to retry after a failure.
+"""Keyed upserts into a Parquet table laid out by a hash bucket of the key.
+
+A key lives in one bucket whatever its other columns say, so a row whose year or
+ledger changes replaces the stored one. An upsert reads and rewrites only the
+buckets of its incoming rows. The merged buckets are first written to a new folder
+under the shared checkpoint folder, and the table notes that folder before its own
+files are replaced. An upsert that finds such a note finishes that replacement
+first, so a stop in between loses nothing. Applying the same input again gives the
+same table.
 """
 
 from __future__ import annotations
@@ -17,16 +16,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from civicledger.session import cut_lineage
+from civicledger.session import work_dir
 from civicledger.sinks import files
 from civicledger.sinks.publish import rebalanced
 
 BUCKET = "key_bucket"
-# Bucket count of a new table when the caller gives none.
-DEFAULT_BUCKETS = 16
-# Hidden file in the table folder recording its keys, partition columns and bucket count.
-LAYOUT_FILE = "_keyed_layout.json"
+# A new table gets a bucket for so many incoming rows, and at least so many buckets.
+ROWS_PER_BUCKET, LEAST_BUCKETS = 4_000_000, 8
+# Hidden files in the table folder: its keys and bucket count; the folder of merged
+# buckets that are about to replace the table's, or nothing.
+LAYOUT_FILE, PENDING_FILE = "_keyed_layout.json", "_keyed_pending"
 
 
 def _bucket(keys: Sequence[str], buckets: int):
@@ -41,38 +42,7 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return cond
 
 
-# Most distinct partition-column values of one upsert that are used to prune the
-# stored table's scan; more than this and the scan relies on the semi-join alone.
-PRUNE_VALUES_LIMIT = 4096
-
-
-def _partition_filter(inc: DataFrame, partition_by: Sequence[str]):
-    """A predicate on the stored table's partition columns selecting the values the
-    incoming rows carry, so the scan reads only those folders.
-
-    The distinct values are bounded by the table's partition count (fiscal years
-    times ledgers for the ledger), so they are brought to the driver to build the
-    predicate. Beyond ``PRUNE_VALUES_LIMIT`` no predicate is built and the exact
-    semi-join on the touched partitions does all the selecting.
-    """
-    if not partition_by:
-        return None
-    distinct = inc.select(*partition_by).distinct()
-    if distinct.count() > PRUNE_VALUES_LIMIT:
-        return None
-    values = distinct.collect()
-    cond = F.lit(False)
-    for row in values:
-        match = F.lit(True)
-        for c in partition_by:
-            v = row[c]
-            match = match & (F.col(c).isNull() if v is None else F.col(c) == F.lit(v))
-        cond = cond | match
-    return cond
-
-
-def _layout(spark: SparkSession, path: str, keys: list[str], partition_by: list[str],
-            buckets: int | None) -> dict:
+def _layout(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str], buckets: int | None) -> dict:
     """The table's layout, recorded before its first data is written and reused by
     every later upsert, so a key always hashes to the same bucket. A different
     explicit request is an error."""
@@ -80,75 +50,66 @@ def _layout(spark: SparkSession, path: str, keys: list[str], partition_by: list[
     if text is None:
         if files.child_dirs(spark, path):
             raise ValueError(f"{path} holds data but no {LAYOUT_FILE}; it was not written by upsert")
-        layout = {"keys": keys, "partition_by": partition_by, "buckets": buckets or DEFAULT_BUCKETS}
+        layout = {"keys": keys, "buckets": buckets or max(LEAST_BUCKETS, incoming.count() // ROWS_PER_BUCKET)}
         files.write_text(spark, f"{path}/{LAYOUT_FILE}", json.dumps(layout))
         return layout
     stored = json.loads(text)
-    for field, value in (("keys", keys), ("partition_by", partition_by), ("buckets", buckets)):
+    for field, value in (("keys", keys), ("buckets", buckets)):
         if value is not None and stored[field] != value:
             raise ValueError(f"{path} was created with {field}={stored[field]!r}, not {value!r}")
     return stored
 
 
+def _finish_pending(spark: SparkSession, path: str) -> None:
+    """Replace the table's buckets by merged ones that an upsert has noted, if any."""
+    merged = files.read_text(spark, f"{path}/{PENDING_FILE}")
+    if merged:
+        (spark.read.parquet(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(path))
+        files.write_text(spark, f"{path}/{PENDING_FILE}", "")
+
+
 def upsert(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[str],
-           buckets: int | None = None, order_by: Sequence[str] | None = None,
-           partition_by: Sequence[str] = ()) -> None:
+           buckets: int | None = None, order_by: Sequence[str] | None = None) -> None:
     """Merge ``incoming`` into the table at ``path`` by ``keys`` (NULL matches NULL).
 
     Without ``order_by`` an incoming row replaces the stored row with its key
     (rows sharing a key within ``incoming`` must be exact copies). With ``order_by``
     the row with the greatest ordering wins, whether stored or incoming.
-    The table is created when absent, with ``buckets`` hash buckets of the key
-    (``DEFAULT_BUCKETS`` when not given); its layout is recorded beside the data
-    and later upserts reuse it. Size buckets so that one bucket of one partition
-    is around a gigabyte. ``incoming`` is read more than once, so it must be
-    deterministic (a table scan, or a cached micro-batch).
-
-    ``partition_by`` names columns whose value never changes for a key (a ledger
-    line's fiscal year and ledger). The table is then partitioned by them ahead
-    of the key bucket, and an upsert reads and rewrites only the partitions the
-    incoming rows fall in: loading this year's lines leaves earlier years' files
-    untouched, however many lines arrive.
+    The table is created when absent; its number of buckets, unless given, follows
+    the size of that first input, and later upserts reuse it. An empty input changes
+    nothing. ``incoming`` is read more than once, so it must be deterministic (a table
+    scan, or a cached micro-batch).
     """
-    keys, partition_by = list(keys), list(partition_by)
-    table = _layout(spark, path, keys, partition_by, buckets)
-    # Data folders, not the path, tell whether there is a table to merge into.
-    exists = bool(files.child_dirs(spark, path))
-    layout = [*partition_by, BUCKET]
+    keys = list(keys)
+    table = _layout(spark, path, incoming, keys, buckets)
+    _finish_pending(spark, path)
     inc = incoming.withColumn(BUCKET, _bucket(keys, table["buckets"]))
     if order_by is None:
         # Rows sharing a key are exact copies, so a hash distinct removes them; a
         # pick of one row per key (dropDuplicates) would sort the whole input.
         inc = inc.distinct()
-    if exists:
-        stored = spark.read.parquet(path)
-        prune = _partition_filter(inc, partition_by)
-        if prune is not None:
-            stored = stored.filter(prune)
-        touched = inc.select(*layout).distinct()
-        current = stored.join(touched, _key_match(stored, touched, layout), "left_semi") \
-            .select(*inc.columns)
+    merged = inc
+    if files.child_dirs(spark, path):
+        touched = inc.select(BUCKET).distinct()
+        current = spark.read.schema(inc.schema).parquet(path).join(touched, BUCKET, "left_semi").select(*inc.columns)
         if order_by is None:
             incoming_keys = inc.select(*keys)
-            kept = current.join(incoming_keys, _key_match(current, incoming_keys, keys), "left_anti")
-            merged = kept.unionByName(inc)
-        else:
-            merged = current.unionByName(inc)
-    else:
-        merged = inc
+            current = current.join(incoming_keys, _key_match(current, incoming_keys, keys), "left_anti")
+        merged = current.unionByName(inc)
     if order_by is not None:
         w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_by])
         merged = merged.withColumn("__rank", F.row_number().over(w)).filter("__rank = 1").drop("__rank")
-    # Rebalancing on the partition folders splits a large one over several writer
-    # tasks and merges small ones, so each gets files of about the advisory size.
-    merged = rebalanced(merged, layout)
-    if exists:
-        # The merge reads partitions it is about to replace: materialize it first.
-        merged = cut_lineage(merged)
-    (merged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*layout).parquet(path))
-
-
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """The table's rows without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    staged = work_dir(spark, "upsert")
+    # Rebalancing splits a large bucket over several writer tasks and merges small ones.
+    rebalanced(merged, [BUCKET]).write.partitionBy(BUCKET).parquet(staged)
+    if files.child_dirs(spark, staged):
+        files.write_text(spark, f"{path}/{PENDING_FILE}", staged)
+        _finish_pending(spark, path)
+
+
+def read_keyed(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The table's rows with the declared ``columns``; none if nothing was merged yet."""
+    if not files.child_dirs(spark, path):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(T._parse_datatype_string(columns)).parquet(path).drop(BUCKET)

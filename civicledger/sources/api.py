@@ -27,7 +27,9 @@ RECORD_SCHEMAS: dict[str, str] = {
 def record_count(body: str | Column = "body") -> Column:
     """Elements of a JSON array body; NULL when the body is not a complete JSON array."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.when(F.rtrim(b).endswith("]"), F.json_array_length(b))
+    # The field after the body can only be read if the body is one complete value.
+    whole = F.get_json_object(F.concat(F.lit('{"body":'), b, F.lit(',"end":1}')), "$.end") == "1"
+    return F.when(whole, F.json_array_length(b))
 
 
 def is_usable() -> Column:

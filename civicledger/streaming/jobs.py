@@ -13,6 +13,7 @@ available, so the state is not bounded by executor memory).
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,10 +23,10 @@ from civicledger import config
 from civicledger.config import FiscalCalendar
 from civicledger.functions.columns import count_when, fund_class, is_late, sum_or_zero
 from civicledger.plans.budget import counted_filter
-from civicledger.session import work_dir
+from civicledger.session import checkpoint_root, work_dir
 from civicledger.sinks.keyed import read_keyed, upsert
 from civicledger.sources import api
-from civicledger.sources.tables import conform, schema_of
+from civicledger.sources.tables import schema_of
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -91,7 +92,7 @@ def ledger_stream_totals(spark: SparkSession, folder: str, state_dir: str | None
     totals = lines.withColumn("fund_class", fund_class()).groupBy(*LEDGER_TOTALS_KEYS).agg(
         F.count(F.lit(1)).alias("lines"), sum_or_zero("amount").alias("amount"))
     _run(spark, totals, "update", checkpoint, _upsert_batches(spark, result, LEDGER_TOTALS_KEYS))
-    return conform(read_keyed(spark, result), "fy int, ledger string, program_id bigint, "
+    return read_keyed(spark, result, "fy int, ledger string, program_id bigint, "
                                               "fund_class string, lines bigint, amount decimal(28,2)")
 
 
@@ -110,7 +111,7 @@ def monthly_spend_stream(spark: SparkSession, folder: str, state_dir: str | None
         .groupBy("month", "fy").agg(F.count(F.lit(1)).alias("lines"), sum_or_zero("amount").alias("amount"),
                                     count_when(is_late()).alias("late_lines"))
     _run(spark, months, "update", checkpoint, _upsert_batches(spark, result, ["month", "fy"]))
-    return conform(read_keyed(spark, result), "month date, fy int, lines bigint, amount decimal(28,2), "
+    return read_keyed(spark, result, "month date, fy int, lines bigint, amount decimal(28,2), "
                                               "late_lines bigint")
 
 
@@ -136,7 +137,7 @@ def roster_incremental_counts(spark: SparkSession, folder: str, planning_year: i
     counts = rows.withColumn("fund_class", fund_class()).groupBy(*ROSTER_COUNT_KEYS) \
         .agg(F.count(F.lit(1)).alias("positions"))
     _run(spark, counts, "update", checkpoint, _upsert_batches(spark, result, ROSTER_COUNT_KEYS))
-    return conform(read_keyed(spark, result), "fy int, agency_id bigint, agency_name string, "
+    return read_keyed(spark, result, "fy int, agency_id bigint, agency_name string, "
                                               "program_id bigint, program_name string, "
                                               "fund_class string, positions bigint")
 
@@ -157,37 +158,46 @@ def response_stream_ingest(spark: SparkSession, folder: str, state_dir: str | No
     fetches = stream_table(spark, folder, "api_responses", max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        bad = batch.withColumn("reason", api.quarantine_reason()).filter(F.col("reason").isNotNull()) \
-            .select("response_id", "endpoint", "parent_id", "page", "reason")
+        batch = batch.select(*api.REQUEST_KEYS, "response_id", "fetched_at", api.quarantine_reason().alias("reason"),
+                             api.record_count().cast("bigint").alias("records")).persist()
+        bad = batch.filter(F.col("reason").isNotNull()).drop("fetched_at", "records")
         upsert(spark, bad, quarantine, ["response_id"], buckets=4)
         w = Window.partitionBy(*api.REQUEST_KEYS).orderBy(F.col("fetched_at").desc(),
                                                           F.col("response_id").desc())
-        best = batch.filter(api.is_usable()).withColumn("__rank", F.row_number().over(w)) \
-            .filter("__rank = 1").select(*api.REQUEST_KEYS, "response_id", "fetched_at",
-                                         api.record_count().cast("bigint").alias("records"))
+        best = batch.filter(F.col("reason").isNull()).withColumn("__rank", F.row_number().over(w)) \
+            .filter("__rank = 1").drop("__rank", "reason")
         upsert(spark, best, result, api.REQUEST_KEYS, buckets=8, order_by=["fetched_at", "response_id"])
+        batch.unpersist()
 
     _run(spark, fetches, "append", checkpoint, on_batch)
-    return conform(read_keyed(spark, result), "endpoint string, parent_id string, page int, "
+    return read_keyed(spark, result, "endpoint string, parent_id string, page int, "
                                               "response_id bigint, fetched_at timestamp, records bigint")
 
 
 # ---------------------------------------------------------------- jobs
 
-def ledger_stream_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger_stream_totals(spark, data_dir)
+def stream_state(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in which a job keeps its progress over one input folder, the same
+    for every run, so that a later run takes only files that have arrived since."""
+    return f"{checkpoint_root(spark)}/civicledger/streams/{job}-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
 
 
-def monthly_spend_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_spend_stream(spark, data_dir)
+def ledger_stream_totals_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return ledger_stream_totals(spark, data_dir, state_dir or stream_state(spark, "ledger_totals", data_dir))
 
 
-def roster_incremental_counts_job(spark: SparkSession, data_dir: str, planning_year: int = 2024) -> DataFrame:
-    return roster_incremental_counts(spark, data_dir, planning_year)
+def monthly_spend_stream_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return monthly_spend_stream(spark, data_dir, state_dir or stream_state(spark, "monthly_spend", data_dir))
 
 
-def response_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return response_stream_ingest(spark, data_dir)
+def roster_incremental_counts_job(spark: SparkSession, data_dir: str, planning_year: int = 2024,
+                                  state_dir: str | None = None) -> DataFrame:
+    return roster_incremental_counts(spark, data_dir, planning_year, state_dir or stream_state(
+        spark, f"roster_counts_{planning_year}", data_dir))
+
+
+def response_stream_ingest_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return response_stream_ingest(spark, data_dir, state_dir or stream_state(spark, "responses", data_dir))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -2,6 +2,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicledger.plans import budget, ledger, measures
 from civicledger.streaming import jobs
@@ -76,31 +77,47 @@ def test_stream_matches_batch_and_survives_restart(spark, odd_dir, scratch, fn,
     assert_same(fn(spark, src, state_dir=state), odd_dir, sql)
 
 
-def test_ledger_merge_rewrites_only_touched_years(spark, sf_small, scratch):
-    from pyspark.sql import functions as F
-    spend = ledger.read_table(spark, sf_small, "spend_lines")
-    table = f"{scratch}/ledger"
-    ledger.ledger_merge(spark, spend, table, buckets=4)
-
-    def files_under(prefix):
-        out = set()
-        for root, _, names in os.walk(table):
-            rel = os.path.relpath(root, table)
-            if rel.startswith(prefix):
-                out |= {f"{rel}/{n}" for n in names if n.endswith(".parquet")}
-        return out
-
-    untouched = files_under("fy=2022")
-    assert untouched
-    # A corrected re-export of a few fiscal 2024 CLS lines.
-    cls_2024 = spend.filter("fy = 2024 AND ledger = 'CLS'")
-    fixed_ids = [r.line_id for r in cls_2024.select("line_id").distinct().orderBy("line_id").limit(5).collect()]
-    fix = cls_2024.filter(F.col("line_id").isin(fixed_ids)).withColumn("amount", F.lit(1).cast("decimal(18,2)"))
-    out = ledger.ledger_merge(spark, fix, table, buckets=4)
-    assert files_under("fy=2022") == untouched
-    assert out.count() == spend.dropDuplicates(["line_id"]).count()
-    got = {r.line_id: r.amount for r in out.filter(F.col("line_id").isin(fixed_ids)).collect()}
-    assert got == {i: __import__("decimal").Decimal("1.00") for i in fixed_ids}
+def test_ledger_merge_replaces_lines_that_move(spark, sf_small, scratch):
+    from civicledger.plans import ledger
+    from civicledger.sources.tables import read_table
+    spend, table = read_table(spark, sf_small, "spend_lines"), f"{scratch}/ledger"
+    assert ledger.ledger_merge(spark, spend.limit(0), table).count() == 0
+    lines = spend.select("line_id").distinct().count()
+    assert ledger.ledger_merge(spark, spend, table).count() == lines
+    moved = spend.filter("fy = 2023").limit(3).withColumn("fy", F.lit(2030)).withColumn("ledger", F.lit("")).collect()
+    out = ledger.ledger_merge(spark, spark.createDataFrame(moved, spend.schema), table)
+    assert out.count() == lines
+    assert {(r.line_id, r.ledger) for r in out.filter("fy = 2030").collect()} == {(r.line_id, "") for r in moved}
+
+
+def test_upsert_finishes_a_replacement_that_stopped(spark, scratch):
+    from civicledger.sinks import files
+    from civicledger.sinks.keyed import PENDING_FILE, read_keyed, upsert
+    table, columns = f"{scratch}/keyed", "k bigint, v string"
+    upsert(spark, spark.createDataFrame([(1, "a"), (2, "b")], columns), table, ["k"], buckets=1)
+    # The merged bucket and the note are written; the table's own files are gone.
+    spark.createDataFrame([(1, "a"), (2, "c"), (3, "d")], columns).withColumn("key_bucket", F.lit(0)) \
+        .write.partitionBy("key_bucket").parquet(f"{scratch}/merged")
+    files.write_text(spark, f"{table}/{PENDING_FILE}", f"{scratch}/merged")
+    shutil.rmtree(f"{table}/key_bucket=0")
+    upsert(spark, spark.createDataFrame([(4, "e")], columns), table, ["k"])
+    assert sorted(read_keyed(spark, table, columns).collect()) == [(1, "a"), (2, "c"), (3, "d"), (4, "e")]
+
+
+def test_registered_streams_resume_and_may_find_nothing(spark, sf_small, scratch):
+    src = f"{scratch}/landing"
+    os.makedirs(src)
+    shutil.copy(f"{sf_small}/spend_lines.parquet", f"{src}/spend_lines.parquet")
+    first = sorted(map(str, jobs.monthly_spend_stream_job(spark, src).collect()))
+    state = jobs.stream_state(spark, "monthly_spend", src)
+    batches = len(os.listdir(f"{state.removeprefix('file:')}/checkpoint/commits"))
+    assert first == sorted(map(str, jobs.monthly_spend_stream_job(spark, src).collect()))
+    assert len(os.listdir(f"{state.removeprefix('file:')}/checkpoint/commits")) == batches
+    os.makedirs(f"{scratch}/none")
+    spark.read.parquet(f"{sf_small}/spend_lines.parquet").limit(0).coalesce(1).write.parquet(f"{scratch}/empty")
+    part = [f for f in os.listdir(f"{scratch}/empty") if f.endswith(".parquet")][0]
+    shutil.copy(f"{scratch}/empty/{part}", f"{scratch}/none/spend_lines.parquet")
+    assert jobs.monthly_spend_stream_job(spark, f"{scratch}/none").count() == 0
 
 
 def test_upsert_keeps_the_recorded_layout(spark, scratch):
@@ -112,7 +129,7 @@ def test_upsert_keeps_the_recorded_layout(spark, scratch):
     with pytest.raises(ValueError):
         upsert(spark, first, table, ["k"], buckets=5)
     upsert(spark, spark.createDataFrame([(2, "c"), (3, "d")], "k bigint, v string"), table, ["k"])
-    assert sorted(read_keyed(spark, table).collect()) == [(1, "a"), (2, "c"), (3, "d")]
+    assert sorted(read_keyed(spark, table, "k bigint, v string").collect()) == [(1, "a"), (2, "c"), (3, "d")]
 
 
 def test_upsert_resumes_after_a_creation_that_stopped_before_its_data(spark, scratch):
@@ -124,7 +141,7 @@ def test_upsert_resumes_after_a_creation_that_stopped_before_its_data(spark, scr
                      '{"keys": ["k"], "partition_by": [], "buckets": 2}')
     upsert(spark, spark.createDataFrame([(1, "a")], "k bigint, v string"), table, ["k"])
     upsert(spark, spark.createDataFrame([(1, "b"), (2, "c")], "k bigint, v string"), table, ["k"])
-    assert sorted(read_keyed(spark, table).collect()) == [(1, "b"), (2, "c")]
+    assert sorted(read_keyed(spark, table, "k bigint, v string").collect()) == [(1, "b"), (2, "c")]
     assert {d for d in files.child_dirs(spark, table)} <= {"key_bucket=0", "key_bucket=1"}
 
 

@@ -51,3 +51,16 @@ def test_strict_yearly_mean_and_latest_fetch(spark):
     assert r.actual_2022 is None and r.target_2022 == 50.0
     q = {x.response_id: x.reason for x in measures.api_quarantine(df).collect()}
     assert q == {4: "malformed", 5: "status"}
+
+
+def test_only_complete_json_arrays_are_usable(spark):
+    from civicledger.functions.columns import period_year
+    from civicledger.sources.api import record_count
+    # Made-up bodies and their array lengths.
+    bodies = {"[1, 2]": 2, "[]": 0, "[1]\n": 1, " [1]\r\n\t": 1, '[{"a": "x]"}]': 1, "[1]x]": None, "[1][2]": None,
+              "[1]]": None, "[1": None, '{"a": [1]}': None, "": None, "<p>[1]": None}
+    rows = spark.createDataFrame(list(bodies.items()), "body string, n int")
+    assert {r.body: r.got for r in rows.select("body", record_count().alias("got")).collect()} == bodies
+    periods = {"FY 2021": 2021, "2021": 2021, "20212022333": None, "Q1": None, "": None}
+    rows = spark.createDataFrame([(p,) for p in periods], "p string")
+    assert {r.p: r.got for r in rows.select("p", period_year("p").alias("got")).collect()} == periods

@@ -81,15 +81,15 @@ def test_service_html_has_all_cells(spark, sf_small):
         cells.setdefault((b.id, b.title, b.service_id), {})[b.fund] = b
     funds = ("General Fund", "Other Funds", "Total")
     for r in rows:
-        assert r.html.count("<td style='text-align:right'>") == 18
-        assert "Fiscal 2022 Actual" in r.html and "Fiscal 2024 Current Level of Service Budget" in r.html
-        # Per stage: expenditures by General Fund, Other Funds, Total, then positions likewise.
+        # Per stage: dollars, then jobs, of the General Fund, other funds and all funds.
         by_fund = cells[(r.id, r.title, r.service_id)]
         expected = [by_fund[f][c] for amount, count in (("actual", "actual_positions"),
                                                          ("budget", "budget_positions"),
                                                          ("cls", "cls_positions"))
-                    for c in (amount, count) for f in funds]
-        assert re.findall(r"<td style='text-align:right'>([^<]*)</td>", r.html) == expected
+                    for f in funds for c in (amount, count)]
+        assert re.findall(r"<td>([^<]*)</td>", r.html) == expected
+        assert re.findall(r"<caption>([^<]*)</caption>", r.html) == [
+            "Spent, FY2022", "Approved, FY2023", "Proposed, FY2024"]
 
 
 def test_report_writes_html_csv(spark, sf_small, scratch):
@@ -131,5 +131,5 @@ def test_service_budget_keeps_only_matched_entries(spark):
 
 def test_report_years_follow_the_planning_year(spark, sf_small):
     html = services.service_html_job(spark, sf_small, planning_year=2025).collect()
-    assert html and all("Fiscal 2023 Actual" in r.html and "Fiscal 2024 Adopted Budget" in r.html
-                        and "Fiscal 2025 Current Level of Service Budget" in r.html for r in html)
+    assert html and all("Spent, FY2023" in r.html and "Approved, FY2024" in r.html
+                        and "Proposed, FY2025" in r.html for r in html)
