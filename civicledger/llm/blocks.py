@@ -13,16 +13,18 @@ def sent_if_small(table: DataFrame, rows: int = 200_000) -> DataFrame:
     return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
 
 
-def deal_blocks(rows: DataFrame, keys: list[str], row_id: str, limit: int) -> DataFrame:
+def deal_blocks(rows: DataFrame, keys: list[str], row_id: str, limit: int,
+                weight: str | None = None) -> DataFrame:
     """Copy rows into blocks so that any two rows of a group meet in one block.
 
     A group of up to ``limit`` rows is one block. A larger one is cut into parts
     by the hash of ``row_id``, and each two parts make a block, so no task holds
-    a whole large group. Adds ``part`` (the row's own part), ``first`` and
+    a whole large group. With ``weight``, the limit is for the sum of that column. Adds ``part`` (the row's own part), ``first`` and
     ``second`` (the block's parts). A block of two different parts compares rows
     of different parts only; the block of a part with itself does the rest.
     """
-    parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).cast("int").alias("parts"))
+    size = F.sum(weight) if weight else F.count("*")
+    parts = rows.groupBy(*keys).agg(F.ceil(size / limit).cast("int").alias("parts"))
     return (rows.join(parts, keys)
             .withColumn("part", F.pmod(F.xxhash64(row_id), F.col("parts")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

@@ -1,42 +1,38 @@
 """Removes lines that nearly repeat, keeping one of each group over all documents.
 
 Lines are compared by the sets of their shingles of ``SHINGLE`` bytes. MinHash
-signatures in bands propose pairs, the exact Jaccard similarity of the sets decides
-on them, and linked lines form groups. Only built-in functions touch the rows.
-
-A long line's signature is taken from a fixed share of its shingles, those whose
-hash ends in so many zero bits, so its cost doesn't grow with the line; lines near
-the length at which that share halves get a signature for both shares.
+signatures in bands propose which lines to compare, the exact Jaccard similarity of
+the sets decides, and linked lines form groups. Spark spreads the lines and deals the
+buckets of the bands to tasks; signatures and comparisons run in numpy there.
 """
 
 from __future__ import annotations
 
-import random
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicledger.llm.blocks import sent_if_small
+from civicledger.llm.blocks import deal_blocks, merge_labels, sent_if_small
 from civicledger.llm.graph import connected_components
 from civicledger.session import cut_lineage
 from civicledger.sources.tables import table_path
 
 SIMILARITY = 0.8
-#: Bytes in a shingle; bands of a signature and minima in a band: 97% of the pairs just
-#: at the similarity agree in a band, 99.9% of those at 0.9. Shingles that a signature
-#: sees of a long line, at least, and bits that are kept of a minimum.
-SHINGLE, BANDS, MINIMA, SEEN, KEPT_BITS = 8, 7, 4, 32, 24
+#: Bytes in a shingle, which fit one 64-bit number; bands of a signature and minima in a
+#: band: 97% of the pairs just at the similarity agree in a band, 99.9% of those at 0.9.
+SHINGLE, BANDS, MINIMA = 8, 7, 4
+#: Bytes that are hashed at a time.
+PIECE_BYTES = 1 << 20
+#: Bytes of lines that are compared with as many others in one task, what a line weighs
+#: beside its bytes, and shingles that are counted at a time.
+BLOCK_BYTES, LINE_BYTES, COLUMNS = 2 << 20, 1024, 4096
 #: Bytes of marks that are sent to every task; more are joined by shuffling.
 MARK_BYTES = 32 << 20
 
 
-def grams(line: Column) -> Column:
-    """The distinct shingles of a line (binary), as hashes."""
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.length(line) - SHINGLE + 1),
-        lambda i: F.xxhash64(F.substring(line, i, F.lit(SHINGLE)))))
-
-
 def spread_lines(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``place``, ``line`` (binary) and its hash ``key``, for every line
     that is not blank."""
@@ -45,69 +41,110 @@ def spread_lines(documents: DataFrame) -> DataFrame:
             .select("doc_id", "place", F.xxhash64("line").alias("key"), F.encode("line", "UTF-8").alias("line")))
 
 
-def signature_bands(lines: DataFrame) -> DataFrame:
-    """``band`` and ``key``: equal bands propose that lines are alike."""
-    places = F.length("line") - SHINGLE + 1
-    halvings = lambda count: F.greatest(F.lit(0), F.floor(F.log2(count / SEEN))).cast("int")
-    mask = lambda count: F.pow(F.lit(2.0), halvings(count)).cast("long") - 1
-    shingles = (lines.filter(places >= 1)
-                .select("key", "line", places.alias("places"), mask(places).alias("few"),
-                        mask(places / SIMILARITY).alias("fewer"))
-                .select("key", "line", "few", "fewer", F.explode(F.sequence(F.lit(1), "places")).alias("at"))
-                .select("key", "few", "fewer", F.xxhash64(F.substring("line", F.col("at"), F.lit(SHINGLE))).alias("gram"))
-                .filter(F.col("gram").bitwiseAND(F.col("few")) == 0)
-                .select("key", F.shiftrightunsigned("gram", 64 - KEPT_BITS).alias("top"), F.explode(F.when(
-                    (F.col("fewer") != F.col("few")) & (F.col("gram").bitwiseAND(F.col("fewer")) == 0),
-                    F.array("few", "fewer")).otherwise(F.array("few"))).alias("share")))
-    draws = random.Random(0)
-    minima = [F.min(F.col("top").bitwiseXOR(F.lit(draws.getrandbits(KEPT_BITS)))).alias(f"m{i}")
-              for i in range(BANDS * MINIMA)]
-    bands = [F.xxhash64(F.lit(b), "share", *[f"m{b * MINIMA + i}" for i in range(MINIMA)]) for b in range(BANDS)]
-    return (shingles.groupBy("key", "share").agg(*minima)
-            .select("key", F.explode(F.array(*bands)).alias("band")))
-
-
-def similarities(pairs: DataFrame, texts: DataFrame, least: float = 0.0) -> DataFrame:
-    """``pairs`` of line keys (``a``, ``b``) with ``alike``, the similarity of their
-    lines, but for pairs whose sets differ too much in size to reach ``least``."""
-    sides = [texts.select(F.col("key").alias(c), F.col("line").alias(f"{c}_line"), F.col("count").alias(f"{c}_count"))
-             for c in "ab"]
-    shared = F.size(F.array_intersect(grams(F.col("a_line")), grams(F.col("b_line"))))
-    return (pairs.join(sides[0], "a").join(sides[1], "b")
-            .filter(F.least("a_count", "b_count") >= least * F.greatest("a_count", "b_count"))
-            .withColumn("shared", shared)
-            .select(*pairs.columns, (F.col("shared") / (F.col("a_count") + F.col("b_count") - F.col("shared"))).alias("alike")))
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """Well-spread hashes of 64-bit numbers."""
+    numbers = (numbers ^ (numbers >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return (numbers ^ (numbers >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def shingles(data: bytes) -> np.ndarray:
+    """The shingle that begins at each byte, as a number."""
+    return np.ndarray(len(data) - SHINGLE + 1, "<u8", data, strides=(1,))
+
+
+def signatures(lines: list[bytes]) -> np.ndarray:
+    """The bands of each line's MinHash signature; lines are no shorter than a shingle."""
+    data = b"".join(lines)
+    ends = np.cumsum([len(line) for line in lines])
+    # Segments alternate between a line's shingles and those that reach into the next line.
+    cuts = np.column_stack([np.append(0, ends[:-1]), ends - SHINGLE + 1]).ravel()[:-1]
+    windows = shingles(data)
+    hashes = np.empty(len(windows), np.uint32)
+    for i in range(0, len(windows), PIECE_BYTES):
+        hashes[i:i + PIECE_BYTES] = mixed(windows[i:i + PIECE_BYTES]) >> np.uint64(32)
+    draws = np.random.default_rng(0).integers(0, 1 << 32, (BANDS, MINIMA), np.uint32)
+    bands = np.empty((len(lines), BANDS), np.uint64)
+    turned = np.empty_like(hashes)
+    for b in range(BANDS):
+        band = np.full(len(lines), b, np.uint64)
+        for draw in draws[b]:
+            np.bitwise_xor(hashes, draw, out=turned)
+            band = mixed(band ^ np.minimum.reduceat(turned, cuts)[::2])
+        bands[:, b] = band
+    return bands.view(np.int64)
+
+
+def signed_lines(lines: DataFrame) -> DataFrame:
+    """``key``, ``bytes`` and ``bands`` of every different line that has a shingle."""
+    names = [f"band{b}" for b in range(BANDS)]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            size = batch["line"].str.len().to_numpy(np.int64)
+            piece = np.cumsum(size) // PIECE_BYTES
+            for _, rows in batch.groupby(piece):
+                out = pd.DataFrame(signatures(rows["line"].tolist()), rows.index, names)
+                yield out.assign(key=rows["key"], bytes=size[rows.index])
+
+    signed = (lines.filter(F.length("line") >= SHINGLE).select("key", "line")
+              .mapInPandas(run, ", ".join(f"{n} long" for n in [*names, "key", "bytes"])))
+    return signed.distinct().select("key", "bytes", F.array(*names).alias("bands"))
+
+
+def alike(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of shingle sets at the similarity or above it."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # A shingle of one line only adds to no pair.
+    repeats = times > 1
+    owner, column = owner[repeats[column]], (np.cumsum(repeats) - 1)[column[repeats[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(repeats.sum()), COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        held = np.zeros((len(sets), min(COLUMNS, int(repeats.sum()) - start)), np.float32)
+        held[owner[low:high], column[low:high] - start] = 1
+        shared += held @ held.T
+    # Shared / (one + other - shared) >= similarity, without a division that rounds.
+    return np.nonzero(np.triu(shared * (1 + SIMILARITY) >= SIMILARITY * (sizes[:, None] + sizes) - 1e-3, 1))
+
+
+def linked_lines(block: pd.DataFrame) -> pd.DataFrame:
+    """Links that join all similar lines of a block that share a ``band``."""
+    number, keys = pd.factorize(block["key"])
+    first = np.unique(number, return_index=True)[1]
+    sets = [np.unique(shingles(line)) for line in block["line"].iloc[first]]
+    labels = np.arange(len(keys))
+    for members in pd.Series(number).groupby(block["band"].to_numpy()).agg(list):
+        members = np.array(members)
+        if (labels[members] != labels[members[0]]).any():
+            a, b = alike([sets[i] for i in members])
+            merge_labels(labels, members[a], members[b])
+    moved = labels != np.arange(len(keys))
+    return pd.DataFrame({"a": keys[moved], "b": keys[labels[moved]]})
 
 
 def line_groups(lines: DataFrame) -> DataFrame:
     """``key`` and ``group`` of lines that are similar to another line.
 
-    Each band's lines are first compared with one of them, the hub. Then pairs in
-    different groups are compared, unless their similarities to the hub rule out
-    that they are alike: Jaccard distances obey the triangle inequality. So groups
-    are the same as if all pairs of a band had been compared.
+    All lines of a band's bucket are compared. Buckets of the same lines count once.
+    A bucket too large for a task is compared in blocks.
     """
-    bands = signature_bands(lines)
-    shared = bands.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last")).filter("hub <> last")
-    members = cut_lineage(bands.join(shared.select("band", "hub"), "band").distinct())
+    signed = cut_lineage(signed_lines(lines))
+    bands = signed.select("key", "bytes", F.explode("bands").alias("band"))
+    buckets = (bands.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor("key").alias("lines"))
+               .filter("n > 1").groupBy("n", "lines").agg(F.min("band").alias("band")).select("band"))
+    members = cut_lineage(bands.join(buckets, "band").withColumn("weight", F.col("bytes") + LINE_BYTES))
+    cells = 1 + (members.agg(F.sum("weight")).first()[0] or 0) // BLOCK_BYTES
+    dealt = deal_blocks(members.select("band", "key", "weight", F.pmod("band", F.lit(cells)).alias("cell")),
+                        ["cell"], "key", 2 * BLOCK_BYTES, "weight")
     wanted = sent_if_small(members.select("key").distinct())
-    texts = cut_lineage(lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"])
-                        .withColumn("count", F.size(grams(F.col("line")))))
-    tried = members.filter("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
-    tried = cut_lineage(similarities(tried, texts))
-    links = tried.filter(F.col("alike") >= SIMILARITY).select("a", "b")
-    groups = connected_components(links).withColumnRenamed("node", "key")
-    placed = cut_lineage(
-        members.join(groups, "key", "left").withColumn("group", F.coalesce("component", "key"))
-        .join(tried.toDF("hub", "key", "alike"), ["hub", "key"], "left")
-        .select("band", "key", "group", F.when(F.col("key") == F.col("hub"), 1.0)
-                .otherwise(F.col("alike")).alias("alike")))
-    sides = placed.select("band", F.col("key").alias("a"), F.col("group").alias("own"), F.col("alike").alias("hub_alike"))
-    more = (sides.join(placed, "band")
-            .filter((F.col("own") < F.col("group")) & (F.abs(F.col("hub_alike") - F.col("alike")) <= 1 - SIMILARITY))
-            .select("a", F.col("key").alias("b")).distinct())
-    found = similarities(more, texts, SIMILARITY).filter(F.col("alike") >= SIMILARITY).select("a", "b")
-    return connected_components(links.union(found)).toDF("key", "group")
+    texts = lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"])
+    links = (dealt.select("cell", "first", "second", "band", "key").join(texts, "key")
+             .groupBy("cell", "first", "second").applyInPandas(linked_lines, "a long, b long"))
+    return connected_components(links).toDF("key", "group")
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
