@@ -78,6 +78,30 @@ def measure_values_long(responses: DataFrame, catalog: DataFrame | None = None)
     return conform(out, "sc_pm_id string, time_period string, year int, actual double, target double")
 
 
+def results_refetch_list(responses: DataFrame) -> DataFrame:
+    """Requests that the results job needs and that have no usable response yet.
+
+    All ``services`` requests are needed, ``measures`` of every listed service and
+    ``values`` of every measure in the catalog. A request that only failed has its number
+    of fetches; a service or measure never asked for has none and no page.
+    """
+    fetches = responses.select("response_id", *api.REQUEST_KEYS,
+                               F.coalesce(api.is_usable(), F.lit(False)).alias("usable")).distinct()
+    requests = fetches.groupBy(*api.REQUEST_KEYS).agg(
+        F.count("*").alias("attempts"), F.bool_or("usable").alias("usable"))
+    needed = (service_list(responses).select(F.lit("measures").alias("endpoint"), F.col("sc_service_id").alias("parent_id"))
+              .union(measure_catalog(responses).select(F.lit("values"), "sc_pm_id"))
+              .filter("parent_id IS NOT NULL").distinct())
+    failed = requests.filter(~F.col("usable"))
+    failed = (failed.filter(F.col("endpoint") == "services")
+              .unionByName(failed.join(needed, ["endpoint", "parent_id"], "left_semi"))
+              .withColumn("reason", F.lit("failed")))
+    missing = needed.join(requests, ["endpoint", "parent_id"], "left_anti").select(
+        "*", F.lit(None).cast("int").alias("page"), F.lit("never_fetched").alias("reason"), F.lit(0).alias("attempts"))
+    return conform(failed.drop("usable").unionByName(missing),
+                   "endpoint string, parent_id string, page int, reason string, attempts bigint")
+
+
 def _matrix_columns(years) -> str:
     cols = ", ".join([f"actual_{y} double" for y in years] + [f"target_{y} double" for y in years])
     return "service_id string, service_name string, type string, measure string, " + cols
@@ -160,6 +184,10 @@ def api_latest_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_latest_responses(_responses(spark, data_dir))
 
 
+def results_refetch_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return results_refetch_list(read_table(spark, data_dir, "api_responses"))
+
+
 def api_quarantine_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the unusable fetches, with reasons, to their own table."""
     path = f"{out_dir or work_dir(spark, 'api_quarantine')}/api_quarantine"
