@@ -168,9 +168,9 @@ def measure_coverage(responses: DataFrame, base_year: int = 2021) -> DataFrame:
         .alias("has_actual"))
     pms = catalog.select("service_id", "sc_pm_id").distinct().join(per_pm, "sc_pm_id", "left")
     out = pms.groupBy("service_id").agg(
-        F.countDistinct("sc_pm_id").alias("measures"),
-        F.countDistinct(F.when(F.col("records") > 0, F.col("sc_pm_id"))).alias("with_values"),
-        F.countDistinct(F.when(F.col("has_actual"), F.col("sc_pm_id"))).alias("with_actual"))
+        F.count("sc_pm_id").alias("measures"),
+        F.count(F.when(F.col("records") > 0, F.col("sc_pm_id"))).alias("with_values"),
+        F.count(F.when(F.col("has_actual"), F.col("sc_pm_id"))).alias("with_actual"))
     return conform(out, "service_id string, measures bigint, with_values bigint, with_actual bigint")
 
 
