@@ -50,14 +50,15 @@ def latest_usable(responses: DataFrame, endpoint: str | None = None) -> DataFram
     A NULL parent ID is a value of its own. The ranking is a row_number = 1
     filter, which Spark turns into a per-partition group limit before the
     shuffle, so only each task's best fetch per request crosses the network.
+    Records are counted before it, so a caller that needs no bodies moves none.
     """
     df = responses
     if endpoint is not None:
         df = df.filter(F.col("endpoint") == endpoint)
-    df = df.filter(is_usable())
+    df = df.filter(is_usable()).withColumn("records", record_count().cast("bigint"))
     w = Window.partitionBy(*REQUEST_KEYS).orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
     return df.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1) \
-        .drop("__rank").withColumn("records", record_count().cast("bigint"))
+        .drop("__rank")
 
 
 def records(responses: DataFrame, endpoint: str, keep: list[str] = ()) -> DataFrame:
