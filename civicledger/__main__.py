@@ -20,9 +20,13 @@ from civicledger.session import build_session
 def _budget_summary(spark, a):
     budget.budget_position_summary_job(spark, a.data, planning_year=a.planning_year,
                                        bundle_dir=a.out, replace=a.replace)
+    spark.read.parquet(f"{a.out}/control_totals").show(truncate=False)
 
 
 def _target_comparison(spark, a):
+    if a.old_export:
+        targets.export_comparison_job(spark, a.data, a.old_export, a.new_export, a.export_year, a.out)
+        return
     targets.target_comparison_job(spark, a.data, old=a.old, new=a.new, out_dir=a.out)
 
 
@@ -53,6 +57,9 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--base-year", type=int, default=2021)
     p.add_argument("--old", default="2024-01", help="older target snapshot label")
     p.add_argument("--new", default="2024-07", help="newer target snapshot label")
+    p.add_argument("--old-export", help="target-comparison: older CSV export, in place of a snapshot label")
+    p.add_argument("--new-export", help="target-comparison: newer CSV export")
+    p.add_argument("--export-year", type=int, default=2024, help="year in the exports' target headers")
     p.add_argument("--replace", action="store_true",
                    help="budget-summary: replace the tables of a bundle that already holds some")
     return p
@@ -60,6 +67,8 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
+    if bool(args.old_export) != bool(args.new_export):
+        parser().error("--old-export and --new-export go together")
     spark = build_session(f"civicledger-{args.job}")
     JOBS[args.job][0](spark, args)
     print(f"{args.job}: outputs written under {args.out}")

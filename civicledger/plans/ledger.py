@@ -36,9 +36,10 @@ def ledger_publish_partitioned(spark: SparkSession, spend: DataFrame, table_path
     lines = spend.distinct()
     publish_partitions(lines, table_path, ["fy", "ledger"], num_partitions=num_partitions)
     written = lines.select("fy", "ledger").distinct()
+    # An inner join, as Spark would move a semi-join below the count, over every stored line.
     stored = spark.read.schema(schema_of("spend_lines")).parquet(table_path)
     out = stored.groupBy("fy", "ledger").agg(F.count(F.lit(1)).alias("rows")) \
-        .join(written, ["fy", "ledger"], "left_semi")
+        .join(written, ["fy", "ledger"])
     return conform(out, "fy int, ledger string, rows bigint")
 
 

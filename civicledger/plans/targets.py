@@ -8,7 +8,7 @@ the targets that changed, so analysts can audit the site before publication.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicledger import config
@@ -18,6 +18,7 @@ from civicledger.functions.columns import (DECIMAL_NUMBER, contains_text, extrac
 from civicledger.operators.joins import merged_join
 from civicledger.session import work_dir
 from civicledger.sources.csv_text import read_csv_table, write_csv_table
+from civicledger.sources.headers import read_target_export
 from civicledger.sources.tables import conform, distinct_rows, read_table, schema_of
 
 TEXT_COLUMNS = ("snapshot", "service_name", "type", "pmid", "measure", "priority", "target_cy",
@@ -58,7 +59,11 @@ def clean_targets(targets: DataFrame, snapshot: str | None = "2024-07") -> DataF
     then strips the 'Service NNN:' prefix.
     """
     where = _reportable() if snapshot is None else (F.col("snapshot") == snapshot) & _reportable()
-    rows = distinct_rows(targets, "target_snapshots", list(TEXT_COLUMNS), where)
+    return cleaned_rows(distinct_rows(targets, "target_snapshots", list(TEXT_COLUMNS), where))
+
+
+def cleaned_rows(rows: DataFrame) -> DataFrame:
+    """Target rows with plain text, parsed targets and the service ID of their service name."""
     rows = rows.select("target_row_id", *[strip_commas(c).alias(c) for c in TEXT_COLUMNS])
     out = rows.select(
         "target_row_id", "snapshot",
@@ -109,17 +114,23 @@ def target_changes(targets: DataFrame, approps: DataFrame, old: str = "2024-01",
     return d.filter((F.col("diff") | F.col("diff_fy")) & F.col("service_id").isNotNull())
 
 
-def snapshot_pairs(targets: DataFrame) -> DataFrame:
-    """(old_snapshot, new_snapshot) for each label and the next one in sort order.
+def compare_exports(old: DataFrame, new: DataFrame, approps: DataFrame) -> DataFrame:
+    """Two exports of the performance site aligned by measure, as ``target_diff`` aligns snapshots.
+
+    An export names no row key and no priority, so every record counts as it is.
+    """
+    old, new = (cleaned_rows(export.filter(_reportable())) for export in (old, new))
+    out = compare_snapshots(old, new).join(agency_dimension(approps, 2023), "service_id", "left")
+    return conform(out, DIFF_COLUMNS).drop("priority_old", "priority_new")
+
+
+def snapshot_labels(targets: DataFrame) -> Column:
+    """The few snapshot labels in time order, as one array that every task is given.
 
-    The window runs over the distinct labels only (a handful of export dates),
-    never over target rows.
+    Rows find a neighbouring label or their label's rank in it, so growing tables are
+    not shuffled by a handful of labels.
     """
-    labels = targets.select("snapshot").distinct()
-    w = Window.orderBy("snapshot")
-    return labels.select(F.col("snapshot").alias("old_snapshot"),
-                         F.lead("snapshot").over(w).alias("new_snapshot")) \
-        .filter(F.col("new_snapshot").isNotNull())
+    return targets.agg(F.array_sort(F.collect_set("snapshot"))).scalar()
 
 
 def consecutive_target_changes(targets: DataFrame) -> DataFrame:
@@ -129,10 +140,12 @@ def consecutive_target_changes(targets: DataFrame) -> DataFrame:
     as the new side), and one full outer join keyed by (pair, measure) compares
     all pairs at once.
     """
-    clean = clean_targets(targets, None)
-    pairs = snapshot_pairs(targets)
-    old = clean.join(pairs, clean["snapshot"] == pairs["old_snapshot"]).drop("snapshot")
-    new = clean.join(pairs, clean["snapshot"] == pairs["new_snapshot"]).drop("snapshot")
+    labels = snapshot_labels(targets)
+    clean = clean_targets(targets, None).withColumn("rank", F.array_position(labels, F.col("snapshot")).cast("int"))
+    old = clean.withColumn("old_snapshot", F.col("snapshot")) \
+        .withColumn("new_snapshot", F.get(labels, F.col("rank"))).filter("new_snapshot IS NOT NULL")
+    new = clean.withColumn("old_snapshot", F.get(labels, F.col("rank") - 2)) \
+        .withColumn("new_snapshot", F.col("snapshot")).filter("old_snapshot IS NOT NULL")
     out = compare_snapshots(old, new, extra_keys=["old_snapshot", "new_snapshot"]) \
         .filter(F.col("diff") | F.col("diff_fy"))
     return conform(out, "old_snapshot string, new_snapshot string, service_id string, type string, "
@@ -140,36 +153,26 @@ def consecutive_target_changes(targets: DataFrame) -> DataFrame:
                         "target_cy_new double, target_fy_new double, diff boolean, diff_fy boolean")
 
 
-def snapshot_ranks(targets: DataFrame) -> DataFrame:
-    """(snapshot, rank): the distinct labels numbered in sort (time) order.
-
-    The window runs over the distinct labels only (a handful of export dates).
-    """
-    return targets.select("snapshot").distinct() \
-        .withColumn("rank", F.dense_rank().over(Window.orderBy("snapshot")))
-
-
 def target_history(targets: DataFrame) -> DataFrame:
     """Per measure key over all cleaned snapshots: presence, first and last snapshot,
     whether the calendar-year target ever changed, and its latest value.
 
     First one row per (key, snapshot), then one per key. Snapshots are handled
     by their integer rank in time order, so both aggregations are hash
-    aggregations with map-side partial steps; the labels are joined back at the
-    end from the small rank table.
+    aggregations with map-side partial steps.
     """
-    ranks = snapshot_ranks(targets)
-    clean = clean_targets(targets, None).join(ranks, "snapshot") \
-        .withColumn("cy", F.coalesce(F.col("target_cy"), F.lit(0.0)))
+    labels = snapshot_labels(targets)
+    clean = clean_targets(targets, None).select(
+        *DIFF_KEYS, F.array_position(labels, F.col("snapshot")).cast("int").alias("rank"),
+        F.coalesce("target_cy", F.lit(0.0)).alias("cy")).filter("rank > 0")
     per_snap = clean.groupBy(*DIFF_KEYS, "rank").agg(F.min("cy").alias("lo"), F.max("cy").alias("hi"))
     per_key = per_snap.groupBy(*DIFF_KEYS).agg(
         F.count(F.lit(1)).alias("snapshots_present"),
         F.min("rank").alias("first_rank"), F.max("rank").alias("last_rank"),
         (F.min("lo") != F.max("hi")).alias("ever_changed"),
         F.max_by("hi", "rank").alias("latest_target_cy"))
-    first = ranks.select(F.col("rank").alias("first_rank"), F.col("snapshot").alias("first_snapshot"))
-    last = ranks.select(F.col("rank").alias("last_rank"), F.col("snapshot").alias("last_snapshot"))
-    out = per_key.join(first, "first_rank").join(last, "last_rank")
+    out = per_key.withColumn("first_snapshot", F.get(labels, F.col("first_rank") - 1)) \
+        .withColumn("last_snapshot", F.get(labels, F.col("last_rank") - 1))
     return conform(out, "service_id string, type string, pmid string, snapshots_present bigint, "
                         "first_snapshot string, last_snapshot string, ever_changed boolean, "
                         "latest_target_cy double")
@@ -246,6 +249,18 @@ def target_comparison_job(spark: SparkSession, data_dir: str, old: str = "2024-0
     return spark.read.parquet(path)
 
 
+def export_comparison_job(spark: SparkSession, data_dir: str, old_export: str, new_export: str, year: int,
+                          out_dir: str) -> DataFrame:
+    """Compare two CSV exports of the performance site and publish the 'Diff Targets' table.
+
+    ``year`` is the year that the exports' target columns are named after.
+    """
+    old, new = (read_target_export(spark, path, "", year) for path in (old_export, new_export))
+    path = f"{out_dir}/diff_targets"
+    compare_exports(old, new, _approps(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def consecutive_target_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return consecutive_target_changes(_targets(spark, data_dir))
 

@@ -2,10 +2,10 @@
 
 Spark's CSV defaults trim spaces on write, escape quotes with a backslash and
 read an empty string back as NULL. The options here keep leading and trailing
-spaces, double embedded quotes, allow multi-line cells and write timestamps
-with microseconds. NULL is written as the marker ``\\N``; a text value that
-starts with a backslash gets one more on write and loses it on read, so no
-value can be mistaken for the marker and an empty string stays empty.
+spaces, double embedded quotes and write timestamps with microseconds. NULL is
+written as the marker ``\\N``, and backslashes and line breaks in a text as other
+markers. So no value can be mistaken for NULL, an empty string stays empty, and
+every line is a record: Spark can split large files over tasks.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ CSV_OPTIONS = {
     "nullValue": NULL_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
     "encoding": "UTF-8",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -33,12 +32,21 @@ CSV_OPTIONS = {
 }
 
 
+#: Characters that would end a record or start a mark, and what stands for them.
+ESCAPES = {"\\": "\\s", "\n": "\\n", "\r": "\\r"}
+
+
 def _escape(c):
-    return F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)
+    for character, mark in ESCAPES.items():
+        c = F.replace(c, F.lit(character), F.lit(mark))
+    return c
 
 
 def _unescape(c):
-    return F.when(c.startswith("\\"), F.substring(c, 2, 1 << 30)).otherwise(c)
+    # Backslashes last, so that those of a text form no mark with what follows them.
+    for character, mark in reversed(ESCAPES.items()):
+        c = F.replace(c, F.lit(mark), F.lit(character))
+    return c
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:

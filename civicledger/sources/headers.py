@@ -1,54 +1,16 @@
-"""Standard names for the drifting headers of exported files.
+"""Standard names for the headers of the performance site's target export.
 
-Roster exports spell headers differently from year to year ('Job  Number' with
-two spaces, 'JOB NUMBER'; 'SI ID Name', 'SI ID NAME', 'SI NAME'). The
-performance site's target export names the measure column 'Priority Measure'
-and the two target columns after the year ('2024' for the calendar year,
-'FY 2024' for the fiscal year). Headers are folded (case, spacing,
-punctuation) and then looked up here.
+The export names the measure column 'Priority Measure' and the two target columns
+after the year ('2024' for the calendar year, 'FY 2024' for the fiscal year).
+Headers are folded (case, spacing, punctuation) and then looked up here.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from civicledger.operators.columns import normalize_headers
-from civicledger.operators.rows import union_many
 from civicledger.sources.csv_text import read_export_csv
-from civicledger.sources.tables import SCHEMAS, conform, schema_of
-
-# Folded raw header -> standard column name, where folding alone does not give the name.
-ROSTER_HEADER_ALIASES = {
-    "si_id_name": "si_name",
-    "row_id": "roster_row_id",
-    "position_row_id": "roster_row_id",
-    "salary": "annual_salary",
-}
-
-
-def normalize_yearly(frames: Mapping[int, DataFrame], table: str = "roster_positions",
-                     aliases: Mapping[str, str] = ROSTER_HEADER_ALIASES) -> DataFrame:
-    """Stack yearly exports after mapping each one's headers to the standard names.
-
-    The fiscal year comes from the mapping key when an export has no ``fy``
-    column. The result has the table's declared schema; a column absent from
-    every export is NULL.
-    """
-    parts = []
-    for year, df in frames.items():
-        norm = normalize_headers(df, dict(aliases))
-        if "fy" not in norm.columns:
-            norm = norm.withColumn("fy", F.lit(year))
-        parts.append(norm)
-    stacked = union_many(parts)
-    for field in schema_of(table).fields:
-        if field.name not in stacked.columns:
-            stacked = stacked.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return conform(stacked, SCHEMAS[table])
-
+from civicledger.sources.tables import schema_of
 
 # Folded target-export header -> standard column name. The legacy 'Service ID'
 # column holds the site's service code, not the three-digit service ID.

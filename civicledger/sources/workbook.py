@@ -1,155 +1,150 @@
-"""Spreadsheet workbooks (.xlsx) as a Spark source.
-
-A folder of workbooks is listed with the ``binaryFile`` source and decoded on
-the executors with ``mapInPandas``, one file per row, so the scan runs in
-parallel across files (a single workbook cannot be split). Decoding uses only
-``zipfile`` and ``xml.etree``: shared and inline strings, numbers, booleans,
-sparse rows and cells, and cached values of formula cells are read. The first
-row of the chosen sheet is the header; headers are folded and mapped to the
-declared schema's names, and cells are converted to the declared types.
+"""Yearly position files: spreadsheet workbooks and exported records.
+
+Both carry each year's own headers ('Job  Number', 'JOB NUMBER'; 'Program ID',
+'Service ID'), in varying order. A record's cells are looked up by the standard
+name of their header, so the years end up in one table with declared types.
+
+A workbook is a zip archive of XML files. Python only takes the wanted files out
+of the archive; Spark parses them and does the rest.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
 import io
-import re
 import zipfile
-import xml.etree.ElementTree as ET
+import zlib
 from collections.abc import Iterator
+from functools import reduce
+from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-
-from civicledger.operators.columns import fold_header
-
-NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-      "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-      "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
-EXCEL_EPOCH = dt.datetime(1899, 12, 30)
-
-
-def _col_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
-
-
-def _sheet_path(zf: zipfile.ZipFile, sheet: str | None) -> str:
-    wb = ET.fromstring(zf.read("xl/workbook.xml"))
-    sheets = wb.findall("m:sheets/m:sheet", NS)
-    if not sheets:
-        raise ValueError("workbook has no sheets")
-    chosen = sheets[0] if sheet is None else next((s for s in sheets if s.get("name") == sheet), None)
-    if chosen is None:
-        return ""
-    rid = chosen.get(f"{{{NS['r']}}}id")
-    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    target = next(r.get("Target") for r in rels.findall("pr:Relationship", NS) if r.get("Id") == rid)
-    return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-
-
-def read_sheet(content: bytes, sheet: str | None = None) -> list[list[object]]:
-    """Rows of one sheet as lists of raw cell values (str, float, bool or None)."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        path = _sheet_path(zf, sheet)
-        if not path:
-            return []
-        shared = []
-        if "xl/sharedStrings.xml" in zf.namelist():
-            sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.findall("m:si", NS)]
-        root = ET.fromstring(zf.read(path))
-    rows = []
-    for row in root.iter(f"{{{NS['m']}}}row"):
-        values: dict[int, object] = {}
-        for i, c in enumerate(row.findall("m:c", NS)):
-            idx = _col_index(c.get("r")) if c.get("r") else i
-            kind = c.get("t", "n")
-            v = c.find("m:v", NS)
-            if kind == "inlineStr":
-                is_ = c.find("m:is", NS)
-                values[idx] = _text(is_) if is_ is not None else None
-            elif v is None or v.text is None:
-                values[idx] = None
-            elif kind == "s":
-                values[idx] = shared[int(v.text)]
-            elif kind == "b":
-                values[idx] = v.text == "1"
-            elif kind in ("str", "e"):
-                values[idx] = v.text
-            else:
-                values[idx] = v.text if "." in v.text or "E" in v.text or "e" in v.text else int(v.text)
-        width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
-    return rows
-
-
-def _convert(value, dtype: T.DataType):
-    if value is None or value == "":
-        return None if not isinstance(dtype, T.StringType) else value
-    if isinstance(dtype, T.StringType):
-        return value if isinstance(value, str) else str(value)
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
-        return int(decimal.Decimal(str(value)))
-    if isinstance(dtype, T.DecimalType):
-        return decimal.Decimal(str(value)).quantize(decimal.Decimal(1).scaleb(-dtype.scale))
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return float(value)
-    if isinstance(dtype, T.BooleanType):
-        return value if isinstance(value, bool) else str(value).strip().lower() in ("true", "1", "yes")
-    if isinstance(dtype, T.TimestampType):
-        if isinstance(value, str) and not re.fullmatch(r"[0-9.]+", value):
-            ts = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
-            return ts.astimezone(dt.timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
-        return EXCEL_EPOCH + dt.timedelta(days=float(value))
-    if isinstance(dtype, T.DateType):
-        if isinstance(value, str) and "-" in value:
-            return dt.date.fromisoformat(value[:10])
-        return (EXCEL_EPOCH + dt.timedelta(days=float(value))).date()
-    return value
-
-
-def sheet_records(content: bytes, schema: T.StructType, sheet: str | None = None,
-                  aliases: dict[str, str] | None = None) -> pd.DataFrame:
-    """One workbook's sheet as a frame with the declared schema's columns."""
-    rows = read_sheet(content, sheet)
-    names = [f.name for f in schema.fields]
-    if not rows:
-        return pd.DataFrame({n: pd.Series([], dtype=object) for n in names})
-    folded_aliases = {fold_header(k): v for k, v in (aliases or {}).items()}
-    header = [folded_aliases.get(fold_header(str(h or "")), fold_header(str(h or ""))) for h in rows[0]]
-    position = {h: i for i, h in enumerate(header) if h}
-    out = {}
-    for f in schema.fields:
-        i = position.get(f.name)
-        out[f.name] = pd.Series(
-            [_convert(r[i] if i is not None and i < len(r) else None, f.dataType) for r in rows[1:]],
-            dtype=object)
-    return pd.DataFrame(out)
-
-
-def scan_workbooks(spark: SparkSession, folder: str, schema: T.StructType, sheet: str | None = None,
-                   aliases: dict[str, str] | None = None, pattern: str = "*.xlsx") -> DataFrame:
-    """Load one sheet (by name, or the first) of every workbook in a folder into one table.
-
-    Workbooks lacking the named sheet contribute no rows. Columns missing from
-    a workbook's header are NULL.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern) \
-        .option("recursiveFileLookup", "true").load(folder).select("content")
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from civicledger.sources.tables import table_path
+
+#: Headers that do not give the standard name by themselves, folded.
+HEADER_NAMES = {"si_id_name": "si_name", "service_id": "program_id", "service_name": "program_name",
+                "salary": "annual_salary"}
+POSITION_COLUMNS = {"agency_id": "bigint", "agency_name": "string", "program_id": "bigint", "program_name": "string",
+                    "fund_id": "bigint", "job_number": "string", "funding": "string", "si_name": "string"}
+PAY_COLUMNS = {"annual_salary": "decimal(18,2)", "start_date": "date"}
+
+TEXT = "t string, r array<struct<t string>>"
+SHEET = f"sheetData struct<row array<struct<_r int, c array<struct<_r string, _t string, v string, is struct<{TEXT}>>>>>>"
+STRINGS = f"si array<struct<{TEXT}>>"
+XML_OPTIONS = {"ignoreSurroundingSpaces": "false"}
+RELATION = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+
+def standard_name(header: Column) -> Column:
+    """The standard column name of a header as spelled in some year's file."""
+    folded = F.btrim(F.regexp_replace(F.lower(header), "[^0-9a-z]+", "_"), F.lit("_"))
+    return reduce(lambda name, pair: F.when(folded == pair[0], pair[1]).otherwise(name), HEADER_NAMES.items(), folded)
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def typed(cell: Column, kind: str) -> Column:
+    """A cell's text as a value; empty text and text of another type are NULL."""
+    cell = F.when(cell != "", cell)
+    if kind == "date":
+        # Workbooks count days from the end of 1899.
+        return F.date_add(F.lit("1899-12-30").cast("date"), cell.try_cast("double").try_cast("int"))
+    return cell.try_cast("decimal(22,2)").try_cast(kind) if kind == "bigint" else cell.try_cast(kind)
+
+
+def position_records(records: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
+    """``keys`` and the declared columns of records given as ``headers`` and ``cells``.
+
+    A column whose header is absent, or whose cell the record lacks, is NULL. Of two
+    headers with one standard name, the first counts.
+    """
+    named = records.withColumn("headers", F.transform("headers", standard_name))
+    return named.select(*keys, *[
+        typed(F.get("cells", F.array_position("headers", F.lit(name)).cast("int") - 1), kind).alias(name)
+        for name, kind in columns.items()])
+
+
+def workbook_parts(content: bytes, sheet_name: str | None) -> tuple[str | None, str | None, str | None]:
+    """The XML of the named sheet, or the first, that of the shared texts, and what went wrong."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            sheets = {s.get("name"): s.get(RELATION)
+                      for s in ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")}
+            wanted = sheets.get(sheet_name) if sheet_name is not None else next(iter(sheets.values()), None)
+            if wanted is None:
+                return None, None, "no_such_sheet"
+            targets = {r.get("Id"): r.get("Target")
+                       for r in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))}
+            target = targets[wanted]
+            sheet = archive.read(target[1:] if target.startswith("/") else f"xl/{target}").decode()
+            shared = "xl/sharedStrings.xml"
+            return sheet, archive.read(shared).decode() if shared in archive.namelist() else None, None
+    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, UnicodeDecodeError, ElementTree.ParseError):
+        return None, None, "unreadable"
+
+
+def opened_workbooks(workbooks: DataFrame) -> DataFrame:
+    """``workbook_id``, ``fy``, ``file_name``, ``sheet``, ``shared`` and ``problem`` per workbook."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for content in batch["content"]:
-                yield sheet_records(bytes(content), schema, sheet, aliases)
+            for i, row in enumerate(batch.itertuples(index=False)):
+                name = None if pd.isna(row.sheet_name) else row.sheet_name
+                parts = workbook_parts(row.content or b"", name)
+                yield batch[["workbook_id", "fy", "file_name"]].iloc[i:i + 1].assign(
+                    **dict(zip(("sheet", "shared", "problem"), parts)))
+
+    return workbooks.select("workbook_id", "fy", "file_name", "sheet_name", "content").mapInPandas(
+        run, "workbook_id long, fy int, file_name string, sheet string, shared string, problem string")
+
+
+def cell_text(text: Column) -> Column:
+    """Plain text, or the joined pieces of formatted text."""
+    return F.coalesce(text["t"], F.array_join(text["r"]["t"], ""))
+
+
+def scan_workbooks(workbooks: DataFrame) -> DataFrame:
+    """The positions in the wanted sheet of every readable workbook, one row per sheet row.
+
+    The sheet's first row holds the headers. Rows without a value are left out.
+    ``rejected_workbooks`` lists the workbooks that give no rows.
+    """
+    parsed = opened_workbooks(workbooks).filter("problem IS NULL").select(
+        "workbook_id", F.from_xml("sheet", SHEET, XML_OPTIONS)["sheetData"]["row"].alias("rows"),
+        F.transform(F.from_xml("shared", STRINGS, XML_OPTIONS)["si"], cell_text).alias("texts"), "fy")
+
+    def value(cell: Column) -> Column:
+        return (F.when(cell["_t"] == "s", F.get("texts", cell["v"].cast("int")))
+                .when(cell["_t"] == "inlineStr", cell_text(cell["is"])).otherwise(cell["v"]))
+
+    def place(cell: Column, i: Column) -> Column:
+        # The column's letters; files may leave them out and give every cell instead.
+        return F.coalesce(F.regexp_extract(cell["_r"], "^[A-Z]+", 0), i.cast("string"))
+
+    first = F.get("rows", F.lit(0))["c"]
+    rows = parsed.select("workbook_id", "fy", "texts", F.transform(first, value).alias("headers"),
+                         F.transform(first, place).alias("places"), F.posexplode("rows").alias("i", "row")).filter("i > 0")
+    records = rows.select(
+        "workbook_id", "fy", F.coalesce(F.col("row")["_r"], F.col("i") + 1).alias("sheet_row"), "headers",
+        F.transform("places", lambda p: value(F.get(
+            F.filter(F.col("row")["c"], lambda c, i: place(c, i) == p), F.lit(0)))).alias("cells"))
+    return position_records(records.filter(F.exists("cells", lambda c: F.coalesce(c != "", F.lit(False)))),
+                            ["workbook_id", "fy", "sheet_row"], POSITION_COLUMNS | PAY_COLUMNS)
+
+
+def rejected_workbooks(workbooks: DataFrame) -> DataFrame:
+    """Workbooks that cannot be read or lack the named sheet, to be asked for again."""
+    return opened_workbooks(workbooks).filter("problem IS NOT NULL").select("workbook_id", "fy", "file_name", "problem")
+
+
+def scan_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_workbooks(spark.read.parquet(table_path(data_dir, "position_workbooks")))
+
+
+def rejected_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rejected_workbooks(spark.read.parquet(table_path(data_dir, "position_workbooks")))
+
 
-    return files.mapInPandas(decode, schema)
+def exported_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All exported position records under the standard column names."""
+    exports = spark.read.parquet(table_path(data_dir, "roster_exports"))
+    return position_records(exports, ["export_row_id", "fy"], POSITION_COLUMNS)

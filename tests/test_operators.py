@@ -1,7 +1,5 @@
 """Generic operators and column functions, on small made-up frames with odd rows."""
 
-import io
-import zipfile
 from decimal import Decimal
 
 import pytest
@@ -148,48 +146,3 @@ def test_strict_mean_is_null_with_any_missing(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", None), ("b", 2.0), ("b", 4.0)], "k string, v double")
     got = {r.k: r.m for r in df.groupBy("k").agg(fn.strict_mean("v").alias("m")).collect()}
     assert got == {"a": None, "b": 3.0}
-
-
-def _tiny_workbook() -> bytes:
-    # A made-up two-sheet workbook: shared and inline strings, a sparse row and a formula cell.
-    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    files = {
-        "xl/workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
-                           '<sheet name="Cover" sheetId="1" r:id="rId1"/>'
-                           '<sheet name="Data" sheetId="2" r:id="rId2"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels":
-            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-            f'<Relationship Id="rId1" Type="{rel}/worksheet" Target="worksheets/a.xml"/>'
-            f'<Relationship Id="rId2" Type="{rel}/worksheet" Target="worksheets/b.xml"/></Relationships>',
-        "xl/sharedStrings.xml": f'<sst xmlns="{main}"><si><t>Job  Number</t></si><si><t>SALARY</t></si>'
-                                '<si><t>Name</t></si><si><r><t>Ann</t></r><r><t>e</t></r></si></sst>',
-        "xl/worksheets/a.xml": f'<worksheet xmlns="{main}"><sheetData/></worksheet>',
-        "xl/worksheets/b.xml": (
-            f'<worksheet xmlns="{main}"><sheetData>'
-            '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c></row>'
-            '<row r="2"><c r="A2" t="inlineStr"><is><t>00012</t></is></c>'
-            '<c r="B2"><f>1+1</f><v>1234.5</v></c><c r="C2" t="s"><v>3</v></c></row>'
-            '<row r="4"><c r="C4" t="inlineStr"><is><t> spaced </t></is></c></row>'
-            '</sheetData></worksheet>'),
-    }
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as zf:
-        for name, text in files.items():
-            zf.writestr(name, text)
-    return buf.getvalue()
-
-
-def test_workbook_scan_reads_named_sheet(spark, scratch):
-    from pyspark.sql import types as T
-
-    from civicledger.sources.workbook import read_sheet, scan_workbooks
-    content = _tiny_workbook()
-    assert read_sheet(content, "Cover") == []
-    assert read_sheet(content, "Missing") == []
-    with open(f"{scratch}/a.xlsx", "wb") as fh:
-        fh.write(content)
-    schema = T._parse_datatype_string("job_number string, annual_salary decimal(18,2), name string, fy int")
-    out = scan_workbooks(spark, scratch, schema, sheet="Data", aliases={"salary": "annual_salary"}).collect()
-    assert [tuple(r) for r in out] == [("00012", Decimal("1234.50"), "Anne", None),
-                                       (None, None, " spaced ", None)]
