@@ -25,7 +25,7 @@ def _budget_summary(spark, a):
 
 def _target_comparison(spark, a):
     if a.old_export:
-        targets.export_comparison_job(spark, a.data, a.old_export, a.new_export, a.export_year, a.out)
+        targets.compare_export_files(spark, a.data, a.old_export, a.new_export, a.export_year, a.out)
         return
     targets.target_comparison_job(spark, a.data, old=a.old, new=a.new, out_dir=a.out)
 

@@ -255,12 +255,11 @@ def stage_latest_responses(spark: SparkSession, responses: DataFrame, folder: st
 
     The services, measures and values levels each read only their endpoint's
     folder of this table instead of scanning every stored response (bodies
-    included) again; picking the latest fetch of a request that has one fetch
-    gives the same fetch, so every job gives the same result on it.
+    included) again. The column ``records`` tells them that no fetch is left to rule out.
     """
-    api.latest_usable(responses).drop("records").write.mode("overwrite") \
+    api.latest_usable(responses).write.mode("overwrite") \
         .partitionBy("endpoint").parquet(folder)
-    return spark.read.schema(schema_of("api_responses")).parquet(folder)
+    return spark.read.schema(schema_of("api_responses").add("records", "long")).parquet(folder)
 
 
 def _extract_read_schema(base_year: int) -> T.StructType:

@@ -249,7 +249,7 @@ def target_comparison_job(spark: SparkSession, data_dir: str, old: str = "2024-0
     return spark.read.parquet(path)
 
 
-def export_comparison_job(spark: SparkSession, data_dir: str, old_export: str, new_export: str, year: int,
+def compare_export_files(spark: SparkSession, data_dir: str, old_export: str, new_export: str, year: int,
                           out_dir: str) -> DataFrame:
     """Compare two CSV exports of the performance site and publish the 'Diff Targets' table.
 

@@ -51,10 +51,13 @@ def latest_usable(responses: DataFrame, endpoint: str | None = None) -> DataFram
     filter, which Spark turns into a per-partition group limit before the
     shuffle, so only each task's best fetch per request crosses the network.
     Records are counted before it, so a caller that needs no bodies moves none.
+    Rows that have their count in ``records`` went through this before and stay.
     """
     df = responses
     if endpoint is not None:
         df = df.filter(F.col("endpoint") == endpoint)
+    if "records" in df.columns:
+        return df
     df = df.filter(is_usable()).withColumn("records", record_count().cast("bigint"))
     w = Window.partitionBy(*REQUEST_KEYS).orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
     return df.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1) \

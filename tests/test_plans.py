@@ -8,6 +8,7 @@ writing plans are built from the same functions, which are checked directly here
 """
 
 import inspect
+import re
 
 import pytest
 
@@ -26,13 +27,6 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("module,name,job", JOBS, ids=[f"{m}.{n}" for m, n, _ in JOBS])
-def test_plan_stays_on_the_jvm_without_cartesian_steps(spark, sf_small, module, name, job):
-    plan = plan_text(job(spark, sf_small))
-    found = [op for op in FORBIDDEN if op in plan]
-    assert not found, f"{module}.{name}: {found}\n{plan}"
-
-
 # Jobs whose sort-based aggregation runs only over already-aggregated rows (text
 # minimums over a few thousand service rows, or per-spelling counts).
 SORT_AGGREGATE_ON_SMALL_ROWS = {"services.service_budget_job", "services.service_html_job",
@@ -40,11 +34,19 @@ SORT_AGGREGATE_ON_SMALL_ROWS = {"services.service_budget_job", "services.service
 
 
 @pytest.mark.parametrize("module,name,job", JOBS, ids=[f"{m}.{n}" for m, n, _ in JOBS])
-def test_row_level_aggregation_is_hash_based(spark, sf_small, module, name, job):
-    if f"{module}.{name}" in SORT_AGGREGATE_ON_SMALL_ROWS:
-        pytest.skip("sort aggregation over aggregated rows only")
+def test_plan_stays_on_the_jvm_and_aggregates_by_hash(spark, sf_small, module, name, job):
+    plan = plan_text(job(spark, sf_small))
+    forbidden = FORBIDDEN if f"{module}.{name}" in SORT_AGGREGATE_ON_SMALL_ROWS else (*FORBIDDEN, "SortAggregate")
+    found = [op for op in forbidden if op in plan]
+    assert not found, f"{module}.{name}: {found}\n{plan}"
+
+
+@pytest.mark.parametrize("job", [targets.consecutive_target_changes_job, targets.target_history_job])
+def test_no_rows_are_shuffled_by_snapshot_alone(spark, sf_small, job):
     plan = plan_text(job(spark, sf_small))
-    assert "SortAggregate" not in plan, f"{module}.{name}\n{plan}"
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    # The list of labels itself comes from a subquery without a shuffle by key.
+    assert keys and all("pmid" in k or "target_row_id" in k or "service_id" in k for k in keys), keys
 
 
 def test_every_plan_module_has_jobs():
