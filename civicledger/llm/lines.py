@@ -1,6 +1,6 @@
 """Removes lines that nearly repeat, keeping one of each group over all documents.
 
-Lines are compared by the sets of their shingles of ``SHINGLE`` bytes. MinHash
+Lines are compared by the sets of their shingles of ``SHINGLE`` characters. MinHash
 signatures in bands propose which lines to compare, the exact Jaccard similarity of
 the sets decides, and linked lines form groups. Spark spreads the lines and deals the
 buckets of the bands to tasks; signatures and comparisons run in numpy there.
@@ -21,9 +21,11 @@ from civicledger.session import cut_lineage
 from civicledger.sources.tables import table_path
 
 SIMILARITY = 0.8
-#: Bytes in a shingle, which fit one 64-bit number; bands of a signature and minima in a
-#: band: 97% of the pairs just at the similarity agree in a band, 99.9% of those at 0.9.
-SHINGLE, BANDS, MINIMA = 8, 7, 4
+#: Characters in a shingle: lines of 50 characters are still similar with one changed.
+SHINGLE = 5
+#: Bands of a signature and minima in a band: 97% of the pairs just at the similarity
+#: agree in a band, 99.9% of those at 0.9.
+BANDS, MINIMA = 7, 4
 #: Bytes that are hashed at a time.
 PIECE_BYTES = 1 << 20
 #: Bytes of lines that are compared with as many others in one task, what a line weighs
@@ -38,7 +40,8 @@ def spread_lines(documents: DataFrame) -> DataFrame:
     that is not blank."""
     return (documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
             .filter(F.trim("line") != "")
-            .select("doc_id", "place", F.xxhash64("line").alias("key"), F.encode("line", "UTF-8").alias("line")))
+            .select("doc_id", "place", F.xxhash64("line").alias("key"),
+                    F.encode(F.make_valid_utf8("line"), "UTF-8").alias("line")))
 
 
 def mixed(numbers: np.ndarray) -> np.ndarray:
@@ -47,21 +50,32 @@ def mixed(numbers: np.ndarray) -> np.ndarray:
     return (numbers ^ (numbers >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def shingles(data: bytes) -> np.ndarray:
-    """The shingle that begins at each byte, as a number."""
-    return np.ndarray(len(data) - SHINGLE + 1, "<u8", data, strides=(1,))
+def characters(data: bytes) -> np.ndarray:
+    """The characters of UTF-8 text, as numbers."""
+    return np.frombuffer(data, np.uint8) if data.isascii() else np.frombuffer(data.decode().encode("utf-32-le"), "<u4")
+
+
+def shingles(text: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the shingle that begins at each character."""
+    count = len(text) - SHINGLE + 1
+    hashes = text[:count].astype(np.uint64)
+    for i in range(1, SHINGLE):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += text[i:i + count]
+    return hashes
 
 
 def signatures(lines: list[bytes]) -> np.ndarray:
     """The bands of each line's MinHash signature; lines are no shorter than a shingle."""
     data = b"".join(lines)
-    ends = np.cumsum([len(line) for line in lines])
+    text, ends = characters(data), np.cumsum([len(line) for line in lines])
+    if len(text) < len(data):
+        ends = np.cumsum(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)[ends - 1]
     # Segments alternate between a line's shingles and those that reach into the next line.
     cuts = np.column_stack([np.append(0, ends[:-1]), ends - SHINGLE + 1]).ravel()[:-1]
-    windows = shingles(data)
-    hashes = np.empty(len(windows), np.uint32)
-    for i in range(0, len(windows), PIECE_BYTES):
-        hashes[i:i + PIECE_BYTES] = mixed(windows[i:i + PIECE_BYTES]) >> np.uint64(32)
+    hashes = np.empty(len(text) - SHINGLE + 1, np.uint32)
+    for i in range(0, len(hashes), PIECE_BYTES):
+        hashes[i:i + PIECE_BYTES] = mixed(shingles(text[i:i + PIECE_BYTES + SHINGLE - 1])) >> np.uint64(32)
     draws = np.random.default_rng(0).integers(0, 1 << 32, (BANDS, MINIMA), np.uint32)
     bands = np.empty((len(lines), BANDS), np.uint64)
     turned = np.empty_like(hashes)
@@ -86,7 +100,7 @@ def signed_lines(lines: DataFrame) -> DataFrame:
                 out = pd.DataFrame(signatures(rows["line"].tolist()), rows.index, names)
                 yield out.assign(key=rows["key"], bytes=size[rows.index])
 
-    signed = (lines.filter(F.length("line") >= SHINGLE).select("key", "line")
+    signed = (lines.filter(F.length(F.decode("line", "UTF-8")) >= SHINGLE).select("key", "line")
               .mapInPandas(run, ", ".join(f"{n} long" for n in [*names, "key", "bytes"])))
     return signed.distinct().select("key", "bytes", F.array(*names).alias("bands"))
 
@@ -115,7 +129,7 @@ def linked_lines(block: pd.DataFrame) -> pd.DataFrame:
     """Links that join all similar lines of a block that share a ``band``."""
     number, keys = pd.factorize(block["key"])
     first = np.unique(number, return_index=True)[1]
-    sets = [np.unique(shingles(line)) for line in block["line"].iloc[first]]
+    sets = [np.unique(shingles(characters(line))) for line in block["line"].iloc[first]]
     labels = np.arange(len(keys))
     for members in pd.Series(number).groupby(block["band"].to_numpy()).agg(list):
         members = np.array(members)

@@ -1,9 +1,10 @@
+import random
+
 from civicledger.llm import lines
 
 
 def shingles(line):
-    data = line.encode()
-    return {data[i:i + lines.SHINGLE] for i in range(len(data) - lines.SHINGLE + 1)}
+    return {line[i:i + lines.SHINGLE] for i in range(len(line) - lines.SHINGLE + 1)}
 
 
 def slow_groups(texts):
@@ -41,6 +42,19 @@ def test_one_line_of_each_group_stays(table, sentence):
     assert wrong <= 1
 
 
+def test_one_changed_letter_in_a_short_line(table):
+    """Lines of 50 to 80 characters in three scripts, each with a copy that differs in one."""
+    alphabets = ["abcdefghijklmnopqrstuvwxyz ", "àâçéèêëîïôûùüÿœæ ñáíóú", "абвгдежзиклмнопрстуфхцчшщыэюя "]
+    draws, rows = random.Random(3), []
+    for i in range(93):
+        line = "(" + "".join(draws.choices(alphabets[i % 3], k=48 + i // 3)) + ")"
+        at = len(line) // 2
+        rows += [(2 * i, line, "en", "a"), (2 * i + 1, f"{line[:at]}#{line[at + 1:]}", "en", "a")]
+    got = {r.doc_id: r.dropped for r in lines.drop_repeated_lines(table(rows)).collect()}
+    assert all(got[i] == 0 for i in range(0, 186, 2))
+    assert sum(got[i] for i in range(1, 186, 2)) >= 90
+
+
 def test_odd_rows(odd_documents):
     got = lines.drop_repeated_lines(odd_documents)
     assert got.columns == [*odd_documents.columns, "dropped"]
