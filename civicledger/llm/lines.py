@@ -23,14 +23,16 @@ from civicledger.sources.tables import table_path
 SIMILARITY = 0.8
 #: Characters in a shingle: lines of 50 characters are still similar with one changed.
 SHINGLE = 5
-#: Bands of a signature and minima in a band: 97% of the pairs just at the similarity
-#: agree in a band, 99.9% of those at 0.9.
-BANDS, MINIMA = 7, 4
+#: Bands of a signature and minima in a band: 99.8% of the pairs just at the similarity
+#: agree in a band.
+BANDS, MINIMA = 12, 4
 #: Bytes that are hashed at a time.
 PIECE_BYTES = 1 << 20
 #: Bytes of lines that are compared with as many others in one task, what a line weighs
 #: beside its bytes, and shingles that are counted at a time.
 BLOCK_BYTES, LINE_BYTES, COLUMNS = 2 << 20, 1024, 4096
+#: Buckets that are sent to every task; more are joined by shuffling.
+BUCKETS = 1_000_000
 #: Bytes of marks that are sent to every task; more are joined by shuffling.
 MARK_BYTES = 32 << 20
 
@@ -76,13 +78,15 @@ def signatures(lines: list[bytes]) -> np.ndarray:
     hashes = np.empty(len(text) - SHINGLE + 1, np.uint32)
     for i in range(0, len(hashes), PIECE_BYTES):
         hashes[i:i + PIECE_BYTES] = mixed(shingles(text[i:i + PIECE_BYTES + SHINGLE - 1])) >> np.uint64(32)
-    draws = np.random.default_rng(0).integers(0, 1 << 32, (BANDS, MINIMA), np.uint32)
+    # Odd factors order the hashes anew each time. Exclusive or would keep neighbours
+    # together, and the minima of a short line would often be the same shingle.
+    draws = np.random.default_rng(0).integers(0, 1 << 32, (BANDS, MINIMA), np.uint32) | np.uint32(1)
     bands = np.empty((len(lines), BANDS), np.uint64)
     turned = np.empty_like(hashes)
     for b in range(BANDS):
         band = np.full(len(lines), b, np.uint64)
         for draw in draws[b]:
-            np.bitwise_xor(hashes, draw, out=turned)
+            np.multiply(hashes, draw, out=turned)
             band = mixed(band ^ np.minimum.reduceat(turned, cuts)[::2])
         bands[:, b] = band
     return bands.view(np.int64)
@@ -150,6 +154,8 @@ def line_groups(lines: DataFrame) -> DataFrame:
     bands = signed.select("key", "bytes", F.explode("bands").alias("band"))
     buckets = (bands.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor("key").alias("lines"))
                .filter("n > 1").groupBy("n", "lines").agg(F.min("band").alias("band")).select("band"))
+    # Sent to the tasks, they spare the many bands of lines that are like no other a second shuffle.
+    buckets = sent_if_small(cut_lineage(buckets), BUCKETS)
     members = cut_lineage(bands.join(buckets, "band").withColumn("weight", F.col("bytes") + LINE_BYTES))
     cells = 1 + (members.agg(F.sum("weight")).first()[0] or 0) // BLOCK_BYTES
     dealt = deal_blocks(members.select("band", "key", "weight", F.pmod("band", F.lit(cells)).alias("cell")),

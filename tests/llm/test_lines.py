@@ -55,6 +55,15 @@ def test_one_changed_letter_in_a_short_line(table):
     assert sum(got[i] for i in range(1, 186, 2)) >= 90
 
 
+def test_pairs_just_at_the_similarity_are_compared():
+    """Random lines of 50 letters and copies with one changed: a similarity of 41 / 51."""
+    draws = random.Random(4)
+    ones = ["".join(draws.choices("abcdefghijklmnopqrstuvwxyz", k=50)) for _ in range(5000)]
+    others = [f"{line[:25]}#{line[26:]}" for line in ones]
+    found = [lines.signatures([line.encode() for line in side]) for side in (ones, others)]
+    assert (found[0] == found[1]).any(axis=1).mean() > 0.995
+
+
 def test_odd_rows(odd_documents):
     got = lines.drop_repeated_lines(odd_documents)
     assert got.columns == [*odd_documents.columns, "dropped"]
