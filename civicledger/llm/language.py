@@ -83,13 +83,17 @@ def position_probabilities(net: Network, windows: np.ndarray) -> np.ndarray:
     return softmax(scores.transpose(1, 0, 2))
 
 
-def gradients(net: Network, windows: np.ndarray, answers: np.ndarray) -> list[np.ndarray]:
-    """Backpropagation through time of the mean cross-entropy over all bytes."""
+def gradients(net: Network, windows: np.ndarray, answers: np.ndarray,
+              lengths: np.ndarray | None = None) -> list[np.ndarray]:
+    """Backpropagation through time of the mean cross-entropy over all bytes. With
+    ``lengths``, only so many bytes of each window count; the others are padding."""
     units, kept = net.recurrent.shape[2], ([], [])
     states = np.concatenate([read_windows(net, windows, d, kept[d]) for d in (0, 1)], axis=1)
     error = softmax((np.matmul(net.output, states) + net.offset[:, None]).transpose(1, 0, 2))
     error[answers, :, np.arange(len(answers))] -= 1
-    error = error.transpose(1, 0, 2) / windows.size
+    error = error.transpose(1, 0, 2) / (windows.size if lengths is None else int(lengths.sum()))
+    if lengths is not None:
+        error *= np.arange(len(windows))[:, None, None] < lengths
     grads = [np.zeros_like(w) for w in net.weights()]
     inputs, recurrent, bias, output, offset = grads
     output += np.einsum("tlb,tub->lu", error, states, optimize=True)
@@ -113,14 +117,16 @@ def gradients(net: Network, windows: np.ndarray, answers: np.ndarray) -> list[np
 
 
 def train(samples: list[tuple[str, bytes]], seed: int = 0) -> Network:
-    """A network for the languages of ``samples`` (language, bytes of one window
-    length). Languages are drawn equally often."""
+    """A network for the languages of ``samples`` (language, bytes of a window).
+    Shorter windows are padded. Languages are drawn equally often."""
     rng = np.random.default_rng(seed)
     languages = sorted({name for name, _ in samples})
     small = lambda *shape: (rng.standard_normal(shape) * 0.3).astype(np.float32)
     net = Network(languages, small(2, 256, 3 * UNITS), small(2, 3 * UNITS, UNITS), small(2, UNITS) * 0,
                   small(len(languages), 2 * UNITS), small(len(languages)) * 0)
-    windows = np.frombuffer(b"".join(data for _, data in samples), np.uint8).reshape(len(samples), -1)
+    lengths = np.array([len(data) for _, data in samples])
+    windows = np.frombuffer(b"".join(data.ljust(lengths.max(), b"\0") for _, data in samples), np.uint8)
+    windows = windows.reshape(len(samples), -1)
     known = np.array([languages.index(name) for name, _ in samples])
     members = [np.flatnonzero(known == i) for i in range(len(languages))]
     means, squares = ([np.zeros_like(w) for w in net.weights()] for _ in range(2))
@@ -128,7 +134,7 @@ def train(samples: list[tuple[str, bytes]], seed: int = 0) -> Network:
         answers = rng.integers(len(languages), size=BATCH)
         drawn = np.array([rng.choice(members[a]) for a in answers])
         rate = RATE * (1 - (step - 1) / STEPS)
-        for w, g, m, s in zip(net.weights(), gradients(net, windows[drawn].T, answers), means, squares):
+        for w, g, m, s in zip(net.weights(), gradients(net, windows[drawn].T, answers, lengths[drawn]), means, squares):
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
             w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
@@ -162,15 +168,15 @@ def fit(documents: DataFrame) -> Network | None:
     """Train on labelled documents that are not held out; None if there are none.
 
     Takes at most ``SAMPLE_DOCUMENTS`` documents a language, those with the
-    smallest ID hashes, and ``SAMPLE_WINDOWS`` windows of each.
+    smallest ID hashes, and ``SAMPLE_WINDOWS`` windows of each. A text shorter than
+    a window is one as a whole.
     """
     size = F.octet_length("text")
     starts = F.transform(F.sequence(F.lit(1), F.lit(SAMPLE_WINDOWS)), lambda i: F.substring(
-        F.encode("text", "UTF-8"), F.pmod(F.xxhash64("doc_id", i), size - SAMPLE_BYTES + 1).cast("int") + 1,
+        F.encode("text", "UTF-8"), F.pmod(F.xxhash64("doc_id", i), F.greatest(size - SAMPLE_BYTES, F.lit(0)) + 1).cast("int") + 1,
         F.lit(SAMPLE_BYTES)))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    rows = (documents.filter(~held_out() & F.col("lang").isNotNull() & (size >= SAMPLE_BYTES)
-                             & F.col("text").rlike(r"\p{L}"))
+    rows = (documents.filter(~held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
             .select("doc_id", "lang", starts.alias("windows")).withColumn("rank", rank)
             .filter(F.col("rank") <= SAMPLE_DOCUMENTS).orderBy("lang", "rank").collect())
     return train([(r.lang, bytes(w)) for r in rows for w in r.windows]) if rows else None
@@ -209,6 +215,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_identified(documents: DataFrame) -> DataFrame:
     """The documents whose text is in some language: null texts and those without
-    letters go."""
-    return (documents.withColumn("_found", predict(fit(documents))["lang"])
+    letters go. All others stay if there was nothing to learn from."""
+    net = fit(documents)
+    if net is None:
+        return documents.filter(F.col("text").rlike(r"\p{L}"))
+    return (documents.withColumn("_found", predict(net)["lang"])
             .filter(F.col("_found") != UNKNOWN).select(documents.columns))

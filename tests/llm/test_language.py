@@ -41,3 +41,17 @@ def test_odd_rows(odd_documents):
     assert got[7].lang == "en"
     assert {r.doc_id for r in language.keep_identified(odd_documents).collect()} == {4, 5, 6, 7, None}
     assert language.keep_identified(odd_documents.limit(0)).count() == 0
+
+
+def test_short_texts_are_learned_from(table):
+    """Made-up texts of under 64 bytes in two languages."""
+    words = {"en": ["the house", "with them", "this week", "which way"], "pl": ["że się", "był już", "nie może", "są też"]}
+    rows = [(i, f"{words[lang][i % 4]} {words[lang][i // 4 % 4]}", lang, "a") for i in range(80) for lang in [("en", "pl")[i % 3 % 2]]]
+    documents = table(rows)
+    found = documents.select("lang", language.predict(language.fit(documents))["lang"].alias("found")).collect()
+    assert np.mean([r.lang == r.found for r in found]) > 0.95
+
+
+def test_texts_stay_if_no_language_is_known(table):
+    documents = table([(1, "some words", None, "a"), (2, "12 !?", None, "a"), (3, None, None, "a"), (4, "слова", None, "a")])
+    assert {r.doc_id for r in language.keep_identified(documents).collect()} == {1, 4}
