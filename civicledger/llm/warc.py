@@ -29,7 +29,7 @@ from civicledger.sources.tables import table_path
 
 #: An archive file is closed when it holds so many bytes.
 ARCHIVE_BYTES = 64 << 20
-#: Bytes read at a time, and the longest header that counts as one.
+#: Bytes read at a time, and those of a header.
 READ_BYTES, HEADER_BYTES = 1 << 20, 1 << 16
 RECORD_PREFIX = "urn:page:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -150,19 +150,31 @@ def read_member(archive: Archive, at: int) -> tuple[bytes, int]:
     return b"".join(content), end
 
 
+def read_header(read, size: int) -> bytes:
+    """The bytes of a record's header, which ends at the first blank line. One cut
+    off by the next record's version line is none."""
+    head, stop = bytearray(), -1
+    if re.fullmatch(rb"WARC/1\.\d\r\n", read(0, min(10, size))):
+        while stop < 0 and (more := read(len(head), min(HEADER_BYTES, size - len(head)))):
+            seen = max(0, len(head) - 11)
+            head += more
+            stop = head.find(b"\r\n\r\n", seen)
+            if re.search(rb"\r\nWARC/1\.\d\r\n", head[seen:stop + 2 if stop >= 0 else None]):
+                raise ValueError("header is cut off")
+    if stop < 0:
+        raise ValueError("no record header")
+    return bytes(head[:stop])
+
+
 def parse_record(read, size: int) -> tuple[dict, int]:
     """A record's fields and length. ``read(at, length)`` gives its bytes, of
     which there are ``size`` at most."""
-    head, version = read(0, min(HEADER_BYTES, size)), None
-    stop = head.find(b"\r\n\r\n")
-    if stop >= 0:
-        version, *lines = head[:stop].decode("utf-8", "replace").split("\r\n")
-    if not version or not re.fullmatch(r"WARC/1\.\d", version):
-        raise ValueError("no record header")
+    head = read_header(read, size)
+    lines = head.decode("utf-8", "replace").split("\r\n")[1:]
     headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     if not headers.get("content-length", "").isdigit():
         raise ValueError("no content length")
-    length, start = int(headers["content-length"]), stop + 4
+    length, start = int(headers["content-length"]), len(head) + 4
     if start + length + 4 > size:
         raise ValueError("record is cut off")
     if read(start + length, 4) != b"\r\n\r\n":

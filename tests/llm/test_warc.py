@@ -27,6 +27,13 @@ def test_round_trip_with_revisits(spark):
     assert {bytes(r.payload).decode() for r in got if r.record_type == "response"} == {"", "same", "ß" * 3000}
 
 
+def test_address_longer_than_a_stretch(spark):
+    rows = [(1, "data:text/plain," + "é" * 40_000, "long", None), (2, "http://a", "next", None)]
+    got = warc.read_archives(warc.write_archives(page_table(spark, rows), f"file://{tempfile.mkdtemp()}")).collect()
+    assert {(r.record_id, r.problem) for r in got} == {("urn:page:1", None), ("urn:page:2", None)}
+    assert max(len(r.uri) for r in got) == 16 + 6 * 40_000
+
+
 def test_empty_table(spark):
     files = warc.write_archives(page_table(spark, []), f"file://{tempfile.mkdtemp()}")
     assert files.count() == 0 and warc.read_archives(files).count() == 0
