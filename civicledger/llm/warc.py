@@ -12,10 +12,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import tempfile
 import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import chain
 from urllib.parse import quote
 
 import pandas as pd
@@ -31,12 +33,14 @@ from civicledger.sources.tables import table_path
 ARCHIVE_BYTES = 64 << 20
 #: Bytes read at a time, and those of a header.
 READ_BYTES, HEADER_BYTES = 1 << 20, 1 << 16
+#: Bytes of a gzip member's content that are held in memory; more go to a temporary file.
+MEMBER_BYTES = 32 << 20
 RECORD_PREFIX = "urn:page:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 FILES = "path string, records long, bytes long"
-RECORDS = ("path string, offset long, length long, problem string, record_type string, record_id string, "
-           "refers_to string, uri string, payload_digest string, payload_bytes long, payload binary")
+RECORDS = ("path string, offset long, length long, inner_offset long, inner_length long, problem string, "
+           "record_type string, record_id string, refers_to string, uri string, payload_digest string, payload_bytes long, payload binary")
 ROWS = pa.schema([(name, {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[kind])
                   for name, kind in map(str.split, RECORDS.split(", "))])
 
@@ -118,10 +122,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
 class Archive:
     """Random access to a file's bytes, one stretch of them in memory at a time."""
 
-    def __init__(self, path: str):
-        store, inner = fs.FileSystem.from_uri(path)
-        self.file = store.open_input_file(inner)
-        self.size = self.file.size()
+    def __init__(self, file: pa.NativeFile):
+        self.file, self.size = file, file.size()
         self.start, self.stretch = 0, b""
 
     def read(self, at: int, length: int) -> bytes:
@@ -136,18 +138,16 @@ class Archive:
         return self.stretch[at - self.start: at - self.start + HEADER_BYTES]
 
 
-def read_member(archive: Archive, at: int) -> tuple[bytes, int]:
+def read_member(archive: Archive, at: int) -> tuple[Archive, int]:
     """The content of the gzip member at ``at``, checksum verified, and its end."""
-    member, content, end = zlib.decompressobj(31), [], at
+    member, content, end = zlib.decompressobj(31), tempfile.SpooledTemporaryFile(MEMBER_BYTES), at
     while not member.eof:
         if end >= archive.size:
             raise ValueError("member is cut off")
         data = archive.some(end)
-        content.append(member.decompress(data))
+        content.write(member.decompress(data))
         end += len(data) - len(member.unused_data)
-        if len(content) == 1 and not b"WARC/1.".startswith(content[0][:7]):
-            raise ValueError("member holds no record")
-    return b"".join(content), end
+    return Archive(pa.PythonFile(content, "r")), end
 
 
 def read_header(read, size: int) -> bytes:
@@ -199,16 +199,22 @@ def parse_record(read, size: int) -> tuple[dict, int]:
             "payload": payload}, start + length + 4
 
 
-def record_at(archive: Archive, at: int) -> tuple[dict, int]:
-    """The record at ``at``, compressed or plain, and the place after it."""
-    if archive.read(at, min(2, archive.size - at)) == b"\x1f\x8b":
-        content, end = read_member(archive, at)
-        fields, length = parse_record(lambda a, n: content[a:a + n], len(content))
-        if length != len(content):
-            raise ValueError("member holds more than a record")
-        return fields, end
-    fields, length = parse_record(lambda a, n: archive.read(at + a, n), archive.size - at)
-    return fields, at + length
+def rows_at(archive: Archive, at: int) -> tuple[Iterator[dict], int]:
+    """The record at ``at``, or all records and gaps of the gzip member there, and
+    the place after it."""
+    if archive.read(at, min(2, archive.size - at)) != b"\x1f\x8b":
+        fields, length = parse_record(lambda a, n: archive.read(at + a, n), archive.size - at)
+        return iter([{"offset": at, "length": length, **fields}]), at + length
+    content, end = read_member(archive, at)
+    rows, first = salvaged(content), []
+    for row in rows:
+        first.append(row)
+        if "problem" not in row:
+            break
+    else:
+        raise ValueError(first[0]["problem"] if first else "member is empty")
+    return ({**row, "offset": at, "length": end - at, "inner_offset": row["offset"], "inner_length": row["length"]}
+            for row in chain(first, rows)), end
 
 
 def next_start(archive: Archive, at: int) -> int:
@@ -221,27 +227,32 @@ def next_start(archive: Archive, at: int) -> int:
     return archive.size
 
 
-def salvage(path: str) -> Iterator[dict]:
-    """All readable records of an archive in order, and the gaps between them."""
-    archive, at = Archive(path), 0
+def salvaged(archive: Archive) -> Iterator[dict]:
+    """All readable records in order, and the gaps between them."""
+    at = 0
     while at < archive.size:
-        start, problem = at, None
+        start, problem, rows = at, None, None
         while at < archive.size:
             try:
-                fields, end = record_at(archive, at)
+                rows, end = rows_at(archive, at)
                 break
             except (ValueError, zlib.error) as error:
                 problem = problem or str(error)
                 at = next_start(archive, at + 1)
-        else:
-            fields = None
         if at > start:
-            yield {"path": path, "offset": start, "length": at - start, "problem": problem}
-        if fields is not None:
-            yield {"path": path, "offset": at, "length": end - at, **fields}
+            yield {"offset": start, "length": at - start, "problem": problem}
+        if rows is not None:
+            yield from rows
             at = end
 
 
+def salvage(path: str) -> Iterator[dict]:
+    """The records and gaps of the archive at ``path``."""
+    store, inner = fs.FileSystem.from_uri(path)
+    for row in salvaged(Archive(store.open_input_file(inner))):
+        yield {"path": path, **row}
+
+
 def read_archives(paths: DataFrame) -> DataFrame:
     """The records and gaps of the archives named in column ``path``.
 
@@ -249,6 +260,8 @@ def read_archives(paths: DataFrame) -> DataFrame:
     digest and length; a revisit has those of the payload it stands for, but no
     payload. A gap is a row with a ``problem`` (the first check that failed) and
     null record fields; no byte of a file is in neither. Empty files have no rows.
+    What a gzip member holds has the member's place in the file, and its own in the
+    member's content as ``inner_offset`` and ``inner_length``.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

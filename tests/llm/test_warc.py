@@ -1,5 +1,6 @@
 import hashlib
 import base64
+import gzip
 import random
 import tempfile
 
@@ -63,3 +64,17 @@ def test_salvage_goes_on_after_damage():
     good = [r["record_id"] for r in rows if "record_id" in r]
     assert good == [f"urn:page:{i}" for i in (0, 1, 3, 4)] + ["plain:0"] + [f"urn:page:{i}" for i in (5, 6, 8, 9, 10)]
     assert len([r for r in rows if r.get("problem")]) == 5 and starts[1] + 5 == rows[2]["offset"]
+
+
+def test_member_with_many_records(monkeypatch):
+    """An archive compressed as a whole, with one deliberately damaged record."""
+    monkeypatch.setattr(warc, "MEMBER_BYTES", 100)
+    records = [plain_record(i) for i in range(5)]
+    records[2] = records[2].replace(b"Length: 5", b"Length: 9")
+    data, path = gzip.compress(b"".join(records)), f"{tempfile.mkdtemp()}/whole.warc.gz"
+    with open(path, "wb") as out:
+        out.write(data)
+    rows = list(warc.salvage(f"file://{path}"))
+    assert [r.get("record_id") for r in rows] == ["plain:0", "plain:1", None, "plain:3", "plain:4"]
+    assert [r["inner_length"] for r in rows] == [len(r) for r in records]
+    assert all((r["offset"], r["length"]) == (0, len(data)) for r in rows)
