@@ -13,6 +13,9 @@ and a function of ``(spark, data_dir)`` that applies it to a whole table:
 - ``ordering``     token sequences written in training order
 - ``bpe``          byte-pair encoding and decoding
 - ``mixing``       mixing sources to target weights
+- ``search``       ranked search of documents for the terms of many items
+- ``urls``         allowing and blocking pages by their addresses
+- ``prefixes``     what conversations share from their first turn on
 
 ``graph`` and ``blocks`` hold what several of them share.
 """
