@@ -15,12 +15,13 @@ import sys
 
 from civicledger.plans import budget, measures, services, targets
 from civicledger.session import build_session
+from civicledger.sinks.publish import read_bundle_table
 
 
 def _budget_summary(spark, a):
     budget.budget_position_summary_job(spark, a.data, planning_year=a.planning_year,
                                        bundle_dir=a.out, replace=a.replace)
-    spark.read.parquet(f"{a.out}/control_totals").show(truncate=False)
+    read_bundle_table(spark, a.out, "control_totals").show(truncate=False)
 
 
 def _target_comparison(spark, a):

@@ -16,7 +16,7 @@ from civicledger import config
 from civicledger.config import FiscalCalendar
 from civicledger.functions.columns import format_amount, fund_class, sum_when
 from civicledger.session import work_dir
-from civicledger.sinks.publish import write_bundle
+from civicledger.sinks.publish import read_bundle_table, write_bundle
 from civicledger.sources.tables import conform, distinct_rows, read_table
 
 PROGRAM_KEYS = ["agency_id", "agency_name", "program_id", "program_name"]
@@ -273,7 +273,7 @@ def expenditure_matrix_job(spark: SparkSession, data_dir: str, planning_year: in
     out_dir = out_dir or work_dir(spark, "expenditure_matrix")
     matrix = expenditure_matrix(read_table(spark, data_dir, "spend_lines"), FiscalCalendar(planning_year))
     write_bundle(spark, {"expenditure_matrix": matrix}, out_dir, mode="existing")
-    return spark.read.parquet(f"{out_dir}/expenditure_matrix") \
+    return read_bundle_table(spark, out_dir, "expenditure_matrix") \
         .orderBy(*[F.asc_nulls_last(k) for k in PROGRAM_KEYS])
 
 
@@ -283,7 +283,7 @@ def position_matrix_job(spark: SparkSession, data_dir: str, planning_year: int =
     out_dir = out_dir or work_dir(spark, "position_matrix")
     matrix = position_matrix(read_table(spark, data_dir, "roster_positions"), FiscalCalendar(planning_year))
     write_bundle(spark, {"position_matrix": matrix}, out_dir, mode="existing")
-    return spark.read.parquet(f"{out_dir}/position_matrix")
+    return read_bundle_table(spark, out_dir, "position_matrix")
 
 
 def budget_bundle_publish_job(spark: SparkSession, data_dir: str, planning_year: int = 2024,
@@ -310,7 +310,7 @@ def budget_position_summary_job(spark: SparkSession, data_dir: str, planning_yea
     publishes the position matrix, expenditure matrix, budget ledger and the
     five control totals into one bundle, and returns the published budget ledger.
     A bundle that already holds tables is refused unless ``replace`` is set
-    (e.g. to rerun after a stop that left some tables written).
+    (e.g. to publish corrected figures).
     """
     cal = FiscalCalendar(planning_year)
     roster = read_table(spark, data_dir, "roster_positions")
@@ -323,7 +323,7 @@ def budget_position_summary_job(spark: SparkSession, data_dir: str, planning_yea
         "budget_ledger": budget_ledger_from(counts, summary, cal),
         "control_totals": control_totals_from(counts, summary, cal),
     }, bundle_dir, mode="new", replace=replace)
-    return spark.read.parquet(f"{bundle_dir}/budget_ledger")
+    return read_bundle_table(spark, bundle_dir, "budget_ledger")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

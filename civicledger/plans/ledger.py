@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicledger.plans.budget import expenditure_summary
 from civicledger.session import work_dir
+from civicledger.sinks.bucketed import append_export, read_stored
 from civicledger.sinks.keyed import read_keyed, upsert
 from civicledger.sinks.publish import publish_partitions
 from civicledger.sources.tables import SCHEMAS, conform, read_table, schema_of
@@ -54,6 +56,18 @@ def ledger_publish_partitioned_job(spark: SparkSession, data_dir: str,
     return ledger_publish_partitioned(spark, read_table(spark, data_dir, "spend_lines"), table_path)
 
 
+def stored_ledger_summary_job(spark: SparkSession, data_dir: str, table_path: str | None = None,
+                              buckets: int = 64) -> DataFrame:
+    """Add a ledger export to the stored ledger and summarize the stored lines.
+
+    The store keeps every export as it came, in buckets by line, so this and every later
+    report removes repeated lines without moving any; only sums per program are shuffled.
+    """
+    table_path = table_path or f"{work_dir(spark, 'stored_ledger')}/ledger"
+    append_export(read_table(spark, data_dir, "spend_lines"), table_path, "line_id", buckets)
+    return expenditure_summary(read_stored(spark, table_path))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 LEDGER_MERGE_SQL = """

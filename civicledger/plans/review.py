@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from civicledger import config
 from civicledger.config import FiscalCalendar
-from civicledger.functions.columns import count_when, fund_class_by_name, id_text, sum_or_zero
+from civicledger.functions.columns import count_when, fund_class_by_name, id_text, strict_mean, sum_or_zero
 from civicledger.plans.budget import (EXPENDITURE_SUMMARY_SQL, POSITION_COUNTS_SQL, STAGES, position_counts,
                                       stage_amount, stage_lines)
-from civicledger.plans.measures import MEASURE_COVERAGE_SQL, measure_coverage, service_catalog
+from civicledger.plans.measures import (MEASURE_COVERAGE_SQL, MEASURE_VALUES_LONG_SQL, measure_coverage,
+                                        measure_values_long, service_catalog)
 from civicledger.plans.services import service_dollars, service_positions
-from civicledger.plans.targets import TARGET_CHANGES_SQL, clean_targets, compare_snapshots
+from civicledger.plans.targets import CLEAN_TARGETS_SQL, TARGET_CHANGES_SQL, clean_targets, compare_snapshots
 from civicledger.sources.tables import conform, distinct_rows, read_table
 
 AMOUNTS = [stage for stage, _, _ in STAGES]
@@ -49,6 +50,31 @@ def service_review_packet(spend: DataFrame, roster: DataFrame, responses: DataFr
                         "targets_changed bigint")
 
 
+def site_target_check(targets: DataFrame, responses: DataFrame, snapshot: str = "2024-07", year: int = 2024) -> DataFrame:
+    """The exported targets of a snapshot against those that the site holds.
+
+    Each exported measure is checked for the calendar and for the fiscal year, by the site's
+    own labels for them. Several records of one label count by their mean, which is missing
+    if one of them is. A missing target and 0 are the same.
+    """
+    periods = F.array(*[F.struct(F.lit(label).alias("period"), F.col(c).alias("exported_target"))
+                        for label, c in ((f"{year}", "target_cy"), (f"FY {year}", "target_fy"))])
+    exported = clean_targets(targets, snapshot).select("target_row_id", "service_id", "pmid", F.inline(periods))
+    site = (measure_values_long(responses).filter(F.col("time_period").isin(f"{year}", f"FY {year}"))
+            .groupBy(F.col("sc_pm_id").alias("pmid"), F.col("time_period").alias("period"))
+            .agg(strict_mean("target").alias("site_target"), F.lit(True).alias("found")))
+    zero = F.lit(0.0)
+    same = F.coalesce("exported_target", zero) == F.coalesce("site_target", zero)
+    return conform(exported.join(site, ["pmid", "period"], "left").withColumn(
+        "status", F.when(F.col("found").isNull(), "not_on_site").when(same, "same").otherwise("different")),
+        "target_row_id bigint, period string, service_id string, pmid string, exported_target double, "
+        "site_target double, status string")
+
+
+def site_target_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return site_target_check(read_table(spark, data_dir, "target_snapshots"), read_table(spark, data_dir, "api_responses"))
+
+
 def publish_reconciliation(spend: DataFrame, roster: DataFrame, responses: DataFrame,
                            cal: FiscalCalendar = FiscalCalendar()) -> DataFrame:
     """Dollars and positions of the budget that the published service pages show or leave out.
@@ -114,3 +140,15 @@ SELECT id AS service_id, service_name, COALESCE(actual, 0) AS actual, COALESCE(b
 FROM ids LEFT JOIN m USING (id) LEFT JOIN n USING (id) LEFT JOIN p USING (id) LEFT JOIN c USING (id)
 LEFT JOIN t USING (id) WHERE id IS NOT NULL
 """
+
+SITE_TARGET_CHECK_SQL = f"""
+WITH c AS ({CLEAN_TARGETS_SQL}),
+e AS (SELECT target_row_id, '2024' AS period, service_id, pmid, target_cy AS exported_target FROM c
+      UNION ALL SELECT target_row_id, 'FY 2024', service_id, pmid, target_fy FROM c),
+s AS (SELECT sc_pm_id, time_period, CASE WHEN COUNT(*) = COUNT(target) THEN AVG(target) END AS site_target
+      FROM ({MEASURE_VALUES_LONG_SQL}) GROUP BY 1, 2)
+SELECT e.*, site_target,
+       CASE WHEN sc_pm_id IS NULL THEN 'not_on_site'
+            WHEN COALESCE(exported_target, 0) = COALESCE(site_target, 0) THEN 'same' ELSE 'different' END AS status
+FROM e LEFT JOIN s ON s.sc_pm_id = e.pmid AND s.time_period = e.period
+"""

@@ -19,7 +19,7 @@ from civicledger.operators.rows import filter_all_positive, filter_any_nonzero
 from civicledger.plans.budget import STAGES, stage_amount, stage_lines
 from civicledger.plans.measures import api_quarantine, service_catalog
 from civicledger.session import work_dir
-from civicledger.sources.csv_text import write_csv_table
+from civicledger.sources.csv_text import write_csv_file
 from civicledger.sources.tables import conform, distinct_rows, read_table
 
 SERVICE_DOLLARS_COLUMNS = (
@@ -31,6 +31,9 @@ SERVICE_POSITIONS_COLUMNS = (
 SERVICE_BUDGET_COLUMNS = (
     "id string, title string, service_id string, fund string, agency_name string, actual string, "
     "budget string, cls string, actual_positions string, budget_positions string, cls_positions string")
+#: Columns that tell service pages apart, and the headers under which pages are uploaded.
+PAGE_KEYS = ["id", "title", "service_id"]
+PAGE_HEADERS = ["id", "title", "Service ID", "HTML"]
 AMOUNTS = ("actual", "budget", "cls")
 COUNTS = (("actual_positions", "prior_positions"), ("budget_positions", "projection_positions"),
           ("cls_positions", "planning_positions"))
@@ -249,8 +252,8 @@ def service_budget_report_job(spark: SparkSession, data_dir: str, planning_year:
     """The whole service report job.
 
     Writes the service dollars table, the staged position counts (numbers
-    check), the service budget table, the HTML fragments as CSV with
-    multi-line cells, and the quarantined API fetches; returns the service
+    check), the service budget table, the HTML fragments as one CSV file for
+    the performance site, and the quarantined API fetches; returns the service
     budget table as written. Each table is built from the written copies of
     the ones before it, so the ledger and the roster are each aggregated once
     and the joins run once.
@@ -266,7 +269,7 @@ def service_budget_report_job(spark: SparkSession, data_dir: str, planning_year:
                         service_catalog(responses)) \
         .write.mode("overwrite").parquet(f"{out_dir}/service_budget")
     budget = spark.read.parquet(f"{out_dir}/service_budget")
-    write_csv_table(service_html(budget, cal), f"{out_dir}/service_html_csv")
+    write_csv_file(service_html(budget, cal), f"{out_dir}/service_html_csv", PAGE_HEADERS, order=PAGE_KEYS)
     return budget
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -46,3 +48,22 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small text file in one step: readers see the old text or the new one."""
+    fs, p = _fs(spark, path)
+    written = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, written, text)
+    jvm = spark.sparkContext._jvm
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(jvm.org.apache.hadoop.fs.Path(written), p, options)
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a working folder that this run has made and no longer needs."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

@@ -106,6 +106,7 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[s
     if files.child_dirs(spark, staged):
         files.write_text(spark, f"{path}/{PENDING_FILE}", staged)
         _finish_pending(spark, path)
+    files.delete_own(spark, staged)
 
 
 def read_keyed(spark: SparkSession, path: str, columns: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Publishing: named-table bundles, per-group extracts and partitioned tables.
 
-A bundle is a folder with one Parquet table per name. Writes go straight from
-the executors; nothing passes through the driver.
+A bundle is a folder of named Parquet tables that are published together. Writes go
+straight from the executors; nothing passes through the driver.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,39 +21,45 @@ class BundleNotEmptyError(RuntimeError):
     pass
 
 
-def table_location(bundle: str, name: str) -> str:
-    return f"{bundle.rstrip('/')}/{name}"
+#: The file of a bundle that names the folder of each current table.
+MANIFEST = "_manifest.json"
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: Sequence[str] = ()) -> None:
-    w = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(path)
+def bundle_tables(spark: SparkSession, bundle: str) -> dict[str, str]:
+    """The folders of a bundle's current tables, by name."""
+    text = files.read_text(spark, f"{bundle.rstrip('/')}/{MANIFEST}")
+    return {name: f"{bundle.rstrip('/')}/{folder}" for name, folder in json.loads(text).items()} if text else {}
 
 
 def write_bundle(spark: SparkSession, tables: dict[str, DataFrame], bundle: str,
                  mode: str = "new", replace: bool = False) -> DataFrame:
-    """Publish named tables together.
+    """Publish named tables together: readers get all of them or none.
+
+    Each publication writes a folder of its own in the bundle. Only when all tables are
+    written does the manifest name them, in one step, so a job that stops before leaves
+    the last publication as it was. Earlier folders stay for readers that still use them.
 
-    ``mode='new'`` refuses a bundle that already holds tables unless ``replace``
-    is set; ``mode='existing'`` adds or replaces only the named tables and leaves
-    the bundle's other tables as they were. Returns (table_name, rows) counted
-    from the written files.
+    ``mode='new'`` refuses a bundle that already has tables unless ``replace`` is set,
+    and then has the new tables only; ``mode='existing'`` adds or replaces the named
+    tables and keeps the others. Returns (table_name, rows) counted from the written files.
     """
     if mode not in ("new", "existing"):
         raise ValueError(f"unknown bundle mode {mode!r}")
-    present = files.child_dirs(spark, bundle)
+    root = bundle.rstrip("/")
+    present = bundle_tables(spark, bundle)
     if mode == "new" and present and not replace:
-        raise BundleNotEmptyError(f"bundle {bundle} already holds tables: {present}")
+        raise BundleNotEmptyError(f"bundle {bundle} already holds tables: {sorted(present)}")
+    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     for name, df in tables.items():
-        write_table(df, table_location(bundle, name))
-    return written_counts(spark, {n: table_location(bundle, n) for n in tables})
+        df.write.parquet(f"{root}/{version}/{name}")
+    kept = {n: folder.removeprefix(f"{root}/") for n, folder in present.items()} if mode == "existing" else {}
+    files.replace_text(spark, f"{root}/{MANIFEST}", json.dumps(kept | {n: f"{version}/{n}" for n in tables}))
+    return written_counts(spark, {n: f"{root}/{version}/{n}" for n in tables})
 
 
 def read_bundle_table(spark: SparkSession, bundle: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_location(bundle, name))
+    """A table of the last complete publication."""
+    return spark.read.parquet(bundle_tables(spark, bundle)[name])
 
 
 def written_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

@@ -4,8 +4,9 @@ Both carry each year's own headers ('Job  Number', 'JOB NUMBER'; 'Program ID',
 'Service ID'), in varying order. A record's cells are looked up by the standard
 name of their header, so the years end up in one table with declared types.
 
-A workbook is a zip archive of XML files. Python only takes the wanted files out
-of the archive; Spark parses them and does the rest.
+A workbook is a zip archive of XML files, in which cells name most texts by number.
+Python reads the wanted sheet row by row and looks the texts up, so a task holds the
+texts of one workbook and some of its rows; Spark names, types and counts the records.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,10 +33,8 @@ POSITION_COLUMNS = {"agency_id": "bigint", "agency_name": "string", "program_id"
                     "fund_id": "bigint", "job_number": "string", "funding": "string", "si_name": "string"}
 PAY_COLUMNS = {"annual_salary": "decimal(18,2)", "start_date": "date"}
 
-TEXT = "t string, r array<struct<t string>>"
-SHEET = f"sheetData struct<row array<struct<_r int, c array<struct<_r string, _t string, v string, is struct<{TEXT}>>>>>>"
-STRINGS = f"si array<struct<{TEXT}>>"
-XML_OPTIONS = {"ignoreSurroundingSpaces": "false"}
+#: Records that a workbook hands on at a time.
+RECORDS = 1000
 RELATION = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 
@@ -64,76 +65,122 @@ def position_records(records: DataFrame, keys: list[str], columns: dict[str, str
         for name, kind in columns.items()])
 
 
-def workbook_parts(content: bytes, sheet_name: str | None) -> tuple[str | None, str | None, str | None]:
-    """The XML of the named sheet, or the first, that of the shared texts, and what went wrong."""
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            sheets = {s.get("name"): s.get(RELATION)
-                      for s in ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")}
+class WorkbookError(ValueError):
+    """Why a workbook gives no records: ``unreadable`` or ``no_such_sheet``."""
+
+
+class Workbook:
+    """The wanted sheet of a workbook, the first if none is named."""
+
+    SHARED = "xl/sharedStrings.xml"
+
+    def __init__(self, content: bytes, sheet_name: str | None):
+        try:
+            self.archive = zipfile.ZipFile(io.BytesIO(content))
+            sheets = {s.get("name"): s.get(RELATION) for s in ElementTree.fromstring(
+                self.archive.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")}
             wanted = sheets.get(sheet_name) if sheet_name is not None else next(iter(sheets.values()), None)
             if wanted is None:
-                return None, None, "no_such_sheet"
+                raise WorkbookError("no_such_sheet")
             targets = {r.get("Id"): r.get("Target")
-                       for r in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))}
+                       for r in ElementTree.fromstring(self.archive.read("xl/_rels/workbook.xml.rels"))}
             target = targets[wanted]
-            sheet = archive.read(target[1:] if target.startswith("/") else f"xl/{target}").decode()
-            shared = "xl/sharedStrings.xml"
-            return sheet, archive.read(shared).decode() if shared in archive.namelist() else None, None
-    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, UnicodeDecodeError, ElementTree.ParseError):
-        return None, None, "unreadable"
+            self.sheet = target[1:] if target.startswith("/") else f"xl/{target}"
+            # Both files are read to their ends first, so that a damaged workbook gives no records at all.
+            for name in {self.sheet, self.SHARED} & {self.sheet, *self.archive.namelist()}:
+                with self.archive.open(name) as file:
+                    expat.ParserCreate().ParseFile(file)
+        except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, expat.ExpatError, ElementTree.ParseError) as error:
+            raise WorkbookError("unreadable") from error
+
+    def elements(self, name: str, parent: str, child: str) -> Iterator[ElementTree.Element]:
+        """The children of an element, one at a time; those before it are gone."""
+        with self.archive.open(name) as file:
+            for event, element in ElementTree.iterparse(file, ("start", "end")):
+                tag = element.tag.rpartition("}")[2]
+                if event == "start" and tag == parent:
+                    holder = element
+                elif event == "end" and tag == child:
+                    yield element
+                    holder.clear()
+
+    def records(self) -> Iterator[tuple[int, list[str | None], list[str | None]]]:
+        """Number, headers and cells of every row with a value, below the row of headers."""
+        texts = [] if self.SHARED not in self.archive.namelist() else [
+            plain_text(e) for e in self.elements(self.SHARED, "sst", "si")]
+
+        def value(cell: ElementTree.Element) -> str | None:
+            kind = cell.get("t")
+            if kind == "inlineStr":
+                inline = cell.find("{*}is")
+                return None if inline is None else plain_text(inline)
+            text = cell.findtext("{*}v")
+            if kind != "s" or text is None:
+                return text
+            return texts[int(text)] if text.isdecimal() and int(text) < len(texts) else None
+
+        headers = None
+        for i, row in enumerate(self.elements(self.sheet, "sheetData", "row"), 1):
+            cells: dict[str, str | None] = {}
+            for j, cell in enumerate(row):
+                # The column's letters; files may leave them out and give every cell instead.
+                cells.setdefault((cell.get("r") or "").rstrip("0123456789") or str(j), value(cell))
+            if headers is None:
+                headers = cells
+            elif any(cells.get(place) for place in headers):
+                yield int(row.get("r") or i), list(headers.values()), [cells.get(place) for place in headers]
+
+
+def plain_text(element: ElementTree.Element) -> str:
+    """Plain text, or the joined pieces of formatted text."""
+    plain = element.findtext("{*}t")
+    return plain if plain is not None else "".join(t.text or "" for t in element.findall("{*}r/{*}t"))
 
 
-def opened_workbooks(workbooks: DataFrame) -> DataFrame:
-    """``workbook_id``, ``fy``, ``file_name``, ``sheet``, ``shared`` and ``problem`` per workbook."""
+def opened_workbooks(workbooks: DataFrame, records: bool = True) -> DataFrame:
+    """The records of every readable workbook, with their ``headers`` and ``cells``, and
+    one row with the ``problem`` of each other one. Without ``records``, problems only."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for i, row in enumerate(batch.itertuples(index=False)):
-                name = None if pd.isna(row.sheet_name) else row.sheet_name
-                parts = workbook_parts(row.content or b"", name)
-                yield batch[["workbook_id", "fy", "file_name"]].iloc[i:i + 1].assign(
-                    **dict(zip(("sheet", "shared", "problem"), parts)))
+            for row in batch.itertuples(index=False):
+                found = pd.DataFrame({"workbook_id": [row.workbook_id], "fy": pd.array([row.fy], "Int32"),
+                                      "file_name": [row.file_name]})
+                try:
+                    book = Workbook(row.content or b"", None if pd.isna(row.sheet_name) else row.sheet_name)
+                except WorkbookError as error:
+                    yield found.assign(sheet_row=pd.array([None], "Int32"), headers=None, cells=None, problem=str(error))
+                    continue
+                for piece in batched(book.records() if records else (), RECORDS):
+                    yield found.merge(pd.DataFrame(piece, columns=["sheet_row", "headers", "cells"]), "cross").assign(problem=None)
 
     return workbooks.select("workbook_id", "fy", "file_name", "sheet_name", "content").mapInPandas(
-        run, "workbook_id long, fy int, file_name string, sheet string, shared string, problem string")
+        run, "workbook_id long, fy int, file_name string, sheet_row int, headers array<string>, cells array<string>, "
+             "problem string")
 
 
-def cell_text(text: Column) -> Column:
-    """Plain text, or the joined pieces of formatted text."""
-    return F.coalesce(text["t"], F.array_join(text["r"]["t"], ""))
+def workbook_positions(opened: DataFrame) -> DataFrame:
+    """The positions among ``opened_workbooks`` rows, under the standard column names."""
+    return position_records(opened.filter("problem IS NULL"), ["workbook_id", "fy", "sheet_row"],
+                            POSITION_COLUMNS | PAY_COLUMNS)
+
+
+def workbook_problems(opened: DataFrame) -> DataFrame:
+    """The workbooks among ``opened_workbooks`` rows that gave no records, with the reason."""
+    return opened.filter("problem IS NOT NULL").select("workbook_id", "fy", "file_name", "problem")
 
 
 def scan_workbooks(workbooks: DataFrame) -> DataFrame:
     """The positions in the wanted sheet of every readable workbook, one row per sheet row.
 
-    The sheet's first row holds the headers. Rows without a value are left out.
-    ``rejected_workbooks`` lists the workbooks that give no rows.
+    The sheet's first row holds the headers. Rows without a value under a header are left
+    out. ``rejected_workbooks`` lists the workbooks that cannot be read.
     """
-    parsed = opened_workbooks(workbooks).filter("problem IS NULL").select(
-        "workbook_id", F.from_xml("sheet", SHEET, XML_OPTIONS)["sheetData"]["row"].alias("rows"),
-        F.transform(F.from_xml("shared", STRINGS, XML_OPTIONS)["si"], cell_text).alias("texts"), "fy")
-
-    def value(cell: Column) -> Column:
-        return (F.when(cell["_t"] == "s", F.get("texts", cell["v"].cast("int")))
-                .when(cell["_t"] == "inlineStr", cell_text(cell["is"])).otherwise(cell["v"]))
-
-    def place(cell: Column, i: Column) -> Column:
-        # The column's letters; files may leave them out and give every cell instead.
-        return F.coalesce(F.regexp_extract(cell["_r"], "^[A-Z]+", 0), i.cast("string"))
-
-    first = F.get("rows", F.lit(0))["c"]
-    rows = parsed.select("workbook_id", "fy", "texts", F.transform(first, value).alias("headers"),
-                         F.transform(first, place).alias("places"), F.posexplode("rows").alias("i", "row")).filter("i > 0")
-    records = rows.select(
-        "workbook_id", "fy", F.coalesce(F.col("row")["_r"], F.col("i") + 1).alias("sheet_row"), "headers",
-        F.transform("places", lambda p: value(F.get(
-            F.filter(F.col("row")["c"], lambda c, i: place(c, i) == p), F.lit(0)))).alias("cells"))
-    return position_records(records.filter(F.exists("cells", lambda c: F.coalesce(c != "", F.lit(False)))),
-                            ["workbook_id", "fy", "sheet_row"], POSITION_COLUMNS | PAY_COLUMNS)
+    return workbook_positions(opened_workbooks(workbooks))
 
 
 def rejected_workbooks(workbooks: DataFrame) -> DataFrame:
     """Workbooks that cannot be read or lack the named sheet, to be asked for again."""
-    return opened_workbooks(workbooks).filter("problem IS NOT NULL").select("workbook_id", "fy", "file_name", "problem")
+    return workbook_problems(opened_workbooks(workbooks, records=False))
 
 
 def scan_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:

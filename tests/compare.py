@@ -8,7 +8,8 @@ import math
 
 import duckdb
 
-TABLES = ("spend_lines", "roster_positions", "appropriations", "target_snapshots", "api_responses")
+TABLES = ("spend_lines", "roster_positions", "appropriations", "target_snapshots", "api_responses",
+          "roster_exports")
 
 
 def duck(data_dir: str, sql: str):

@@ -62,12 +62,12 @@ def test_bundle_new_mode_refuses_existing_tables(spark, sf_small, scratch):
 
 
 def test_bundle_existing_mode_keeps_other_tables(spark, sf_small, scratch):
-    from civicledger.sinks.publish import write_bundle
+    from civicledger.sinks.publish import read_bundle_table, write_bundle
     bundle = f"{scratch}/bundle"
     write_bundle(spark, {"notes": spark.range(3)}, bundle)
     budget.budget_bundle_publish_job(spark, sf_small, bundle_dir=bundle, mode="existing").collect()
-    assert spark.read.parquet(f"{bundle}/notes").count() == 3
-    assert spark.read.parquet(f"{bundle}/budget_ledger").count() > 0
+    assert read_bundle_table(spark, bundle, "notes").count() == 3
+    assert read_bundle_table(spark, bundle, "budget_ledger").count() > 0
 
 
 def test_expenditure_matrix_is_sorted(spark, sf_small):
@@ -109,14 +109,13 @@ def test_matrix_years_follow_the_planning_year(spark, sf_small):
         assert spread == counts.get(y, 0)
 
 
-def test_summary_job_reruns_into_a_partly_written_bundle_only_when_asked(spark, sf_small, scratch):
-    from civicledger.sinks.publish import BundleNotEmptyError, write_bundle
+def test_summary_job_replaces_a_bundle_only_when_asked(spark, sf_small, scratch):
+    from civicledger.sinks.publish import BundleNotEmptyError, read_bundle_table, write_bundle
     bundle = f"{scratch}/bundle"
-    # A stopped earlier run left one table behind.
     write_bundle(spark, {"position_matrix": spark.range(1)}, bundle)
     with pytest.raises(BundleNotEmptyError):
         budget.budget_position_summary_job(spark, sf_small, bundle_dir=bundle)
     out = budget.budget_position_summary_job(spark, sf_small, bundle_dir=bundle, replace=True)
     assert out.count() > 0
-    assert spark.read.parquet(f"{bundle}/position_matrix").columns[0] == "agency_id"
-    assert spark.read.parquet(f"{bundle}/control_totals").count() == 5
+    assert read_bundle_table(spark, bundle, "position_matrix").columns[0] == "agency_id"
+    assert read_bundle_table(spark, bundle, "control_totals").count() == 5

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from civicledger.__main__ import JOBS, main
+from civicledger.sinks.publish import bundle_tables, read_bundle_table
 
 OUTPUTS = {
     "budget-summary": ["position_matrix", "expenditure_matrix", "budget_ledger", "control_totals"],
@@ -20,10 +21,11 @@ def test_job_writes_its_outputs(spark, sf_small, scratch, job, capsys):
     out = f"{scratch}/{job}"
     assert main([job, "--data", sf_small, "--out", out]) == 0
     assert f"outputs written under {out}" in capsys.readouterr().out
+    bundle = bundle_tables(spark, out)
     for name in OUTPUTS[job]:
-        assert os.path.isdir(f"{out}/{name}"), name
-        assert spark.read.format("csv" if name.endswith("_csv") else "parquet") \
-            .load(f"{out}/{name}").count() > 0
+        path = bundle.get(name, f"{out}/{name}")
+        assert os.path.isdir(path), name
+        assert spark.read.format("csv" if name.endswith("_csv") else "parquet").load(path).count() > 0
 
 
 def test_two_exports_are_compared(spark, scratch, sf_small):
@@ -55,4 +57,4 @@ def test_budget_summary_rerun_needs_replace(spark, sf_small, scratch):
     with pytest.raises(BundleNotEmptyError):
         main(["budget-summary", "--data", sf_small, "--out", out])
     assert main(["budget-summary", "--data", sf_small, "--out", out, "--replace"]) == 0
-    assert spark.read.parquet(f"{out}/control_totals").count() == 5
+    assert read_bundle_table(spark, out, "control_totals").count() == 5

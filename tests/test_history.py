@@ -4,6 +4,7 @@ from civicledger.plans import history, measures
 from tests.compare import assert_same
 
 CASES = [(history.year_to_date_spending_job, history.YEAR_TO_DATE_SPENDING_SQL),
+         (history.year_end_projection_job, history.YEAR_END_PROJECTION_SQL),
          (history.program_history_job, history.PROGRAM_HISTORY_SQL)]
 
 

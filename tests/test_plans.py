@@ -12,9 +12,10 @@ import re
 
 import pytest
 
-from civicledger.plans import budget, ledger, measures, positions, services, spending, targets
+from civicledger.plans import (budget, history, ledger, measures, pages, position_files, positions, review, services,
+                               spending, targets)
 
-MODULES = (budget, spending, positions, targets, measures, services, ledger)
+MODULES = (budget, spending, positions, targets, measures, services, ledger, history, review, pages, position_files)
 JOBS = sorted(((m.__name__.rsplit(".", 1)[-1], name, fn) for m in MODULES
                for name, fn in inspect.getmembers(m, inspect.isfunction)
                if name.endswith("_job") and fn.__module__ == m.__name__), key=lambda t: t[:2])
@@ -28,9 +29,10 @@ def plan_text(df) -> str:
 
 
 # Jobs whose sort-based aggregation runs only over already-aggregated rows (text
-# minimums over a few thousand service rows, or per-spelling counts).
+# minimums over a few thousand service rows or a year's headers, or per-spelling counts).
 SORT_AGGREGATE_ON_SMALL_ROWS = {"services.service_budget_job", "services.service_html_job",
-                                "spending.agency_name_canonical_job"}
+                                "spending.agency_name_canonical_job", "review.service_review_packet_job",
+                                "position_files.header_report_job"}
 
 
 @pytest.mark.parametrize("module,name,job", JOBS, ids=[f"{m}.{n}" for m, n, _ in JOBS])

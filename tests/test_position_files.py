@@ -6,9 +6,14 @@ import os
 import zipfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from civicledger.config import FiscalCalendar
+from civicledger.plans import position_files
+from civicledger.sinks.publish import read_bundle_table
 from civicledger.sources import workbook
+from tests.compare import assert_same
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -84,3 +89,62 @@ def test_workbook_cells(spark):
     assert [r.agency_name for r in unplaced.orderBy("sheet_row").collect()] == ["Public", " a & b "]
     assert {r.workbook_id: r.problem for r in workbook.rejected_workbooks(books).collect()} == {
         2: "no_such_sheet", 4: "unreadable", 5: "unreadable"}
+
+
+def test_large_workbook(spark):
+    """Texts are looked up by number, so time and memory follow the rows. All positions are made up."""
+    def book(rows):
+        cells = "".join(f'<row r="{i + 2}"><c r="A{i + 2}" t="s"><v>{i % 5000 + 2}</v></c><c r="B{i + 2}" t="s"><v>{i + 2}</v></c></row>'
+                        for i in range(rows))
+        return archive('<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>' + cells,
+                       "<si><t>Program Name</t></si><si><t>Job Number</t></si>"
+                       + "".join(f"<si><t>{i:08d}</t></si>" for i in range(rows)))
+
+    books = spark.createDataFrame([(1, 2024, "a", "Jobs", book(100_000)), (2, 2024, "b", "Jobs", book(10))],
+                                  "workbook_id long, fy int, file_name string, sheet_name string, content binary")
+    got = workbook.scan_workbooks(books)
+    assert got.count() == 100_010
+    assert got.filter("cast(job_number AS int) != sheet_row - 2 OR cast(program_name AS int) != (sheet_row - 2) % 5000").isEmpty()
+
+
+def test_damaged_sheet_gives_no_records(spark):
+    """XML that breaks off after some rows: the workbook is reported and none of its rows is used."""
+    row = '<row r="{0}"><c r="A{0}" t="inlineStr"><is><t>Job Number</t></is></c></row>'
+    broken = archive("".join(row.format(i) for i in range(1, 3000)) + "<row", "")
+    books = spark.createDataFrame([(1, 2024, "a", "Jobs", broken)],
+                                  "workbook_id long, fy int, file_name string, sheet_name string, content binary")
+    assert workbook.scan_workbooks(books).isEmpty()
+    assert [r.problem for r in workbook.rejected_workbooks(books).collect()] == ["unreadable"]
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_header_report_against_sql(spark, folder, request):
+    data = request.getfixturevalue(folder)
+    assert_same(position_files.header_report_job(spark, data), data, position_files.HEADER_REPORT_SQL)
+
+
+def test_header_report_suggests_missing_columns(spark):
+    # Made-up headers: misspelt, repeated, none at all, too far from any column.
+    rows = [(1, 2024, ["Agency ID", "Jb Nubmer", "Fundng", "Fundng", None], ["1", "2", "", "x", "y"]),
+            (2, 2024, ["Agency ID", "fund  i", "Remarks"], ["", None])]
+    df = spark.createDataFrame(rows, "export_row_id long, fy int, headers array<string>, cells array<string>")
+    got = position_files.header_report(df).collect()
+    found = {r.header: (r.status, r.records, r.filled, r.suggestion) for r in got if r.status != "missing"}
+    assert found == {"Agency ID": ("known", 2, 1, None), "Jb Nubmer": ("unknown", 1, 1, None), "Fundng": ("unknown", 1, 1, "funding"),
+                     None: ("unknown", 1, 1, None), "fund  i": ("unknown", 1, 0, "fund_id"), "Remarks": ("unknown", 1, 0, None)}
+    assert {r.column_name for r in got if r.status == "missing"} == set(workbook.POSITION_COLUMNS) - {"agency_id"}
+
+
+def test_workbook_summary_against_plain_counts(spark, sf_small, scratch):
+    out = position_files.position_workbook_summary_job(spark, sf_small, 2023, scratch)
+    cal = FiscalCalendar(2023)
+    counts = {}
+    for r in workbook.scan_workbooks_job(spark, sf_small).collect():
+        if (r.fy in cal.years and r.job_number is not None and r.si_name not in (None, "PPT (Perm PT)")
+                and (r.fy == 2023 or r.funding == "Funded")):
+            key = r.agency_id, r.agency_name, r.program_id, r.program_name
+            column = f"{'general_fund' if r.fund_id == 1001 else 'other_funds'}_{r.fy}"
+            counts.setdefault(key, dict.fromkeys(out.columns[4:], 0))[column] += 1
+    assert {tuple(r)[:4]: dict(zip(out.columns[4:], tuple(r)[4:])) for r in out.collect()} == counts
+    rejected = {r.workbook_id for r in read_bundle_table(spark, scratch, "rejected_workbooks").collect()}
+    assert rejected == {r.workbook_id for r in workbook.rejected_workbooks_job(spark, sf_small).collect() if r.fy in cal.years}

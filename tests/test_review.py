@@ -9,6 +9,12 @@ def test_packet_adds_up_its_sources(spark, request, which):
     assert_same(review.service_review_packet_job(spark, data_dir), data_dir, review.SERVICE_REVIEW_PACKET_SQL)
 
 
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_site_targets_against_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(review.site_target_check_job(spark, data_dir), data_dir, review.SITE_TARGET_CHECK_SQL)
+
+
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_reconciliation_matches_the_tables_it_checks(spark, request, which):
     data_dir = request.getfixturevalue(which)

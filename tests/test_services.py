@@ -93,11 +93,11 @@ def test_service_html_has_all_cells(spark, sf_small):
 
 
 def test_report_writes_html_csv(spark, sf_small, scratch):
-    from civicledger.sources.csv_text import read_csv_table
+    from civicledger.sources.csv_text import read_export_csv
     from pyspark.sql import types as T
     services.service_budget_report_job(spark, sf_small, out_dir=scratch).collect()
     schema = T._parse_datatype_string("id string, title string, service_id string, html string")
-    back = read_csv_table(spark, f"{scratch}/service_html_csv", schema).collect()
+    back = read_export_csv(spark, f"{scratch}/service_html_csv", schema).collect()
     direct = services.service_html_job(spark, sf_small).collect()
     assert sorted(back) == sorted(direct)
 

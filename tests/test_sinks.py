@@ -67,8 +67,8 @@ def test_bundle_new_refuses_a_non_empty_bundle(spark, scratch):
     with pytest.raises(publish.BundleNotEmptyError):
         publish.write_bundle(spark, {"b": one}, bundle, mode="new")
     publish.write_bundle(spark, {"b": spark.range(5)}, bundle, mode="existing")
-    assert spark.read.parquet(f"{bundle}/a").count() == 3
-    assert spark.read.parquet(f"{bundle}/b").count() == 5
+    assert publish.read_bundle_table(spark, bundle, "a").count() == 3
+    assert publish.read_bundle_table(spark, bundle, "b").count() == 5
 
 
 def test_write_per_group_replaces_the_whole_extract_set(spark, scratch):
@@ -77,3 +77,16 @@ def test_write_per_group_replaces_the_whole_extract_set(spark, scratch):
     publish.write_per_group(spark.createDataFrame([("a", 1), ("b", 2)], "g string, v bigint"), path, "g")
     publish.write_per_group(spark.createDataFrame([("a", 3)], "g string, v bigint"), path, "g")
     assert sorted(spark.read.parquet(path).collect()) == [(3, "a")]
+
+
+def test_a_stop_between_two_tables_leaves_the_old_bundle(spark, scratch):
+    bundle = f"{scratch}/bundle"
+    publish.write_bundle(spark, {"a": spark.range(3), "b": spark.range(4), "old": spark.range(1)}, bundle)
+    stops = spark.range(5).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        publish.write_bundle(spark, {"a": spark.range(30), "b": stops}, bundle, replace=True)
+    read = lambda name: publish.read_bundle_table(spark, bundle, name).count()
+    assert (read("a"), read("b")) == (3, 4)
+    publish.write_bundle(spark, {"a": spark.range(30), "b": spark.range(40)}, bundle, replace=True)
+    assert (read("a"), read("b")) == (30, 40)
+    assert set(publish.bundle_tables(spark, bundle)) == {"a", "b"}
