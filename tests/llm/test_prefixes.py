@@ -53,19 +53,6 @@ def test_trie_against_brute_force(spark, monkeypatch, band):
     assert trie_of(rows.repartition(7), named) == slow_trie(turns, every)
 
 
-def test_places_in_a_large_group(spark):
-    """Rows of one key lie in several blocks and are still numbered without gaps."""
-    rows = spark.range(20000).selectExpr("IF(id % 3 = 0, id, 1) AS key", "hash(id) AS turn", "id")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        got = prefixes.numbered(rows, "key", ["turn", "id"], "place").toPandas()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert got[got["key"] == 1]["block"].nunique() > 2
-    wanted = got.sort_values(["key", "turn", "id"]).groupby("key").cumcount() + 1
-    assert (got["place"] == wanted.reindex(got.index)).all()
-
-
 def test_no_conversations(spark):
     turns = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     trie, ends = prefixes.prefix_trie(turns)
