@@ -8,6 +8,7 @@ buckets of the bands to tasks; signatures and comparisons run in numpy there.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from civicledger.llm.blocks import deal_blocks, merge_labels, sent_if_small
 from civicledger.llm.graph import connected_components
-from civicledger.session import cut_lineage
+from civicledger.session import cut_lineage, shuffles_freed
 from civicledger.sources.tables import table_path
 
 SIMILARITY = 0.8
@@ -167,17 +168,9 @@ def line_groups(lines: DataFrame) -> DataFrame:
     return connected_components(links).toDF("key", "group")
 
 
-def drop_repeated_lines(documents: DataFrame) -> DataFrame:
-    """The documents without lines that nearly repeat an earlier one, and ``dropped``,
-    the number of lines that went.
-
-    Of a group of similar lines, the one with the smallest ``doc_id``, and the first
-    in that document, stays. Lines shorter than a shingle repeat only if they are
-    equal. Blank lines, null texts and the order of lines stay as they are. A document
-    may end up with an empty text. Rows that share a ``doc_id`` are copies of one
-    document and are treated alike; rows without one keep their lines. A column named
-    ``dropped`` is replaced.
-    """
+def marked_lines(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``_marks`` (one character for each line up to the last that goes: 1 if
+    it goes) and ``_gone`` (their number) of documents that lose lines."""
     lines = spread_lines(documents)
     places = cut_lineage(lines.select("doc_id", "place", "key").filter("doc_id IS NOT NULL"))
     groups = sent_if_small(line_groups(lines))
@@ -187,19 +180,36 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
              .filter("n > 1").select("group", "first"))
     repeats = (placed.join(first, "group").filter(F.struct("doc_id", "place") != F.col("first"))
                .groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("gone")))
-    # One character for each line up to the last that goes: 1 if it goes.
     marks = F.array_join(F.transform("gone", lambda place, i: F.concat(
         F.repeat(F.lit("0"), place - F.when(i > 0, F.element_at("gone", i)).otherwise(-1) - 1), F.lit("1"))), "")
     marked = cut_lineage(repeats.select("doc_id", F.encode(marks, "UTF-8").alias("_marks"),
                                         F.size("gone").alias("_gone")))
-    if (marked.agg(F.sum(F.length("_marks") + 32)).first()[0] or 0) <= MARK_BYTES:
-        marked = F.broadcast(marked)
+    small = (marked.agg(F.sum(F.length("_marks") + 32)).first()[0] or 0) <= MARK_BYTES
+    return F.broadcast(marked) if small else marked
+
+
+def drop_repeated_lines(documents: DataFrame) -> DataFrame:
+    """The documents without lines that nearly repeat an earlier one, and ``dropped``,
+    the number of lines that went.
+
+    Of a group of similar lines, the one with the smallest ``doc_id``, and the first
+    in that document, stays. Lines shorter than a shingle repeat only if they are
+    equal. Blank lines, null texts and the order of lines stay as they are. A document
+    may end up with an empty text. Rows that share a ``doc_id`` are copies of one
+    document and are treated alike; rows without one keep their lines. A column named
+    ``dropped`` is replaced.
+    """
+    with shuffles_freed(documents.sparkSession):
+        marked = marked_lines(documents.select("doc_id", "text"))
+    # Names that no column of the documents has.
+    marks, gone = (f"{name}_{uuid.uuid4().hex}" for name in ("marks", "gone"))
+    marked = marked.withColumnsRenamed({"_marks": marks, "_gone": gone})
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i:
-                                 F.substring("_marks", i + 1, F.lit(1)) != F.lit(b"1")), "\n")
+                                 F.substring(marks, i + 1, F.lit(1)) != F.lit(b"1")), "\n")
     columns = [c for c in documents.columns if c != "dropped"]
     return documents.join(marked, "doc_id", "left").select(
-        *[F.when(F.col("_marks").isNull(), F.col(c)).otherwise(kept).alias(c) if c == "text" else c for c in columns],
-        F.coalesce("_gone", F.lit(0)).alias("dropped"))
+        *[F.when(F.col(marks).isNull(), F.col(c)).otherwise(kept).alias(c) if c == "text" else c for c in columns],
+        F.coalesce(gone, F.lit(0)).alias("dropped"))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

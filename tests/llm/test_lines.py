@@ -71,3 +71,5 @@ def test_odd_rows(odd_documents):
     assert rows[1].text is None and rows[2].text == "" and rows[8].text == " \n\n " and rows[5].text == ""
     assert rows[7].dropped == 4950 and rows[7].text.count("\n") == 49
     assert lines.drop_repeated_lines(odd_documents.limit(0)).count() == 0
+    named = odd_documents.withColumnsRenamed({"shard": "_marks", "size": "_gone"})
+    assert lines.drop_repeated_lines(named).filter("_marks = 7 AND _gone = 'x'").count() == 10
