@@ -32,7 +32,9 @@ PIECE_BYTES = 1 << 20
 #: Bytes of lines that are compared with as many others in one task, what a line weighs
 #: beside its bytes, and shingles that are counted at a time.
 BLOCK_BYTES, LINE_BYTES, COLUMNS = 2 << 20, 1024, 4096
-#: Buckets that are sent to every task; more are joined by shuffling.
+#: Turns in which the buckets are compared.
+TURNS = 3
+#: Buckets or lines whose numbers are sent to every task; more are joined by shuffling.
 BUCKETS = 1_000_000
 #: Bytes of marks that are sent to every task; more are joined by shuffling.
 MARK_BYTES = 32 << 20
@@ -149,7 +151,9 @@ def line_groups(lines: DataFrame) -> DataFrame:
     """``key`` and ``group`` of lines that are similar to another line.
 
     All lines of a band's bucket are compared. Buckets of the same lines count once.
-    A bucket too large for a task is compared in blocks.
+    A bucket too large for a task is compared in blocks. Similar lines share several
+    buckets, so the buckets take turns: those whose lines have all come into one group
+    by then need no comparison.
     """
     signed = cut_lineage(signed_lines(lines))
     bands = signed.select("key", "bytes", F.explode("bands").alias("band"))
@@ -158,14 +162,35 @@ def line_groups(lines: DataFrame) -> DataFrame:
     # Sent to the tasks, they spare the many bands of lines that are like no other a second shuffle.
     buckets = sent_if_small(cut_lineage(buckets), BUCKETS)
     members = cut_lineage(bands.join(buckets, "band").withColumn("weight", F.col("bytes") + LINE_BYTES))
+    links = None
+    for turn in range(TURNS):
+        part = members.filter(F.pmod(F.hash("band"), F.lit(TURNS)) == turn)
+        if links is not None:
+            part = still_apart(part, sent_if_small(connected_components(links).toDF("key", "group")))
+        found = cut_lineage(compared_lines(part, lines))
+        links = found if links is None else links.union(found)
+    return connected_components(links).toDF("key", "group")
+
+
+def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets whose lines are not all in one group yet."""
+    grouped = members.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
+    apart = grouped.groupBy("band").agg(F.min("group").alias("one"), F.max("group").alias("other")).filter("one != other")
+    return cut_lineage(members.join(sent_if_small(cut_lineage(apart.select("band")), BUCKETS), "band"))
+
+
+def compared_lines(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that join all similar lines of each bucket.
+
+    Only texts that a bucket waits for are shuffled.
+    """
     cells = 1 + (members.agg(F.sum("weight")).first()[0] or 0) // BLOCK_BYTES
     dealt = deal_blocks(members.select("band", "key", "weight", F.pmod("band", F.lit(cells)).alias("cell")),
                         ["cell"], "key", 2 * BLOCK_BYTES, "weight")
-    wanted = sent_if_small(members.select("key").distinct())
+    wanted = sent_if_small(members.select("key").distinct(), BUCKETS)
     texts = lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"])
-    links = (dealt.select("cell", "first", "second", "band", "key").join(texts, "key")
-             .groupBy("cell", "first", "second").applyInPandas(linked_lines, "a long, b long"))
-    return connected_components(links).toDF("key", "group")
+    return (dealt.select("cell", "first", "second", "band", "key").join(texts, "key")
+            .groupBy("cell", "first", "second").applyInPandas(linked_lines, "a long, b long"))
 
 
 def marked_lines(documents: DataFrame) -> DataFrame:
