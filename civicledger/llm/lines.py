@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicledger.llm.blocks import deal_blocks, merge_labels, sent_if_small
@@ -32,8 +33,9 @@ PIECE_BYTES = 1 << 20
 #: Bytes of lines that are compared with as many others in one task, what a line weighs
 #: beside its bytes, and shingles that are counted at a time.
 BLOCK_BYTES, LINE_BYTES, COLUMNS = 2 << 20, 1024, 4096
-#: Turns in which the buckets are compared.
-TURNS = 3
+#: Minima of which a sketch has four bits each, and in how many of them two lines of a bucket
+#: may differ: less than one in 1,000 pairs just at the similarity differs in more.
+SKETCHED, DIFFERENT = 16, 8
 #: Buckets or lines whose numbers are sent to every task; more are joined by shuffling.
 BUCKETS = 1_000_000
 #: Bytes of marks that are sent to every task; more are joined by shuffling.
@@ -70,8 +72,11 @@ def shingles(text: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def signatures(lines: list[bytes]) -> np.ndarray:
-    """The bands of each line's MinHash signature; lines are no shorter than a shingle."""
+def signatures(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bands of each line's MinHash signature, and a sketch of it in 64 bits.
+
+    Lines are no shorter than a shingle.
+    """
     data = b"".join(lines)
     text, ends = characters(data), np.cumsum([len(line) for line in lines])
     if len(text) < len(data):
@@ -85,18 +90,23 @@ def signatures(lines: list[bytes]) -> np.ndarray:
     # together, and the minima of a short line would often be the same shingle.
     draws = np.random.default_rng(0).integers(0, 1 << 32, (BANDS, MINIMA), np.uint32) | np.uint32(1)
     bands = np.empty((len(lines), BANDS), np.uint64)
+    sketch = np.zeros(len(lines), np.uint64)
     turned = np.empty_like(hashes)
     for b in range(BANDS):
         band = np.full(len(lines), b, np.uint64)
-        for draw in draws[b]:
+        for i, draw in enumerate(draws[b]):
             np.multiply(hashes, draw, out=turned)
-            band = mixed(band ^ np.minimum.reduceat(turned, cuts)[::2])
+            least = np.minimum.reduceat(turned, cuts)[::2]
+            band = mixed(band ^ least)
+            # The sketch takes the first minimum of every band, then the second ones.
+            if (place := i * BANDS + b) < SKETCHED:
+                sketch |= mixed(least.astype(np.uint64)) >> np.uint64(60) << np.uint64(4 * place)
         bands[:, b] = band
-    return bands.view(np.int64)
+    return bands.view(np.int64), sketch.view(np.int64)
 
 
 def signed_lines(lines: DataFrame) -> DataFrame:
-    """``key``, ``bytes`` and ``bands`` of every different line that has a shingle."""
+    """``key``, ``bytes``, ``sketch`` and ``bands`` of every different line that has a shingle."""
     names = [f"band{b}" for b in range(BANDS)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,12 +114,12 @@ def signed_lines(lines: DataFrame) -> DataFrame:
             size = batch["line"].str.len().to_numpy(np.int64)
             piece = np.cumsum(size) // PIECE_BYTES
             for _, rows in batch.groupby(piece):
-                out = pd.DataFrame(signatures(rows["line"].tolist()), rows.index, names)
-                yield out.assign(key=rows["key"], bytes=size[rows.index])
+                bands, sketch = signatures(rows["line"].tolist())
+                yield pd.DataFrame(bands, rows.index, names).assign(key=rows["key"], bytes=size[rows.index], sketch=sketch)
 
     signed = (lines.filter(F.length(F.decode("line", "UTF-8")) >= SHINGLE).select("key", "line")
-              .mapInPandas(run, ", ".join(f"{n} long" for n in [*names, "key", "bytes"])))
-    return signed.distinct().select("key", "bytes", F.array(*names).alias("bands"))
+              .mapInPandas(run, ", ".join(f"{n} long" for n in [*names, "key", "bytes", "sketch"])))
+    return signed.distinct().select("key", "bytes", "sketch", F.array(*names).alias("bands"))
 
 
 def alike(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -151,32 +161,20 @@ def line_groups(lines: DataFrame) -> DataFrame:
     """``key`` and ``group`` of lines that are similar to another line.
 
     All lines of a band's bucket are compared. Buckets of the same lines count once.
-    A bucket too large for a task is compared in blocks. Similar lines share several
-    buckets, so the buckets take turns: those whose lines have all come into one group
-    by then need no comparison.
+    A bucket too large for a task is compared in blocks. Most buckets of two lines that
+    only happen to agree in a band are known by the lines' sketches and left out.
     """
     signed = cut_lineage(signed_lines(lines))
-    bands = signed.select("key", "bytes", F.explode("bands").alias("band"))
-    buckets = (bands.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor("key").alias("lines"))
-               .filter("n > 1").groupBy("n", "lines").agg(F.min("band").alias("band")).select("band"))
+    bands = signed.select("key", "bytes", "sketch", F.explode("bands").alias("band"))
+    # For two lines, exclusive or leaves the bits in which their sketches differ.
+    unlike = reduce(Column.bitwiseOR, [F.shiftrightunsigned(F.bit_xor("sketch"), i) for i in range(4)])
+    unlike = F.bit_count(unlike.bitwiseAND(F.lit(0x1111111111111111)))
+    buckets = (bands.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor("key").alias("lines"), unlike.alias("unlike"))
+               .filter((F.col("n") > 2) | (F.col("n") == 2) & (F.col("unlike") <= DIFFERENT)).groupBy("n", "lines").agg(F.min("band").alias("band")).select("band"))
     # Sent to the tasks, they spare the many bands of lines that are like no other a second shuffle.
     buckets = sent_if_small(cut_lineage(buckets), BUCKETS)
-    members = cut_lineage(bands.join(buckets, "band").withColumn("weight", F.col("bytes") + LINE_BYTES))
-    links = None
-    for turn in range(TURNS):
-        part = members.filter(F.pmod(F.hash("band"), F.lit(TURNS)) == turn)
-        if links is not None:
-            part = still_apart(part, sent_if_small(connected_components(links).toDF("key", "group")))
-        found = cut_lineage(compared_lines(part, lines))
-        links = found if links is None else links.union(found)
-    return connected_components(links).toDF("key", "group")
-
-
-def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets whose lines are not all in one group yet."""
-    grouped = members.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
-    apart = grouped.groupBy("band").agg(F.min("group").alias("one"), F.max("group").alias("other")).filter("one != other")
-    return cut_lineage(members.join(sent_if_small(cut_lineage(apart.select("band")), BUCKETS), "band"))
+    members = cut_lineage(bands.drop("sketch").join(buckets, "band").withColumn("weight", F.col("bytes") + LINE_BYTES))
+    return connected_components(compared_lines(members, lines)).toDF("key", "group")
 
 
 def compared_lines(members: DataFrame, lines: DataFrame) -> DataFrame:

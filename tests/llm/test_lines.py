@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from civicledger.llm import lines
 
 
@@ -61,7 +63,12 @@ def test_pairs_just_at_the_similarity_are_compared():
     ones = ["".join(draws.choices("abcdefghijklmnopqrstuvwxyz", k=50)) for _ in range(5000)]
     others = [f"{line[:25]}#{line[26:]}" for line in ones]
     found = [lines.signatures([line.encode() for line in side]) for side in (ones, others)]
-    assert (found[0] == found[1]).any(axis=1).mean() > 0.995
+    agree = (found[0][0] == found[1][0]).any(axis=1)
+    differ = [sum((a ^ b) >> 4 * i & 15 > 0 for i in range(16)) for a, b in zip(found[0][1].tolist(), found[1][1].tolist())]
+    assert (agree & (np.array(differ) <= lines.DIFFERENT)).mean() > 0.995
+    # Of lines that have nothing to do with each other, hardly any pair has like sketches.
+    unlike = [sum((a ^ b) >> 4 * i & 15 > 0 for i in range(16)) for a, b in zip(found[0][1].tolist(), found[1][1].tolist()[1:])]
+    assert (np.array(unlike) <= lines.DIFFERENT).mean() < 0.001
 
 
 def test_odd_rows(odd_documents):
