@@ -36,6 +36,8 @@ BLOCK_BYTES, LINE_BYTES, COLUMNS = 2 << 20, 1024, 4096
 #: Minima of which a sketch has four bits each, and in how many of them two lines of a bucket
 #: may differ: less than one in 1,000 pairs just at the similarity differs in more.
 SKETCHED, DIFFERENT = 16, 8
+#: Lines whose sketches are compared with as many others in one task, and pairs at a time.
+BLOCK_MEMBERS, SKETCH_PAIRS = 50_000, 1 << 20
 #: Buckets or lines whose numbers are sent to every task; more are joined by shuffling.
 BUCKETS = 1_000_000
 #: Bytes of marks that are sent to every task; more are joined by shuffling.
@@ -161,8 +163,8 @@ def line_groups(lines: DataFrame) -> DataFrame:
     """``key`` and ``group`` of lines that are similar to another line.
 
     All lines of a band's bucket are compared. Buckets of the same lines count once.
-    A bucket too large for a task is compared in blocks. Most buckets of two lines that
-    only happen to agree in a band are known by the lines' sketches and left out.
+    A bucket too large for a task is compared in blocks. Lines that only happen to agree
+    in a band are known by their sketches and left out, so their texts stay where they are.
     """
     signed = cut_lineage(signed_lines(lines))
     bands = signed.select("key", "bytes", "sketch", F.explode("bands").alias("band"))
@@ -173,10 +175,33 @@ def line_groups(lines: DataFrame) -> DataFrame:
                .filter((F.col("n") > 2) | (F.col("n") == 2) & (F.col("unlike") <= DIFFERENT)).groupBy("n", "lines").agg(F.min("band").alias("band")).select("band"))
     # Sent to the tasks, they spare the many bands of lines that are like no other a second shuffle.
     buckets = sent_if_small(cut_lineage(buckets), BUCKETS)
-    members = cut_lineage(bands.drop("sketch").join(buckets, "band").withColumn("weight", F.col("bytes") + LINE_BYTES))
+    members = cut_lineage(like_members(cut_lineage(bands.join(buckets, "band"))))
     return connected_components(compared_lines(members, lines)).toDF("key", "group")
 
 
+def like_members(members: DataFrame) -> DataFrame:
+    """The lines of each bucket whose sketch is like that of another line in it."""
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        found = np.zeros(len(block), bool)
+        sketch = block["sketch"].to_numpy().view(np.uint64)
+        for places in block.groupby("band").indices.values():
+            step = 1 + SKETCH_PAIRS // len(places)
+            for i in range(0, len(places), step):
+                unlike = sketch[places[i:i + step], None] ^ sketch[places]
+                unlike |= unlike >> np.uint64(1)
+                unlike |= unlike >> np.uint64(2)
+                like = np.bitwise_count(unlike & np.uint64(0x1111111111111111)) <= DIFFERENT
+                # Each line is like itself.
+                found[places[i:i + step]] = like.sum(axis=1) > 1
+        return block.loc[found, ["band", "key", "bytes"]]
+
+    cells = 1 + members.count() // BLOCK_MEMBERS
+    dealt = deal_blocks(members.withColumn("cell", F.pmod("band", F.lit(cells))), ["cell"], "key", 2 * BLOCK_MEMBERS)
+    return (dealt.select("cell", "first", "second", "band", "key", "bytes", "sketch").groupBy("cell", "first", "second")
+            .applyInPandas(run, "band long, key long, bytes long").distinct()
+            .withColumn("weight", F.col("bytes") + LINE_BYTES))
+
+
 def compared_lines(members: DataFrame, lines: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that join all similar lines of each bucket.
 
