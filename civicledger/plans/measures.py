@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from civicledger import config
 from civicledger.functions.columns import count_when, period_year, strip_through_last_colon
 from civicledger.session import work_dir
-from civicledger.sinks.publish import write_per_group
+from civicledger.sinks.publish import read_groups, update_per_group
 from civicledger.sources import api
 from civicledger.sources.tables import conform, read_table, schema_of
 
@@ -237,15 +237,18 @@ def measure_results_extract_job(spark: SparkSession, data_dir: str, base_year: i
 
     Parses stored responses with declared record schemas, quarantines unusable
     fetches, and writes one extract per service ID (a ``service_id=<ID>`` folder
-    each); returns the extract rows as written.
+    each); returns the extract rows as written. Run again into the same folder, it
+    writes only the extracts of services whose results have changed.
     """
     out_dir = out_dir or work_dir(spark, "measure_results")
     responses = _responses(spark, data_dir)
     api_quarantine(responses).write.mode("overwrite").parquet(f"{out_dir}/api_quarantine")
     extract = results_extract(stage_latest_responses(spark, responses, work_dir(spark, "api_latest")),
                               base_year)
-    write_per_group(extract, f"{out_dir}/extracts", "service_id", order=["type", "measure"])
-    back = spark.read.schema(_extract_read_schema(base_year)).parquet(f"{out_dir}/extracts")
+    staged = f"{work_dir(spark, 'results_extract')}/extract"
+    extract.write.parquet(staged)
+    update_per_group(spark.read.parquet(staged), f"{out_dir}/extracts", "service_id", order=["type", "measure"])
+    back = read_groups(spark, f"{out_dir}/extracts", "service_id", _extract_read_schema(base_year))
     return conform(back, results_columns(base_year))
 
 

@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civicledger.sinks import files
 
@@ -107,16 +108,56 @@ def write_per_group(df: DataFrame, path: str, key: str, order: Sequence[str] = (
     w.save(path)
 
 
+#: The file of an extract set that names the table of its groups' digests.
+DIGESTS = "_digests.json"
+
+
+def update_per_group(df: DataFrame, path: str, key: str, order: Sequence[str] = ()) -> DataFrame:
+    """Bring one extract per key value up to date, writing only those that have changed.
+
+    A digest of each group's rows is kept beside the extracts. Groups whose rows are the same
+    as at the last run keep their files; a group that has gone keeps its files too, but
+    ``read_groups`` no longer reads them. Stopped in between, the next run writes the same
+    extracts again. ``df`` is read twice. Returns the key with ``change``: ``added``,
+    ``changed``, ``removed`` or ``unchanged``.
+    """
+    spark, root = df.sparkSession, path.rstrip("/")
+    last = files.read_text(spark, f"{root}/{DIGESTS}")
+    table = f"_digests/{uuid.uuid4().hex}"
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
+    df.groupBy(key).agg(F.count("*").alias("rows"), F.sum(row).alias("digest")).write.parquet(f"{root}/{table}")
+    sides = spark.read.parquet(f"{root}/{table}").withColumn("newer", F.lit(True))
+    if last:
+        sides = sides.unionByName(spark.read.parquet(f"{root}/{json.loads(last)['table']}").withColumn("newer", F.lit(False)))
+    same = (F.min("rows") == F.max("rows")) & (F.min("digest") == F.max("digest"))
+    changes = sides.groupBy(key).agg(
+        F.when(F.bool_and("newer"), "added").when(F.bool_and(~F.col("newer")), "removed")
+        .when(same, "unchanged").otherwise("changed").alias("change"))
+    written = changes.filter(F.col("change").isin("added", "changed")).select(F.col(key).alias("group_to_write"))
+    publish_partitions(df.join(written, F.col(key).eqNullSafe(F.col("group_to_write")), "left_semi"), root, [key], order=order)
+    files.replace_text(spark, f"{root}/{DIGESTS}", json.dumps({"table": table}))
+    return changes
+
+
+def read_groups(spark: SparkSession, path: str, key: str, schema: StructType) -> DataFrame:
+    """The rows of all current extracts that ``update_per_group`` keeps at ``path``."""
+    root = path.rstrip("/")
+    table = json.loads(files.read_text(spark, f"{root}/{DIGESTS}"))["table"]
+    groups = spark.read.parquet(f"{root}/{table}").select(F.col(key).alias("current_group"))
+    return spark.read.schema(schema).parquet(root).join(groups, F.col(key).eqNullSafe(F.col("current_group")), "left_semi")
+
+
 def publish_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                       num_partitions: int | None = None) -> None:
+                       num_partitions: int | None = None, order: Sequence[str] = ()) -> None:
     """Write a table partitioned by columns, replacing only the partitions present in ``df``.
 
     Dynamic partition overwrite leaves every other partition of the table
     untouched. Rows are rebalanced on the partition columns, so each table
     partition gets files of about the advisory size, and a large one is written
-    by as many tasks as its size calls for.
+    by as many tasks as its size calls for. Each file is sorted by ``order``, if given.
     """
-    (rebalanced(df, partition_by, num_partitions)
+    rows = rebalanced(df, partition_by, num_partitions)
+    ((rows.sortWithinPartitions(*partition_by, *order) if order else rows)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)

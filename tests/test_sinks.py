@@ -90,3 +90,21 @@ def test_a_stop_between_two_tables_leaves_the_old_bundle(spark, scratch):
     publish.write_bundle(spark, {"a": spark.range(30), "b": spark.range(40)}, bundle, replace=True)
     assert (read("a"), read("b")) == (30, 40)
     assert set(publish.bundle_tables(spark, bundle)) == {"a", "b"}
+
+
+def test_only_changed_extracts_are_written_again(spark, scratch):
+    path = f"{scratch}/extracts"
+    # Made-up groups, one of them without a key; then 'b' changes, 'c' goes and 'd' comes.
+    first = [("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)]
+    second = [("a", 1), ("a", 1), ("b", 5), ("d", 6), (None, 4)]
+    schema = spark.createDataFrame(first, "g string, v bigint").schema
+    files_of = lambda: {g: sorted(_data_files(f"{path}/{g}")) for g in os.listdir(path) if g.startswith("g=")}
+    publish.update_per_group(spark.createDataFrame(first, schema), path, "g", order=["v"])
+    before = files_of()
+    changes = publish.update_per_group(spark.createDataFrame(second, schema), path, "g", order=["v"])
+    assert {r.g: r.change for r in changes.collect()} == {
+        "a": "unchanged", "b": "changed", "c": "removed", "d": "added", None: "unchanged"}
+    after = files_of()
+    assert {g for g in after if before.get(g) != after[g]} == {"g=b", "g=d"}
+    assert sorted(map(str, publish.read_groups(spark, path, "g", schema).select("g", "v").collect())) == sorted(
+        map(str, spark.createDataFrame(second, schema).collect()))
