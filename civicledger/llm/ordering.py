@@ -1,10 +1,9 @@
 """Writes token sequences in training order, for sequential reading.
 
-Documents become sequences of one length. A keyed hash deals the sequences to
-shards of bounded size; in a shard, a keyed permutation gives each sequence its row.
-Shards follow each other, so every sequence has a global slot without gaps, and row
-r of a shard begins at byte r times the row's length. A reader that stopped can go on
-from any slot.
+Documents become sequences of one length, numbered without gaps. A keyed permutation of
+these numbers gives every sequence its slot in the training order. Slots are cut into
+shards of equal length, so a slot alone tells the shard and the row, and a reader that
+stopped can go on from any slot.
 """
 
 from __future__ import annotations
@@ -17,17 +16,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import tiktoken
+import zstandard
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from civicledger.llm.bpe import PATTERN, RANKS_FILE
-from civicledger.session import cut_lineage, work_dir
+from civicledger.session import work_dir
 from civicledger.sources.tables import table_path
 
-#: Tokens in a sequence, and bytes of token IDs in a shard on average.
-SEQUENCE_TOKENS, SHARD_BYTES = 256, 32 << 20
+#: Tokens in a sequence, and sequences in a shard (32 MiB of token IDs).
+SEQUENCE_TOKENS, SHARD_ROWS = 256, 65_536
 #: Stored after every document and in free places. The vocabulary leaves it free.
 END_OF_TEXT = 50256
 TOKEN = np.dtype("<u2")
@@ -55,8 +56,12 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
 
 
 def sequences(documents: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id``, ``part``, ``tokens`` (binary): each text's token IDs and an end mark,
-    cut into sequences. A null text is an end mark only."""
+    """Each text's token IDs and an end mark, cut into sequences.
+
+    The result has ``doc_id``, ``part`` (its place in the document), ``n_tokens``,
+    ``tokens`` (binary), and the ``task`` that made the sequence with its ``place``
+    among those of the task. A null text is an end mark only.
+    """
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
@@ -64,15 +69,79 @@ def sequences(documents: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        task, made = TaskContext.get().partitionId(), 0
         for batch in batches:
             for i in range(0, len(batch), 256):
                 rows = []
                 for doc_id, text in batch.iloc[i:i + 256].itertuples(index=False):
                     data = np.array([*encoding.encode_ordinary(text or ""), END_OF_TEXT], TOKEN).tobytes()
                     rows += [(doc_id, at // stride, data[at:at + stride]) for at in range(0, len(data), stride)]
-                yield pd.DataFrame(rows, columns=["doc_id", "part", "tokens"])
+                out = pd.DataFrame(rows, columns=["doc_id", "part", "tokens"])
+                yield out.assign(n_tokens=out["tokens"].str.len() // TOKEN.itemsize, task=task,
+                                 place=np.arange(made, made + len(out)))
+                made += len(out)
+
+    return documents.select("doc_id", "text").mapInPandas(
+        run, "doc_id long, part long, n_tokens int, tokens binary, task int, place long")
+
+
+def shard_path(folder: str, shard: int) -> str:
+    return f"{folder}/{shard:08d}.tokens"
+
+
+def write_shards(numbered: DataFrame, count: int, folder: str, key: int) -> None:
+    """Write ``count`` sequences (``number``, ``tokens``) to the shards of their slots.
+
+    What a task sends to a shard travels as one compressed piece. A shard is put
+    together in memory, which its fixed length bounds, and gets its name when it is
+    complete, so a repeated attempt only writes the same file again.
+    """
+    shards = -(-count // SHARD_ROWS)
+    filling = np.array([END_OF_TEXT], TOKEN)
+    rows_in_shard, width = SHARD_ROWS, SEQUENCE_TOKENS
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            slots = permute(batch["number"].to_numpy(), count, key)
+            order = np.argsort(slots)
+            slots, tokens = slots[order], batch["tokens"].to_numpy()[order]
+            found, starts = np.unique(slots // rows_in_shard, return_index=True)
+            pieces = []
+            for shard, a, b in zip(found.tolist(), starts, [*starts[1:], len(slots)]):
+                lengths = np.array([len(t) // TOKEN.itemsize for t in tokens[a:b]], "<i4")
+                places = (slots[a:b] - shard * rows_in_shard).astype("<i4")
+                pieces.append((shard, b - a, pack(places.tobytes() + lengths.tobytes() + b"".join(tokens[a:b]))))
+            yield pd.DataFrame(pieces, columns=["shard", "sequences", "piece"])
 
-    return documents.select("doc_id", "text").mapInPandas(run, "doc_id long, part long, tokens binary")
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack, table, written = zstandard.ZstdDecompressor().decompress, None, 0
+        for batch in batches:
+            for shard, held, piece in batch.itertuples(index=False):
+                if table is None:
+                    own = shard
+                    table = np.full((min(rows_in_shard, count - own * rows_in_shard), width), filling, TOKEN)
+                data = unpack(piece)
+                places, lengths = np.frombuffer(data, "<i4", 2 * held).reshape(2, held)
+                inside = np.arange(width) < lengths[:, None]
+                block = np.full((held, width), filling, TOKEN)
+                block[inside] = np.frombuffer(data, TOKEN, offset=8 * held)
+                table[places] = block
+                written += held
+        if table is not None:
+            store, root = fs.FileSystem.from_uri(folder)
+            store.create_dir(root, recursive=True)
+            draft = f"{root}/.{own:08d}-{uuid.uuid4().hex}"
+            with store.open_output_stream(draft) as out:
+                out.write(table)
+            store.move(draft, shard_path(root, own))
+            yield pd.DataFrame({"sequences": [written]})
+
+    written = (numbered.mapInPandas(deal, "shard int, sequences int, piece binary")
+               .repartitionById(shards, F.col("shard")).mapInPandas(write, "sequences long")
+               .agg(F.sum("sequences")).first()[0])
+    if written != count:
+        raise RuntimeError(f"{written} of {count} sequences were written to {folder}")
 
 
 def write_in_order(documents: DataFrame, folder: str, ranks_path: str, key: int = 0) -> DataFrame:
@@ -80,44 +149,41 @@ def write_in_order(documents: DataFrame, folder: str, ranks_path: str, key: int
     each sequence is.
 
     The result has ``slot``, ``doc_id``, ``part`` (its place in the document),
-    ``n_tokens`` without filling, ``path`` and ``row``. The same rows and ``key``
-    give the same order. Rows that share an ID stay separate sequences. Executors
-    write the files through the folder's file system, under new names for each
-    attempt; only files in the result count.
+    ``n_tokens`` without filling, ``path`` and ``row``. Slot s is row
+    ``s % SHARD_ROWS`` of shard ``s // SHARD_ROWS``. A table read in the same
+    partitions and the same ``key`` give the same order. Rows that share an ID, or
+    have none, are documents of their own; a very long text is many sequences, spread
+    over all shards; an empty table writes nothing. Executors write the files through
+    the folder's file system. Sequences are encoded once and kept in the shared
+    checkpoint folder, as their number must be known before the first slot is.
     """
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = 1 + size // SHARD_BYTES
-    stride = SEQUENCE_TOKENS * TOKEN.itemsize
-    dealt = (sequences(documents, ranks_path)
-             .withColumn("shard", F.pmod(F.xxhash64(F.lit(key), "doc_id", "part"), F.lit(shards)).cast("int"))
-             .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "doc_id", "part", "tokens"))
-
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder)
-        held = list(batches)
-        if not held:
-            return
-        rows = pd.concat(held, ignore_index=True)
-        del held
-        shard = int(rows["shard"].iat[0])
-        place = permute(np.arange(len(rows)), len(rows), key + shard)
-        path = f"{folder}/{shard:06d}-{uuid.uuid4().hex}.tokens"
-        store.create_dir(root, recursive=True)
-        filling = np.array([END_OF_TEXT], TOKEN).tobytes()
-        tokens = rows["tokens"].to_numpy()
-        with store.open_output_stream(f"{root}/{path.rsplit('/', 1)[1]}") as out:
-            for i in np.argsort(place):
-                out.write(tokens[i] + filling * ((stride - len(tokens[i])) // TOKEN.itemsize))
-        yield rows[["shard", "doc_id", "part"]].assign(
-            n_tokens=[len(t) // TOKEN.itemsize for t in tokens], path=path, row=place)
-
-    written = cut_lineage(dealt.mapInPandas(
-        write, "shard int, doc_id long, part long, n_tokens long, path string, row long"))
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = written.groupBy("shard").count().select(
-        "shard", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    return written.join(F.broadcast(starts), "shard").select(
-        (F.col("start") + F.col("row")).alias("slot"), "doc_id", "part", "n_tokens", "path", "row")
+    spark = documents.sparkSession
+    staged = f"{work_dir(spark, 'encoded')}/sequences"
+    sequences(documents, ranks_path).write.option("compression", "zstd").parquet(staged)
+    encoded = spark.read.parquet(staged)
+    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = encoded.groupBy("task").count().select("task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    numbered = encoded.join(F.broadcast(starts), "task").withColumn("number", F.col("start") + F.col("place"))
+    count = encoded.count()
+    if count:
+        write_shards(numbered.select("number", "tokens"), count, folder, key)
+
+    @F.pandas_udf("long")
+    def slot(numbers: pd.Series) -> pd.Series:
+        return pd.Series(permute(numbers.to_numpy(), count, key))
+
+    shard = F.floor(F.col("slot") / SHARD_ROWS)
+    return numbered.select(slot("number").alias("slot"), "doc_id", "part", "n_tokens").select(
+        "*", F.format_string("%s/%08d.tokens", F.lit(folder), shard).alias("path"), (F.col("slot") % SHARD_ROWS).alias("row"))
+
+
+def read_slots(folder: str, first: int = 0) -> Iterator[np.ndarray]:
+    """Token IDs of all sequences from slot ``first`` on, in order, a shard at a time."""
+    store, root = fs.FileSystem.from_uri(folder)
+    shard, row = divmod(first, SHARD_ROWS)
+    while store.get_file_info(shard_path(root, shard)).type == fs.FileType.File:
+        yield read_rows(shard_path(folder, shard), row)
+        shard, row = shard + 1, 0
 
 
 def read_rows(path: str, first: int = 0, count: int | None = None) -> np.ndarray:
