@@ -13,9 +13,10 @@ import re
 import pytest
 
 from civicledger.plans import (budget, history, ledger, measures, pages, position_files, positions, review, services,
-                               spending, targets)
+                               spending, target_log, targets)
 
-MODULES = (budget, spending, positions, targets, measures, services, ledger, history, review, pages, position_files)
+MODULES = (budget, spending, positions, targets, measures, services, ledger, history, review, pages, position_files,
+           target_log)
 JOBS = sorted(((m.__name__.rsplit(".", 1)[-1], name, fn) for m in MODULES
                for name, fn in inspect.getmembers(m, inspect.isfunction)
                if name.endswith("_job") and fn.__module__ == m.__name__), key=lambda t: t[:2])
