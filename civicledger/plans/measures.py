@@ -17,7 +17,7 @@ from civicledger.functions.columns import count_when, period_year, strip_through
 from civicledger.session import work_dir
 from civicledger.sinks.publish import read_groups, update_per_group
 from civicledger.sources import api
-from civicledger.sources.tables import conform, read_table, schema_of
+from civicledger.sources.tables import conform, read_table
 
 MEASURE_KEYS = ["service_id", "service_name", "type", "measure"]
 
@@ -180,6 +180,11 @@ def _responses(spark, data_dir):
     return read_table(spark, data_dir, "api_responses")
 
 
+def _stored_levels(spark, responses):
+    """The records of all levels, for jobs that join them: one scan instead of one per level."""
+    return api.store_records(responses, ["services", "measures", "values"], work_dir(spark, "api_records"))
+
+
 def api_latest_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_latest_responses(_responses(spark, data_dir))
 
@@ -212,11 +217,11 @@ def measure_values_long_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measure_matrix(_responses(spark, data_dir))
+    return measure_matrix(_stored_levels(spark, _responses(spark, data_dir)))
 
 
 def results_extract_job(spark: SparkSession, data_dir: str, base_year: int = 2021) -> DataFrame:
-    return results_extract(_responses(spark, data_dir), base_year)
+    return results_extract(_stored_levels(spark, _responses(spark, data_dir)), base_year)
 
 
 def services_without_measures_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +233,7 @@ def measure_period_conflicts_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def measure_coverage_job(spark: SparkSession, data_dir: str, base_year: int = 2021) -> DataFrame:
-    return measure_coverage(_responses(spark, data_dir), base_year)
+    return measure_coverage(_stored_levels(spark, _responses(spark, data_dir)), base_year)
 
 
 def measure_results_extract_job(spark: SparkSession, data_dir: str, base_year: int = 2021,
@@ -243,8 +248,7 @@ def measure_results_extract_job(spark: SparkSession, data_dir: str, base_year: i
     out_dir = out_dir or work_dir(spark, "measure_results")
     responses = _responses(spark, data_dir)
     api_quarantine(responses).write.mode("overwrite").parquet(f"{out_dir}/api_quarantine")
-    extract = results_extract(stage_latest_responses(spark, responses, work_dir(spark, "api_latest")),
-                              base_year)
+    extract = results_extract(_stored_levels(spark, responses), base_year)
     staged = f"{work_dir(spark, 'results_extract')}/extract"
     extract.write.parquet(staged)
     update_per_group(spark.read.parquet(staged), f"{out_dir}/extracts", "service_id", order=["type", "measure"])
@@ -252,19 +256,6 @@ def measure_results_extract_job(spark: SparkSession, data_dir: str, base_year: i
     return conform(back, results_columns(base_year))
 
 
-def stage_latest_responses(spark: SparkSession, responses: DataFrame, folder: str) -> DataFrame:
-    """Write the latest usable fetch of every request once, partitioned by endpoint,
-    and read it back with the raw table's columns.
-
-    The services, measures and values levels each read only their endpoint's
-    folder of this table instead of scanning every stored response (bodies
-    included) again. The column ``records`` tells them that no fetch is left to rule out.
-    """
-    api.latest_usable(responses).write.mode("overwrite") \
-        .partitionBy("endpoint").parquet(folder)
-    return spark.read.schema(schema_of("api_responses").add("records", "long")).parquet(folder)
-
-
 def _extract_read_schema(base_year: int) -> T.StructType:
     # The partition folder holds the service ID; read it as text so '007' stays '007'.
     return T._parse_datatype_string(results_columns(base_year))

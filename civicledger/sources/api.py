@@ -51,13 +51,10 @@ def latest_usable(responses: DataFrame, endpoint: str | None = None) -> DataFram
     filter, which Spark turns into a per-partition group limit before the
     shuffle, so only each task's best fetch per request crosses the network.
     Records are counted before it, so a caller that needs no bodies moves none.
-    Rows that have their count in ``records`` went through this before and stay.
     """
     df = responses
     if endpoint is not None:
         df = df.filter(F.col("endpoint") == endpoint)
-    if "records" in df.columns:
-        return df
     df = df.filter(is_usable()).withColumn("records", record_count().cast("bigint"))
     w = Window.partitionBy(*REQUEST_KEYS).orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
     return df.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1) \
@@ -68,7 +65,27 @@ def records(responses: DataFrame, endpoint: str, keep: list[str] = ()) -> DataFr
     """The array elements of the latest usable fetches of one endpoint, one row each.
 
     ``keep`` lists response columns (such as ``parent_id``) carried onto each row.
+    ``responses`` may also be the table that ``store_records`` has written.
     """
+    schema = T._parse_datatype_string(RECORD_SCHEMAS[endpoint])
+    if "record" in responses.columns:
+        fields = [F.col(f"record.{name}") for name in schema.elementType.names]
+        return responses.filter(F.col("endpoint") == endpoint).select(*keep, *fields)
     latest = latest_usable(responses, endpoint)
-    parsed = F.from_json(F.col("body"), T._parse_datatype_string(RECORD_SCHEMAS[endpoint]))
-    return latest.select(*keep, F.explode(parsed).alias("r")).select(*keep, "r.*")
+    return latest.select(*keep, F.explode(F.from_json(F.col("body"), schema)).alias("r")).select(*keep, "r.*")
+
+
+def store_records(responses: DataFrame, endpoints: list[str], folder: str) -> DataFrame:
+    """Write the records of several endpoints to ``folder`` and read them back.
+
+    The responses are scanned once and each body is parsed once, with the fields of all
+    the endpoints. The table is partitioned by endpoint, so each level of a job reads its
+    own records, and of those only the fields it needs.
+    """
+    fields = {f.name: f for e in endpoints for f in T._parse_datatype_string(RECORD_SCHEMAS[e]).elementType.fields}
+    record = T.StructType(list(fields.values()))
+    latest = latest_usable(responses.filter(F.col("endpoint").isin(endpoints)))
+    rows = latest.select("endpoint", "parent_id", F.explode(F.from_json("body", T.ArrayType(record))).alias("record"))
+    rows.write.partitionBy("endpoint").parquet(folder)
+    schema = T.StructType().add("parent_id", "string").add("record", record).add("endpoint", "string")
+    return responses.sparkSession.read.schema(schema).parquet(folder)

@@ -64,3 +64,23 @@ def test_only_complete_json_arrays_are_usable(spark):
     periods = {"FY 2021": 2021, "2021": 2021, "20212022333": None, "Q1": None, "": None}
     rows = spark.createDataFrame([(p,) for p in periods], "p string")
     assert {r.p: r.got for r in rows.select("p", period_year("p").alias("got")).collect()} == periods
+
+
+def test_stored_records_equal_those_of_each_endpoint(spark, odd_dir, scratch):
+    from civicledger.sources import api
+    from civicledger.sources.tables import read_table
+    from tests.compare import _norm
+    responses = read_table(spark, odd_dir, "api_responses")
+    stored = api.store_records(responses, list(api.RECORD_SCHEMAS), scratch + "/records")
+    for endpoint in api.RECORD_SCHEMAS:
+        one, other = (api.records(table, endpoint, keep=["parent_id"]) for table in (responses, stored))
+        assert one.columns == other.columns
+        assert sorted([tuple(map(_norm, r)) for r in one.collect()]) == sorted([tuple(map(_norm, r)) for r in other.collect()])
+
+
+def test_jobs_over_all_levels_scan_the_responses_once(spark, sf_small, monkeypatch):
+    scans = []
+    read = measures.read_table
+    monkeypatch.setattr(measures, "read_table", lambda *a: scans.append(a[2]) or read(*a))
+    plan = measures.measure_matrix_job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert scans == ["api_responses"] and "body" not in plan and "from_json" not in plan
