@@ -19,7 +19,7 @@ from civicledger.session import cut_lineage
 from civicledger.sources.tables import table_path
 
 SIMILARITY = 0.93
-#: The k-means sample and its rounds; vectors per cell; the most cells.
+#: The k-means sample and its rounds; vectors of a label per cell; the most cells.
 SAMPLE_ROWS, ROUNDS, CELL_ROWS, CELLS = 20_000, 10, 4096, 1024
 #: Vectors compared in one task, and rows of a product at a time.
 BLOCK_ROWS, PRODUCT_ROWS = 8192, 512
@@ -103,7 +103,9 @@ def near_duplicates(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
     keys = ["label", "embedding"]
     nodes = cut_lineage(vectors.filter(usable("embedding") & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
                         .groupBy(*keys).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    sizes = nodes.groupBy(F.size("embedding").alias("size")).count().collect()
+    # Only vectors of one label are compared, so the largest label says how many cells are needed.
+    sizes = (nodes.groupBy(F.size("embedding").alias("size"), "label").count()
+             .groupBy("size").agg(F.max("count")).collect())
     found = []
     for size, count in sizes:
         same = nodes.filter(F.size("embedding") == size)
