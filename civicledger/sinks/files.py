@@ -67,3 +67,11 @@ def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a working folder that this run has made and no longer needs."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def move_own(spark: SparkSession, path: str, target: str) -> None:
+    """Move a folder that this run has made to a place that is free. It stays where it is
+    if the place is in another file system."""
+    (fs, p), (other, t) = _fs(spark, path), _fs(spark, target)
+    if fs.getUri().equals(other.getUri()):
+        fs.rename(p, t)

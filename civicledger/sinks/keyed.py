@@ -5,8 +5,8 @@ ledger changes replaces the stored one. An upsert reads and rewrites only the
 buckets of its incoming rows. The merged buckets are first written to a new folder
 under the shared checkpoint folder, and the table notes that folder before its own
 files are replaced. An upsert that finds such a note finishes that replacement
-first, so a stop in between loses nothing. Applying the same input again gives the
-same table.
+first, so a stop in between loses nothing. Buckets that the table does not have yet
+are moved into it, not copied. Applying the same input again gives the same table.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from civicledger.sinks.publish import rebalanced
 BUCKET = "key_bucket"
 # A new table gets a bucket for so many incoming rows, and at least so many buckets.
 ROWS_PER_BUCKET, LEAST_BUCKETS = 4_000_000, 8
+# Parts of a bucket that different tasks of a first input can write.
+PIECES = 8
 # Hidden files in the table folder: its keys and bucket count; the folder of merged
 # buckets that are about to replace the table's, or nothing.
 LAYOUT_FILE, PENDING_FILE = "_keyed_layout.json", "_keyed_pending"
@@ -64,8 +66,10 @@ def _finish_pending(spark: SparkSession, path: str) -> None:
     """Replace the table's buckets by merged ones that an upsert has noted, if any."""
     merged = files.read_text(spark, f"{path}/{PENDING_FILE}")
     if merged:
-        (spark.read.parquet(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
+        # Nothing is left there if all buckets were new and have been moved.
+        if files.child_dirs(spark, merged):
+            (spark.read.parquet(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BUCKET).parquet(path))
         files.write_text(spark, f"{path}/{PENDING_FILE}", "")
 
 
@@ -85,6 +89,28 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[s
     table = _layout(spark, path, incoming, keys, buckets)
     _finish_pending(spark, path)
     inc = incoming.withColumn(BUCKET, _bucket(keys, table["buckets"]))
+    staged = work_dir(spark, "upsert")
+    if order_by is None and not files.child_dirs(spark, path):
+        # Copies have one key and so meet in one piece of a bucket: the shuffle that
+        # removes them also gives each bucket to few tasks, which write it.
+        piece = _bucket(keys, table["buckets"] * PIECES)
+        merged = inc.withColumn("__piece", piece).repartition("__piece").distinct().drop("__piece")
+        merged.write.partitionBy(BUCKET).parquet(staged)
+    else:
+        _write_merged(spark, inc, path, staged, keys, order_by)
+    if files.child_dirs(spark, staged):
+        files.write_text(spark, f"{path}/{PENDING_FILE}", staged)
+        stored = files.child_dirs(spark, path)
+        for bucket in files.child_dirs(spark, staged):
+            if bucket not in stored:
+                files.move_own(spark, f"{staged}/{bucket}", f"{path}/{bucket}")
+        _finish_pending(spark, path)
+    files.delete_own(spark, staged)
+
+
+def _write_merged(spark: SparkSession, inc: DataFrame, path: str, staged: str, keys: list[str],
+                  order_by: Sequence[str] | None) -> None:
+    """Write the buckets of ``inc``, merged with the table's rows, to ``staged``."""
     if order_by is None:
         # Rows sharing a key are exact copies, so a hash distinct removes them; a
         # pick of one row per key (dropDuplicates) would sort the whole input.
@@ -100,13 +126,8 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[s
     if order_by is not None:
         w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_by])
         merged = merged.withColumn("__rank", F.row_number().over(w)).filter("__rank = 1").drop("__rank")
-    staged = work_dir(spark, "upsert")
     # Rebalancing splits a large bucket over several writer tasks and merges small ones.
     rebalanced(merged, [BUCKET]).write.partitionBy(BUCKET).parquet(staged)
-    if files.child_dirs(spark, staged):
-        files.write_text(spark, f"{path}/{PENDING_FILE}", staged)
-        _finish_pending(spark, path)
-    files.delete_own(spark, staged)
 
 
 def read_keyed(spark: SparkSession, path: str, columns: str) -> DataFrame:

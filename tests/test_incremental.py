@@ -104,6 +104,39 @@ def test_upsert_finishes_a_replacement_that_stopped(spark, scratch):
     assert sorted(read_keyed(spark, table, columns).collect()) == [(1, "a"), (2, "c"), (3, "d"), (4, "e")]
 
 
+def test_upsert_finishes_a_creation_that_stopped_while_moving(spark, scratch):
+    from civicledger.sinks import files
+    from civicledger.sinks.keyed import PENDING_FILE, read_keyed, upsert
+    table, columns = f"{scratch}/keyed", "k bigint, v string"
+    rows = [(i, str(i)) for i in range(20)]
+    upsert(spark, spark.createDataFrame(rows, columns), table, ["k"], buckets=2)
+    # One bucket is back in the noted folder, then all are in the table and only the note is left.
+    os.makedirs(f"{scratch}/merged")
+    shutil.move(f"{table}/key_bucket=1", f"{scratch}/merged/key_bucket=1")
+    for _ in range(2):
+        files.write_text(spark, f"{table}/{PENDING_FILE}", f"{scratch}/merged")
+        upsert(spark, spark.createDataFrame(rows[:1], columns), table, ["k"])
+        assert sorted(read_keyed(spark, table, columns).collect()) == rows
+        shutil.rmtree(f"{scratch}/merged/key_bucket=1", ignore_errors=True)
+
+
+def test_new_keyed_table_is_shuffled_and_written_once(spark, scratch, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+    from civicledger.sinks.keyed import read_keyed, upsert
+    plans, write = [], DataFrameWriter.parquet
+
+    def parquet(self, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    rows = spark.range(1000).selectExpr("id % 700 AS k", "CAST(id % 700 AS string) AS v")
+    upsert(spark, rows, f"{scratch}/keyed", ["k"], buckets=3)
+    assert len(plans) == 1 and plans[0].count("Exchange") == 1
+    assert read_keyed(spark, f"{scratch}/keyed", "k bigint, v string").distinct().count() == 700
+    assert read_keyed(spark, f"{scratch}/keyed", "k bigint, v string").count() == 700
+
+
 def test_registered_streams_resume_and_may_find_nothing(spark, sf_small, scratch):
     src = f"{scratch}/landing"
     os.makedirs(src)
