@@ -12,6 +12,7 @@ import base64
 import os
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from civicledger.llm.bpe import PATTERN, RANKS_FILE
-from civicledger.session import work_dir
+from civicledger.session import shuffles_freed, work_dir
 from civicledger.sources.tables import table_path
 
 #: Tokens in a sequence, and sequences in a shard (32 MiB of token IDs).
@@ -32,6 +33,8 @@ SEQUENCE_TOKENS, SHARD_ROWS = 256, 65_536
 #: Stored after every document and in free places. The vocabulary leaves it free.
 END_OF_TEXT = 50256
 TOKEN = np.dtype("<u2")
+#: Turns in which the shards are written, so that only a part of all sequences is in shuffle files at a time.
+TURNS = 3
 ROUNDS = 4
 
 
@@ -94,17 +97,22 @@ def write_shards(numbered: DataFrame, count: int, folder: str, key: int) -> None
 
     What a task sends to a shard travels as one compressed piece. A shard is put
     together in memory, which its fixed length bounds, and gets its name when it is
-    complete, so a repeated attempt only writes the same file again.
+    complete, so a repeated attempt only writes the same file again. Every turn writes
+    its share of the shards and then frees its shuffle files.
     """
     shards = -(-count // SHARD_ROWS)
+    turns = min(TURNS, shards)
     filling = np.array([END_OF_TEXT], TOKEN)
     rows_in_shard, width = SHARD_ROWS, SEQUENCE_TOKENS
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def deal(turn: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             slots = permute(batch["number"].to_numpy(), count, key)
             order = np.argsort(slots)
+            order = order[slots[order] // rows_in_shard % turns == turn]
+            if not len(order):
+                continue
             slots, tokens = slots[order], batch["tokens"].to_numpy()[order]
             found, starts = np.unique(slots // rows_in_shard, return_index=True)
             pieces = []
@@ -137,9 +145,12 @@ def write_shards(numbered: DataFrame, count: int, folder: str, key: int) -> None
             store.move(draft, shard_path(root, own))
             yield pd.DataFrame({"sequences": [written]})
 
-    written = (numbered.mapInPandas(deal, "shard int, sequences int, piece binary")
-               .repartitionById(shards, F.col("shard")).mapInPandas(write, "sequences long")
-               .agg(F.sum("sequences")).first()[0])
+    written = 0
+    with shuffles_freed(numbered.sparkSession):
+        for turn in range(turns):
+            dealt = numbered.mapInPandas(partial(deal, turn), "shard int, sequences int, piece binary")
+            written += (dealt.repartitionById(-(-shards // turns), F.floor(F.col("shard") / turns).cast("int"))
+                        .mapInPandas(write, "sequences long").agg(F.sum("sequences")).first()[0])
     if written != count:
         raise RuntimeError(f"{written} of {count} sequences were written to {folder}")
 

@@ -3,6 +3,7 @@ import tempfile
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 
 from civicledger.llm import ordering
 from civicledger.llm.bpe import PATTERN, RANKS_FILE, Vocabulary
@@ -72,6 +73,21 @@ def test_order_is_that_of_a_plain_loop(table, sentence, monkeypatch):
     assert all(rows[s, :len(t)].tolist() == t for s, (_, _, t) in order.items())
 
 
+def test_a_shuffle_holds_a_part_of_the_sequences(table, sentence, monkeypatch):
+    monkeypatch.setattr(ordering, "SHARD_ROWS", 20)
+    documents = table([(i, sentence(i, 5), "en", "a") for i in range(190)])
+    held, frame, deal = [], type(documents), type(documents).repartitionById
+
+    def counted(pieces, *args):
+        held.append(pieces.agg(F.sum("sequences")).first()[0])
+        return deal(pieces, *args)
+
+    monkeypatch.setattr(frame, "repartitionById", counted)
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    assert ordering.write_in_order(documents, f"file://{tempfile.mkdtemp()}", ranks).count() == 190
+    assert sum(held) == 190 and max(held) <= 80
+
+
 def test_empty_table(odd_documents):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     assert ordering.write_in_order(odd_documents.limit(0), f"file://{tempfile.mkdtemp()}", ranks).count() == 0
