@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ PIECE_BYTES = 1 << 20
 #: Bytes of lines that are compared with as many others in one task, what a line weighs
 #: beside its bytes, and shingles that are counted at a time.
 BLOCK_BYTES, LINE_BYTES, COLUMNS = 2 << 20, 1024, 4096
+#: Lines of a bucket up to which its pairs are compared one by one.
+FEW = 32
 #: Minima of which a sketch has four bits each, and in how many of them two lines of a bucket
 #: may differ: less than one in 1,000 pairs just at the similarity differs in more.
 SKETCHED, DIFFERENT = 16, 8
@@ -74,6 +77,13 @@ def shingles(text: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def shingle_set(line: bytes) -> np.ndarray:
+    """The different shingles of a line, sorted. For one line, this is faster than ``np.unique``."""
+    hashes = shingles(characters(line))
+    hashes.sort()
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+
+
 def signatures(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The bands of each line's MinHash signature, and a sketch of it in 64 bits.
 
@@ -144,15 +154,43 @@ def alike(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(np.triu(shared * (1 + SIMILARITY) >= SIMILARITY * (sizes[:, None] + sizes) - 1e-3, 1))
 
 
+def similar(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two sorted shingle sets are at the similarity or above it."""
+    size = len(one) + len(other)
+    if min(len(one), len(other)) * (1 + SIMILARITY) < SIMILARITY * size - 1e-3:
+        return False
+    both = np.concatenate((one, other))
+    both.sort(kind="stable")
+    return np.count_nonzero(both[1:] == both[:-1]) * (1 + SIMILARITY) >= SIMILARITY * size - 1e-3
+
+
 def linked_lines(block: pd.DataFrame) -> pd.DataFrame:
-    """Links that join all similar lines of a block that share a ``band``."""
+    """Links that join all similar lines of a block that share a ``band``.
+
+    In small buckets, only pairs that nothing has joined yet are compared, and each once.
+    """
     number, keys = pd.factorize(block["key"])
     first = np.unique(number, return_index=True)[1]
-    sets = [np.unique(shingles(characters(line))) for line in block["line"].iloc[first]]
+    sets = [shingle_set(line) for line in block["line"].iloc[first]]
+    order = np.argsort(block["band"].to_numpy(), kind="stable")
+    starts = np.flatnonzero(np.diff(block["band"].to_numpy()[order])) + 1
+    buckets = np.split(number[order], starts)
+    trees, apart = list(range(len(keys))), set()
+    for pair in chain.from_iterable(combinations(sorted(b.tolist()), 2) for b in buckets if len(b) <= FEW):
+        one, other = pair
+        while trees[one] != one:
+            one = trees[one]
+        while trees[other] != other:
+            other = trees[other]
+        if one != other and pair not in apart:
+            if similar(sets[pair[0]], sets[pair[1]]):
+                trees[max(one, other)] = min(one, other)
+            else:
+                apart.add(pair)
     labels = np.arange(len(keys))
-    for members in pd.Series(number).groupby(block["band"].to_numpy()).agg(list):
-        members = np.array(members)
-        if (labels[members] != labels[members[0]]).any():
+    merge_labels(labels, labels.copy(), np.array(trees))
+    for members in buckets:
+        if len(members) > FEW and (labels[members] != labels[members[0]]).any():
             a, b = alike([sets[i] for i in members])
             merge_labels(labels, members[a], members[b])
     moved = labels != np.arange(len(keys))

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 
 from civicledger.llm import lines
 
@@ -71,6 +72,21 @@ def test_pairs_just_at_the_similarity_are_compared():
     assert (np.array(unlike) <= lines.DIFFERENT).mean() < 0.001
 
 
+def test_small_buckets_compare_only_pairs_that_nothing_has_joined(sentence, monkeypatch):
+    base = [sentence(i, 30) for i in range(3)]
+    texts = base + [f"{b} {i}" for b in base for i in range(8)]
+    # All lines meet in each of four buckets.
+    block = pd.DataFrame([(band, i, t.encode()) for band in range(4) for i, t in enumerate(texts)], columns=["band", "key", "line"])
+    compared, similar = [], lines.similar
+    monkeypatch.setattr(lines, "similar", lambda a, b: compared.append(similar(a, b)) or compared[-1])
+    links = lines.linked_lines(block)
+    groups = slow_groups(texts)
+    assert {a: b for a, b in links.itertuples(index=False)} == {i: g for i, g in enumerate(groups) if i != g}
+    assert sum(compared) == 24 and len(compared) < len(texts) * (len(texts) - 1) / 2
+    monkeypatch.setattr(lines, "FEW", 1)
+    assert lines.linked_lines(block).equals(links)
+
+
 def test_odd_rows(odd_documents):
     got = lines.drop_repeated_lines(odd_documents)
     assert got.columns == [*odd_documents.columns, "dropped"]
