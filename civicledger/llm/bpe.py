@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicledger.session import bound_batches
 from civicledger.sources.tables import table_path
 
 #: How the vocabulary's texts are split into pre-tokens.
@@ -142,6 +143,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, keep: list[str], back:
     A null or empty text has no IDs. There are no special tokens: their names in a
     text are ordinary text. A column named ``token_ids`` is replaced.
     """
+    bound_batches(documents.sparkSession)
     keep = [c for c in keep if c != "token_ids"]
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from civicledger.session import bound_batches
 from civicledger.sources.tables import table_path
 
 UNKNOWN = "und"
@@ -208,6 +209,7 @@ def predict(net: Network | None, text: str = "text") -> Column:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, and whether it was held out."""
+    bound_batches(spark)
     documents = spark.read.parquet(table_path(data_dir, "documents"))
     return (documents.select("doc_id", held_out().alias("held_out"), predict(fit(documents)).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
@@ -216,6 +218,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_identified(documents: DataFrame) -> DataFrame:
     """The documents whose text is in some language: null texts and those without
     letters go. All others stay if there was nothing to learn from."""
+    bound_batches(documents.sparkSession)
     net = fit(documents)
     if net is None:
         return documents.filter(F.col("text").rlike(r"\p{L}"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from civicledger.llm.blocks import deal_blocks, merge_labels, sent_if_small
 from civicledger.llm.graph import connected_components
-from civicledger.session import cut_lineage, shuffles_freed
+from civicledger.session import bound_batches, cut_lineage, shuffles_freed
 from civicledger.sources.tables import table_path
 
 SIMILARITY = 0.8
@@ -285,6 +285,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     document and are treated alike; rows without one keep their lines. A column named
     ``dropped`` is replaced.
     """
+    bound_batches(documents.sparkSession)
     with shuffles_freed(documents.sparkSession):
         marked = marked_lines(documents.select("doc_id", "text"))
     # Names that no column of the documents has.

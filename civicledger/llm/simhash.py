@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from civicledger.llm.blocks import deal_blocks, merge_labels
 from civicledger.llm.graph import connected_components
-from civicledger.session import cut_lineage
+from civicledger.session import bound_batches, cut_lineage
 from civicledger.sources.tables import table_path
 
 SHINGLE_WORDS, DISTANCE = 3, 3
@@ -161,6 +161,7 @@ def fingerprints_of(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFra
     def codes(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64))
 
+    bound_batches(documents.sparkSession)
     return cut_lineage(documents.select("doc_id", codes("text").alias("fingerprint")))
 
 

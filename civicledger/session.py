@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
+#: The setting that limits the bytes of a batch of rows for Python, and the limit of jobs over texts.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
 
 
 def build_session(app_name: str = "civicledger", master: str | None = None,
@@ -66,6 +68,15 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have rows sent to Python in batches of ``BATCH_BYTES`` at most, unless the session sets its own limit.
+
+    For jobs over whole texts: a batch is held several times over, by the executor and by Python.
+    """
+    if not spark.conf.get(BATCH_LIMIT, None):
+        spark.conf.set(BATCH_LIMIT, str(BATCH_BYTES))
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Delete the shuffle files of each query made in this context as soon as it ends.
