op6_embedding_dedup: join vectors by a digest first, and join link counts by ID

Symptom: Bringing the groups back to the rows cost more JVM time than any other step, and moved the vectors of all groups twice.
Evidence: The final sort-merge join sorted both sides by whole vectors, normalizing each array anew for every comparison; in the event log that stage took 7.5 of 16.5 CPU seconds. The groups were shuffled with their vectors once by ID and once by vector.
Fix: The join has a 64-bit digest as its first key, so the sort reads vectors only where digests are equal, and the vectors are still compared for equality. Link counts and components are joined afterwards, to rows without vectors.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 185 -> 164 s, shuffle 0.10 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 106 MB; at 6 GB of input CPU 7711 -> 2171 s, shuffle 2.78 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 281 -> 67 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 0.6 GB of input CPU 176 -> 202 s, shuffle 0.10 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 69 -> 105 MB.

@@ -124,14 +124,15 @@ def near_duplicates(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
     for more in found[1:]:
         links = links.union(more)
     links = cut_lineage(links)
-    groups = (nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-              .join(connected_components(links.select("node", "to")), "node", "left")
-              .select(*keys, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                      F.coalesce("component", "node").alias("component_id")))
-    return vectors.join(groups, keys, "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
-        F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+    linked = (links.groupBy("node").agg(F.sum("links").alias("links"))
+              .join(connected_components(links.select("node", "to")), "node", "left"))
+    # Sorting compares the digests, and whole vectors only where these are equal.
+    digest = F.xxhash64(*keys).alias("digest")
+    return (vectors.select("*", digest).join(nodes.select("*", digest), ["digest", *keys], "left")
+            .select("vec_id", "node", "copies").join(linked, "node", "left")
+            .withColumn("component_id", F.coalesce("component", "node", "vec_id"))
+            .select("vec_id", F.coalesce(F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.lit(0)).alias("n_links"),
+                    "component_id", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

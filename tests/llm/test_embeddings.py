@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 
 from civicledger.llm import embeddings, neighbours
@@ -35,6 +37,18 @@ def test_all_links_are_found(spark, monkeypatch):
     assert embeddings.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_equal_vectors_are_met_by_digest(spark):
+    rows = [(1, [0.0, 1.0], 1, 0), (2, [-0.0, 1.0], 1, 0), (3, [0.0, 1.0], None, 0), (4, None, None, 0), (5, [1.0, 0.0], 2, 0),
+            (5, [1.0, 0.0], 2, 0), (6, [0.0, 1.0], 2, 0), (6, [1.0, 0.1], 2, 0), (None, [1.0, 0.0], 2, 0)]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True), (5, 2, 5, True), (5, 2, 5, True),
+        (6, 2, 5, False), (6, 2, 5, False), (None, 2, 5, True)]
+    joins = re.findall(r"Join \[(.*?)\]", found._jdf.queryExecution().executedPlan().toString())
+    by_vector = [keys for keys in joins if "embedding" in keys]
+    assert by_vector and all(keys.startswith("digest") for keys in by_vector)
+
+
 def test_nearest_are_found(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_ROWS", 500)
     rows = clustered(3000, 2)
