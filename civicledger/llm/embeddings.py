op6_embedding_dedup: compare each pair of vectors once

Symptom: Comparing the vectors of a cell took most of the Python time, and grouping the links that it found took several passes of small Spark jobs.
Evidence: Every pair was multiplied twice, once from either side; in a block of two parts, pairs within one part were multiplied as well and then thrown away. On one label of 5,681 vectors a block took about 0.5 s. Links led to any vector of their group, so the component search had to rearrange them.
Fix: A block of one part multiplies each vector with those after it only, and a block of two parts the first part with the second. Vectors are taken in the order of their IDs, so the links of a block of one part already lead to its smallest ID.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 185 -> 164 s, shuffle 0.10 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 106 MB; at 6 GB of input CPU 7711 -> 2171 s, shuffle 2.78 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 281 -> 67 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 0.6 GB of input CPU 176 -> 202 s, shuffle 0.10 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 69 -> 105 MB.

@@ -68,22 +68,28 @@ def cells_column(centroids: np.ndarray, similarity: float):
 
 def link_block(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Links within a block: for each linked vector the number of vectors linked to
-    it, and one vector to which all of its links lead."""
-    vectors, copies = unit(block["embedding"]), block["copies"].to_numpy()
-    home, part = block["home"].to_numpy(), block["part"].to_numpy()
+    it, and one vector to which all of its links lead.
+
+    Each pair is compared once: in a block of two parts, the first part with the second;
+    in a block of one, each vector with those after it.
+    """
+    block = block.sort_values(["part", "node"])
+    vectors, copies, home = unit(block["embedding"]), block["copies"].to_numpy(), block["home"].to_numpy()
     across = block["first"].iat[0] != block["second"].iat[0]
+    end = int((block["part"] == block["first"]).sum())
     labels, links = np.arange(len(block)), np.zeros(len(block), np.int64)
-    for i in range(0, len(block), PRODUCT_ROWS):
-        rows = slice(i, i + PRODUCT_ROWS)
-        near = vectors[rows] @ vectors.T >= similarity
-        near &= home[rows, None] | home
-        if across:
-            near &= part[rows, None] != part
-        else:
-            near[np.arange(len(near)), i + np.arange(len(near))] = False
-        links[rows] += near @ copies
+    for i in range(0, end, PRODUCT_ROWS):
+        j = end if across else i
+        rows, others = slice(i, min(i + PRODUCT_ROWS, end)), slice(j, None)
+        near = vectors[rows] @ vectors[others].T >= similarity
+        near &= home[rows, None] | home[others]
+        if not across:
+            near[:, :len(near)] = np.triu(near[:, :len(near)], 1)
         a, b = np.nonzero(near)
-        merge_labels(labels, a + i, b)
+        a, b = a + i, b + j
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
+        merge_labels(labels, a, b)
     linked, node = links > 0, block["node"].to_numpy()
     return pd.DataFrame({"node": node[linked], "to": node[labels[linked]], "links": links[linked]})
 

@@ -1,6 +1,7 @@
 import re
 
 import numpy as np
+import pandas as pd
 
 from civicledger.llm import embeddings, neighbours
 
@@ -49,6 +50,19 @@ def test_equal_vectors_are_met_by_digest(spark):
     assert by_vector and all(keys.startswith("digest") for keys in by_vector)
 
 
+def test_links_of_a_block_lead_to_the_smallest_vector():
+    angles = np.radians([40, 0, 90, 20, 60, 200, 0])
+    block = pd.DataFrame({"node": [7, 9, 3, 5, 4, 1, 8], "embedding": list(np.stack([np.cos(angles), np.sin(angles)], 1)),
+                          "copies": [1, 1, 1, 2, 1, 1, 3], "home": [True, True, False, True, False, True, True],
+                          "part": 0, "first": 0, "second": 0})
+    found = embeddings.link_block(block, 0.93).sort_values("node")
+    # Vectors up to 21 degrees apart link.
+    assert found.to_dict("list") == {"node": [4, 5, 7, 8, 9], "to": [4] * 5, "links": [1, 5, 3, 3, 5]}
+    parts = block.assign(part=[1, 2, 1, 2, 2, 1, 1], first=1, second=2)
+    found = embeddings.link_block(parts, 0.93).sort_values("node")
+    assert found.to_dict("list") == {"node": [4, 5, 7, 8, 9], "to": [7] * 5, "links": [1, 4, 3, 3, 3]}
+
+
 def test_nearest_are_found(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_ROWS", 500)
     rows = clustered(3000, 2)
