object_spend_breakdown: move lines with digests of their group, not its texts

Symptom: The breakdown by object and subobject wrote more shuffle data than it read.
Evidence: Removing repeated lines moves every line, and each one carried its ledger, object and subobject names: 111 MB of shuffle for 0.08 GB of input, though the result has 345 rows.
Fix: Lines carry two 64-bit digests of their group. The names are collected once per group and joined to the finished sums. NULL and empty names stay apart. There is no broadcast hint.
Effect: at 1 GB of input CPU 226 -> 234 s, shuffle 1.11 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.41 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 850 -> 727 s, shuffle 6.65 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.46 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 283 -> 236 s, shuffle 1.11 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.41 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -97,6 +97,15 @@ def format_amount(c: str | Column) -> Column:
     return F.format_number(F.bround(col(c), 0), 0)
 
 
+def digests(*columns: str) -> dict[str, Column]:
+    """Two 64-bit digests, by name, that together stand for the values of ``columns``.
+
+    The hash passes over NULLs, so the second digest also covers which values are NULL.
+    """
+    return {"digest_1": F.xxhash64(*columns),
+            "digest_2": F.xxhash64(*[F.isnull(c) for c in columns], *columns)}
+
+
 def sum_or_zero(c: str | Column) -> Column:
     """Sum that skips NULLs and is 0 when there is nothing to add."""
     return F.coalesce(F.sum(col(c)), F.lit(0))

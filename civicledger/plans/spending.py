@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civicledger import config
 from civicledger.config import FiscalCalendar
-from civicledger.functions.columns import (count_when, fiscal_year_close, fund_class, is_late,
+from civicledger.functions.columns import (count_when, digests, fiscal_year_close, fund_class, is_late,
                                            safe_ratio, sum_or_zero, sum_when)
 from civicledger.session import work_dir
 from civicledger.sources.tables import conform, distinct_rows, read_table
@@ -94,12 +94,19 @@ def late_postings(spend: DataFrame) -> DataFrame:
 
 
 def object_spend_breakdown(spend: DataFrame) -> DataFrame:
-    """Lines and dollars per fiscal year, ledger, object and subobject."""
+    """Lines and dollars per fiscal year, ledger, object and subobject.
+
+    Removing copies moves every line, so the lines carry digests of their group instead of
+    its texts. The texts are joined to the sums, which are one row per group.
+    """
     keys = ["fy", "ledger", "object_name", "subobject_name"]
-    out = distinct_rows(spend, "spend_lines", keys + ["amount"]).groupBy(*keys).agg(
+    group = digests(*keys)
+    spend = spend.withColumns(group)
+    names = spend.select(*group, *keys).distinct()
+    sums = distinct_rows(spend, "spend_lines", [*group, "amount"]).groupBy(*group).agg(
         F.count(F.lit(1)).alias("lines"), sum_or_zero("amount").alias("amount"))
-    return conform(out, "fy int, ledger string, object_name string, subobject_name string, "
-                        "lines bigint, amount decimal(28,2)")
+    return conform(names.join(sums, [*group]), "fy int, ledger string, object_name string, subobject_name string, "
+                                               "lines bigint, amount decimal(28,2)")
 
 
 def fund_mix(spend: DataFrame) -> DataFrame:

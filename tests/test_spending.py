@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from civicledger.plans import spending
@@ -38,3 +40,22 @@ def test_trend_uses_previous_fiscal_year_not_previous_row(spark):
     assert got[2023].prior_actual is None and got[2023].change is None
     assert got[2024].prior_actual == Decimal("30.00") and got[2024].pct_change == -1.0
     assert got[2025].pct_change is None
+
+
+def test_object_breakdown_tells_null_texts_apart(spark):
+    from decimal import Decimal
+    # Made-up lines; the second is there twice.
+    rows = [(1, "Rent", None, Decimal("1.00")), (2, None, "Rent", Decimal("2.00")), (2, None, "Rent", Decimal("2.00")),
+            (3, "", "Rent", None), (4, None, None, Decimal("-4.00")), (5, "Rent", None, None), (None, "Rent", None, Decimal("8.00"))]
+    df = spark.createDataFrame(rows, "line_id bigint, object_name string, subobject_name string, amount decimal(18,2)") \
+        .selectExpr("*", "2024 AS fy", "IF(line_id = 4, NULL, 'Actual') AS ledger")
+    got = {tuple(r)[1:4]: (r.lines, r.amount) for r in spending.object_spend_breakdown(df).collect()}
+    assert got == {("Actual", "Rent", None): (3, Decimal("9.00")), ("Actual", None, "Rent"): (1, Decimal("2.00")),
+                   ("Actual", "", "Rent"): (1, Decimal("0.00")), (None, None, None): (1, Decimal("-4.00"))}
+    assert spending.object_spend_breakdown(df.limit(0)).count() == 0
+
+
+def test_object_breakdown_moves_lines_without_texts(spark, sf_small):
+    plan = spending.object_spend_breakdown_job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    by_line = [keys for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan) if "line_id" in keys]
+    assert len(by_line) == 1 and "name" not in by_line[0] and "ledger" not in by_line[0]
